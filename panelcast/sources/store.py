@@ -136,3 +136,42 @@ def materialized(
     df = write_parquet(build(), path)
     _write_text(spark, marker, stamp)
     return df
+
+
+def write_bytes(spark: SparkSession, path: str, data: bytes) -> None:
+    """Overwrite one small file on the shared storage (model state, checkpoints)."""
+    jvm = spark.sparkContext._jvm
+    hconf = spark.sparkContext._jsc.hadoopConfiguration()
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(hconf)
+    out = fs.create(jpath, True)
+    try:
+        out.write(bytearray(data))
+    finally:
+        out.close()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes | None:
+    jvm = spark.sparkContext._jvm
+    hconf = spark.sparkContext._jsc.hadoopConfiguration()
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(hconf)
+    if not fs.exists(jpath):
+        return None
+    size = fs.getFileStatus(jpath).getLen()
+    stream = fs.open(jpath)
+    try:
+        buf = jvm.java.io.ByteArrayOutputStream()
+        jvm.org.apache.hadoop.io.IOUtils.copyBytes(stream, buf, 1 << 16, False)
+        data = bytes(buf.toByteArray())
+    finally:
+        stream.close()
+    assert len(data) == size
+    return data
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hconf = spark.sparkContext._jsc.hadoopConfiguration()
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(jpath.getFileSystem(hconf).exists(jpath))
