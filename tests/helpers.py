@@ -35,9 +35,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        if math.isinf(v):
-            return v
-        return round(v, 6)
+        return v
     if hasattr(v, "tolist"):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
@@ -51,7 +49,10 @@ def rows(pdf: pd.DataFrame, cols) -> list[tuple]:
     out = []
     for rec in pdf[cols].itertuples(index=False):
         out.append(tuple(_norm(None if (not isinstance(x, (list, tuple)) and not hasattr(x, "tolist") and pd.isna(x)) else x) for x in rec))
-    return sorted(out, key=lambda t: tuple((x is None, str(x)) for x in t))
+    def key(t):
+        return tuple((x is None, str(round(x, 4)) if isinstance(x, float) and math.isfinite(x) else str(x)) for x in t)
+
+    return sorted(out, key=key)
 
 
 def assert_same(spark_df, expected: pd.DataFrame, cols=None, rel=1e-6):
@@ -63,6 +64,6 @@ def assert_same(spark_df, expected: pd.DataFrame, cols=None, rel=1e-6):
     for ra, rb in zip(a, b):
         for x, y in zip(ra, rb):
             if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-6), (ra, rb)
+                assert x == y or math.isclose(x, y, rel_tol=rel, abs_tol=1e-9), (ra, rb)
             else:
                 assert x == y, (ra, rb)
