@@ -5,9 +5,11 @@ One Spark job per epoch trains, one scores the validation split:
 * Training samples are written once to the run folder with a shard number
   from a hash of their key (so shards depend on the data, not the cluster),
   which cuts the lineage and lets any lost task re-read its shard.
-* Each epoch broadcasts the weights and optimiser moments; every shard runs
-  seeded mini-batch AdamW over its samples in ``applyInPandas`` and returns
-  its updated state, cut into fixed-size chunks.  Spark sums the chunks
+* The shards are hash-partitioned once and cached (the written table stays
+  their lineage), so no training row moves between epochs.  Each epoch
+  broadcasts the weights and optimiser moments; every shard runs seeded
+  mini-batch AdamW over its samples in ``mapInPandas`` and returns its
+  updated state, cut into fixed-size chunks.  Spark sums the chunks
   across shards per chunk id (weighted by sample count) -- a reduction that
   spreads over as many tasks as there are chunks -- and only the averaged
   state returns to the driver (local SGD with weight averaging; one shard is
@@ -137,47 +139,56 @@ def arrays_from_pandas(pdf, lookback: int, n_features: int):
 
 
 def _train_shards(samples: DataFrame, cfg: ModelConfig, state_bc, layout, epoch: int, lr: float, keys: list[str]) -> tuple:
-    """One epoch over all shards; returns (averaged flat state, loss sum, mse sum, samples, steps)."""
+    """One epoch over all shards; returns (averaged flat state, loss sum, mse sum, samples, steps).
+
+    ``samples`` is hash-partitioned by shard and cached, so every task holds
+    whole shards and an epoch moves no training rows between tasks.
+    """
     n_params = sum(int(np.prod(s)) for _, s in layout)
 
-    def run(pdf):
+    def run(batches):
         import numpy as np
         import pandas as pd
 
         from panelcast.model import lstm as k
 
-        pdf = pdf.sort_values(keys)
-        shard = int(pdf["shard"].iloc[0])
+        frames = list(batches)
+        if not frames:
+            return
+        whole = pd.concat(frames, ignore_index=True)
         flat = state_bc.value
-        params = k.unpack(flat[:n_params], layout)
-        opt = {"m": k.unpack(flat[n_params : 2 * n_params], layout), "v": k.unpack(flat[2 * n_params : 3 * n_params], layout),
-               "t": int(flat[3 * n_params])}
-        t0 = opt["t"]
-        x, y = arrays_from_pandas(pdf, cfg.lookback, cfg.n_features)
-        loss_sum, mse_sum, n = k.train_epoch(params, opt, x, y, lr, cfg, epoch, shard)
-        out_flat = np.concatenate([k.pack(params), k.pack(opt["m"]), k.pack(opt["v"])]) * n
-        rows = []
-        for c, start in enumerate(range(0, len(out_flat), CHUNK)):
-            first = c == 0
-            rows.append((c, n, out_flat[start : start + CHUNK].tolist(), loss_sum if first else 0.0,
-                         mse_sum if first else 0.0, (opt["t"] - t0) if first else 0))
-        return pd.DataFrame(rows, columns=["chunk", "n", "values", "loss", "mse", "steps"])
-
-    out = samples.groupBy("shard").applyInPandas(
-        run, "chunk int, n long, values array<double>, loss double, mse double, steps long"
-    )
-    summed = out.groupBy("chunk").agg(
-        F.sum("n").alias("n"),
-        F.aggregate(
-            F.slice(F.collect_list("values"), 2, 1 << 30),
-            F.element_at(F.collect_list("values"), 1),
-            lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b),
-        ).alias("values"),
-        F.sum("loss").alias("loss"),
-        F.sum("mse").alias("mse"),
-        F.max("steps").alias("steps"),
-    )
-    rows = sorted(summed.collect(), key=lambda r: r.chunk)
+        for shard, pdf in whole.groupby("shard", sort=True):
+            pdf = pdf.sort_values(keys)
+            params = k.unpack(flat[:n_params], layout)
+            opt = {"m": k.unpack(flat[n_params : 2 * n_params], layout),
+                   "v": k.unpack(flat[2 * n_params : 3 * n_params], layout), "t": int(flat[3 * n_params])}
+            t0 = opt["t"]
+            x, y = arrays_from_pandas(pdf, cfg.lookback, cfg.n_features)
+            loss_sum, mse_sum, n = k.train_epoch(params, opt, x, y, lr, cfg, epoch, int(shard))
+            out_flat = np.concatenate([k.pack(params), k.pack(opt["m"]), k.pack(opt["v"])]) * n
+            rows = []
+            for c, start in enumerate(range(0, len(out_flat), CHUNK)):
+                first = c == 0
+                rows.append((c, n, out_flat[start : start + CHUNK].tolist(), loss_sum if first else 0.0,
+                             mse_sum if first else 0.0, (opt["t"] - t0) if first else 0))
+            yield pd.DataFrame(rows, columns=["chunk", "n", "values", "loss", "mse", "steps"])
+
+    out = samples.mapInPandas(run, "chunk int, n long, values array<double>, loss double, mse double, steps long")
+    if cfg.shards <= 1:
+        rows = sorted(out.collect(), key=lambda r: r.chunk)
+    else:
+        summed = out.groupBy("chunk").agg(
+            F.sum("n").alias("n"),
+            F.aggregate(
+                F.slice(F.collect_list("values"), 2, 1 << 30),
+                F.element_at(F.collect_list("values"), 1),
+                lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b),
+            ).alias("values"),
+            F.sum("loss").alias("loss"),
+            F.sum("mse").alias("mse"),
+            F.max("steps").alias("steps"),
+        )
+        rows = sorted(summed.collect(), key=lambda r: r.chunk)
     n = rows[0].n
     flat = np.concatenate([np.asarray(r["values"], dtype=float) for r in rows]) / n
     return flat, rows[0].loss, rows[0].mse, n, rows[0].steps
@@ -229,8 +240,9 @@ def fit_forecaster(
         write_parquet(samples.filter(F.col("split") == "validation").select(*keys, "x", "y"), val_path)
         params = lstm.init_params(cfg)
         state = TrainingState(params=params, opt=lstm.new_optimizer_state(params), lr=cfg.learning_rate)
-    train = spark.read.parquet(train_path)
-    val = spark.read.parquet(val_path)
+    shards = max(1, cfg.shards)
+    train = spark.read.parquet(train_path).repartition(shards, "shard").cache()
+    val = spark.read.parquet(val_path).cache()
     layout = lstm.shapes(state.params)
     n_params = sum(int(np.prod(s)) for _, s in layout)
     ran = 0
@@ -270,6 +282,8 @@ def fit_forecaster(
         ran += 1
         write_bytes(spark, ckpt, state.to_bytes())
         log.info("epoch %d loss %.4f val_loss %.4f lr %g", state.epoch, loss_sum / n, val_loss, state.lr)
+    train.unpersist()
+    val.unpersist()
     final = state.params
     if state.stopped and cfg.restore_best and state.best_params is not None:
         final = state.best_params
