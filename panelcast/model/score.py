@@ -16,12 +16,25 @@ from panelcast.model.lstm import ModelConfig
 
 
 def _window_arrays(col, lookback: int, n_features: int):
-    """``(x [n, T, F], valid [n])`` from an Arrow column of ``array<array<double>>``."""
+    """``(x [n, T, F], valid [n])`` from an Arrow column of ``array<array<double>>`` or flattened ``array<double>``."""
     import pyarrow as pa
 
     n = len(col)
     if isinstance(col, pa.ChunkedArray):
         col = col.combine_chunks()
+    if not pa.types.is_list(col.type.value_type):
+        # A flattened window: lookback * features values per row.
+        values = col.flatten()
+        width = lookback * n_features
+        if col.null_count == 0 and values.null_count == 0 and len(values) == n * width:
+            return values.to_numpy(zero_copy_only=False).astype(float).reshape(n, lookback, n_features), np.ones(n, dtype=bool)
+        x = np.zeros((n, lookback, n_features))
+        valid = np.zeros(n, dtype=bool)
+        for i, row in enumerate(col.to_pylist()):
+            if row is not None and len(row) == width and all(v is not None for v in row):
+                x[i] = np.asarray(row, dtype=float).reshape(lookback, n_features)
+                valid[i] = True
+        return x, valid
     inner = col.flatten()
     values = inner.flatten()
     uniform = (

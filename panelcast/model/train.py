@@ -9,8 +9,8 @@ One Spark job per epoch trains, one scores the validation split:
   their lineage), so no training row moves between epochs.  Each epoch
   broadcasts the weights and optimiser moments; every shard runs seeded
   mini-batch AdamW over its samples in ``mapInPandas`` and returns its
-  updated state, cut into fixed-size chunks.  Spark sums the chunks
-  across shards per chunk id (weighted by sample count) -- a reduction that
+  updated state as binary float64 chunks.  Spark sums the chunks across
+  shards per chunk id (weighted by sample count) -- a reduction that
   spreads over as many tasks as there are chunks -- and only the averaged
   state returns to the driver (local SGD with weight averaging; one shard is
   exactly the sequential algorithm).
@@ -28,6 +28,7 @@ import json
 import logging
 import os
 import zipfile
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -133,16 +134,26 @@ class FitResult:
 
 
 def arrays_from_pandas(pdf, lookback: int, n_features: int):
-    x = np.array([np.stack(list(r)) for r in pdf["x"]], dtype=float).reshape(len(pdf), lookback, n_features)
-    y = np.array([np.asarray(r, dtype=float) for r in pdf["y"]], dtype=float)
+    """``(x [n, T, F], y [n, H])`` from rows holding ``xf`` (the flattened window) or ``x``, and ``y``."""
+    if "xf" in pdf.columns:
+        x = np.stack(pdf["xf"].to_numpy()).astype(float).reshape(len(pdf), lookback, n_features)
+    else:
+        x = np.array([np.stack(list(r)) for r in pdf["x"]], dtype=float).reshape(len(pdf), lookback, n_features)
+    y = np.stack(pdf["y"].to_numpy()).astype(float)
     return x, y
 
 
-def _train_shards(samples: DataFrame, cfg: ModelConfig, state_bc, layout, epoch: int, lr: float, keys: list[str]) -> tuple:
-    """One epoch over all shards; returns (averaged flat state, loss sum, mse sum, samples, steps).
+def _train_shards(samples: DataFrame, cfg: ModelConfig, state_bc, layout, epoch: int, lr: float, keys: list[str],
+                  with_validation: bool = False) -> tuple:
+    """One epoch over all shards.
 
-    ``samples`` is hash-partitioned by shard and cached, so every task holds
-    whole shards and an epoch moves no training rows between tasks.
+    Returns (averaged flat state, loss sum, mse sum, samples, steps, validation
+    sums or None).  ``samples`` is hash-partitioned by shard and cached, so
+    every task holds whole shards and an epoch moves no training rows between
+    tasks.  With ``with_validation`` (a single shard, whose result needs no
+    averaging) the validation rows ride in the same cached partition, tagged
+    ``role = 'validation'``, and are scored by the trained weights in the same
+    task, so an epoch is one Spark job.
     """
     n_params = sum(int(np.prod(s)) for _, s in layout)
 
@@ -157,6 +168,11 @@ def _train_shards(samples: DataFrame, cfg: ModelConfig, state_bc, layout, epoch:
             return
         whole = pd.concat(frames, ignore_index=True)
         flat = state_bc.value
+        if "role" in whole.columns:
+            val_rows = whole[whole["role"] == "validation"]
+            whole = whole[whole["role"] == "train"]
+        else:
+            val_rows = None
         for shard, pdf in whole.groupby("shard", sort=True):
             pdf = pdf.sort_values(keys)
             params = k.unpack(flat[:n_params], layout)
@@ -165,40 +181,54 @@ def _train_shards(samples: DataFrame, cfg: ModelConfig, state_bc, layout, epoch:
             t0 = opt["t"]
             x, y = arrays_from_pandas(pdf, cfg.lookback, cfg.n_features)
             loss_sum, mse_sum, n = k.train_epoch(params, opt, x, y, lr, cfg, epoch, int(shard))
+            sae = sse = 0.0
+            cells = nv = 0
+            if val_rows is not None and len(val_rows):
+                vx, vy = arrays_from_pandas(val_rows, cfg.lookback, cfg.n_features)
+                err = k.predict(params, vx, cfg) - vy
+                sae, sse, cells, nv = float(np.abs(err).sum()), float((err * err).sum()), int(err.size), len(vy)
             out_flat = np.concatenate([k.pack(params), k.pack(opt["m"]), k.pack(opt["v"])]) * n
             rows = []
             for c, start in enumerate(range(0, len(out_flat), CHUNK)):
                 first = c == 0
-                rows.append((c, n, out_flat[start : start + CHUNK].tolist(), loss_sum if first else 0.0,
-                             mse_sum if first else 0.0, (opt["t"] - t0) if first else 0))
-            yield pd.DataFrame(rows, columns=["chunk", "n", "values", "loss", "mse", "steps"])
-
-    out = samples.mapInPandas(run, "chunk int, n long, values array<double>, loss double, mse double, steps long")
-    if cfg.shards <= 1:
-        rows = sorted(out.collect(), key=lambda r: r.chunk)
-    else:
-        summed = out.groupBy("chunk").agg(
-            F.sum("n").alias("n"),
-            F.aggregate(
-                F.slice(F.collect_list("values"), 2, 1 << 30),
-                F.element_at(F.collect_list("values"), 1),
-                lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b),
-            ).alias("values"),
-            F.sum("loss").alias("loss"),
-            F.sum("mse").alias("mse"),
-            F.max("steps").alias("steps"),
-        )
-        rows = sorted(summed.collect(), key=lambda r: r.chunk)
+                rows.append((c, n, out_flat[start : start + CHUNK].astype("<f8").tobytes(), loss_sum if first else 0.0,
+                             mse_sum if first else 0.0, (opt["t"] - t0) if first else 0,
+                             sae if first else 0.0, sse if first else 0.0, cells if first else 0, nv if first else 0))
+            yield pd.DataFrame(rows, columns=["chunk", "n", "values", "loss", "mse", "steps", "val_sae", "val_sse", "val_cells", "val_n"])
+
+    schema = ("chunk int, n long, values binary, loss double, mse double, steps long, "
+              "val_sae double, val_sse double, val_cells long, val_n long")
+    out = samples.mapInPandas(run, schema)
+    if cfg.shards > 1:
+        # Sum each chunk over the shards: one group per chunk id, so the
+        # reduction spreads over as many tasks as there are chunks.
+        def reduce_chunk(pdf):
+            import numpy as np
+            import pandas as pd
+
+            total = np.sum([np.frombuffer(b, dtype="<f8") for b in pdf["values"]], axis=0)
+            row = {c: [pdf[c].sum()] for c in ["n", "loss", "mse", "val_sae", "val_sse", "val_cells", "val_n"]}
+            row.update(chunk=[int(pdf["chunk"].iloc[0])], values=[total.astype("<f8").tobytes()], steps=[int(pdf["steps"].max())])
+            return pd.DataFrame(row)[["chunk", "n", "values", "loss", "mse", "steps", "val_sae", "val_sse", "val_cells", "val_n"]]
+
+        out = out.groupBy("chunk").applyInPandas(reduce_chunk, schema)
+    rows = sorted(out.collect(), key=lambda r: r.chunk)
     n = rows[0].n
-    flat = np.concatenate([np.asarray(r["values"], dtype=float) for r in rows]) / n
-    return flat, rows[0].loss, rows[0].mse, n, rows[0].steps
+    flat = np.concatenate([np.frombuffer(bytes(r["values"]), dtype="<f8") for r in rows]) / n
+    first = rows[0]
+    val = None
+    if with_validation:
+        val = (first.val_sae / first.val_cells, first.val_sse / first.val_cells, int(first.val_n)) if first.val_cells else (
+            float("nan"), float("nan"), 0)
+    return flat, first.loss, first.mse, n, first.steps, val
 
 
 def evaluate(samples: DataFrame, params: dict, cfg: ModelConfig) -> tuple[float, float, int]:
     """(mean absolute error, mean squared error, samples) of ``params`` over ``samples``."""
     from panelcast.model.score import predict_frame
 
-    scored = predict_frame(samples, params, cfg, pred_col="pred", keep=["y"])
+    x_col = "xf" if "xf" in samples.columns else "x"
+    scored = predict_frame(samples, params, cfg, x_col=x_col, pred_col="pred", keep=["y"])
     err = F.transform(F.arrays_zip("y", "pred"), lambda z: z["pred"] - z["y"])
     row = scored.select(
         F.aggregate(err, F.lit(0.0), lambda a, e: a + F.abs(e)).alias("sae"),
@@ -236,27 +266,39 @@ def fit_forecaster(
         if data is not None:
             state = TrainingState.from_bytes(data)
     if state is None:
-        write_parquet(samples.filter(F.col("split") == "train").withColumn("shard", shard).select("shard", *keys, "x", "y"), train_path)
-        write_parquet(samples.filter(F.col("split") == "validation").select(*keys, "x", "y"), val_path)
+        flat_x = F.flatten("x").alias("xf")
+        write_parquet(samples.filter(F.col("split") == "train").select(shard.alias("shard"), *keys, flat_x, "y"), train_path)
+        write_parquet(samples.filter(F.col("split") == "validation").select(*keys, flat_x, "y"), val_path)
         params = lstm.init_params(cfg)
         state = TrainingState(params=params, opt=lstm.new_optimizer_state(params), lr=cfg.learning_rate)
     shards = max(1, cfg.shards)
-    train = spark.read.parquet(train_path).repartition(shards, "shard").cache()
-    val = spark.read.parquet(val_path).cache()
+    combined = shards == 1
+    if combined:
+        train_rows = spark.read.parquet(train_path).withColumn("role", F.lit("train"))
+        val_rows = spark.read.parquet(val_path).withColumn("shard", F.lit(0).cast("long")).withColumn("role", F.lit("validation"))
+        train = train_rows.unionByName(val_rows).repartition(1).cache()
+        val = None
+    else:
+        train = spark.read.parquet(train_path).repartition(shards, "shard").cache()
+        val = spark.read.parquet(val_path).cache()
     layout = lstm.shapes(state.params)
     n_params = sum(int(np.prod(s)) for _, s in layout)
     ran = 0
+    writer = ThreadPoolExecutor(max_workers=1)
+    pending = None
     while state.epoch < cfg.epochs and not state.stopped:
         if stop_after is not None and ran >= stop_after:
             break
         flat = np.concatenate([lstm.pack(state.params), lstm.pack(state.opt["m"]), lstm.pack(state.opt["v"]), [state.opt["t"]]])
         bc = sc.broadcast(flat)
-        avg, loss_sum, mse_sum, n, steps = _train_shards(train, cfg, bc, layout, state.epoch, state.lr, keys)
+        avg, loss_sum, mse_sum, n, steps, val_stats = _train_shards(
+            train, cfg, bc, layout, state.epoch, state.lr, keys, with_validation=combined
+        )
         bc.unpersist()
         state.params = lstm.unpack(avg[:n_params], layout)
         state.opt = {"m": lstm.unpack(avg[n_params : 2 * n_params], layout), "v": lstm.unpack(avg[2 * n_params : 3 * n_params], layout),
                      "t": state.opt["t"] + int(steps)}
-        val_mae, val_mse, _nv = evaluate(val, state.params, cfg)
+        val_mae, val_mse, _nv = val_stats if combined else evaluate(val, state.params, cfg)
         val_loss = val_mae + lstm.penalty(state.params, cfg)
         improved = val_loss < state.best_val
         if improved:
@@ -280,10 +322,18 @@ def fit_forecaster(
             state.stopped = True
         state.epoch += 1
         ran += 1
-        write_bytes(spark, ckpt, state.to_bytes())
+        # The checkpoint of this epoch is written while the next one trains;
+        # each write finishes before the following one starts.
+        if pending is not None:
+            pending.result()
+        pending = writer.submit(write_bytes, spark, ckpt, state.to_bytes())
         log.info("epoch %d loss %.4f val_loss %.4f lr %g", state.epoch, loss_sum / n, val_loss, state.lr)
+    if pending is not None:
+        pending.result()
+    writer.shutdown()
     train.unpersist()
-    val.unpersist()
+    if val is not None:
+        val.unpersist()
     final = state.params
     if state.stopped and cfg.restore_best and state.best_params is not None:
         final = state.best_params

@@ -44,7 +44,7 @@ def _lit(x: float):
     return F.lit(float(x)).cast("double")
 
 
-def exact_medians(df: DataFrame, cols: list[str], band_limit: int = 2_000_000, max_rounds: int = 6) -> DataFrame:
+def exact_medians(df: DataFrame, cols: list[str], band_limit: int = 100_000, max_rounds: int = 6) -> DataFrame:
     """``(measure, n, median)``: exact median of each column's non-null, non-NaN values."""
     spark = df.sparkSession
     if not cols:

@@ -1,6 +1,7 @@
 """Spark training on a small synthetic panel: shards, interruption and resume, model storage."""
 
 import numpy as np
+import pytest
 
 from panelcast.model.lstm import ModelConfig
 from panelcast.model.score import predict_frame
@@ -27,10 +28,11 @@ def config(**kw):
     return ModelConfig(**base)
 
 
-def test_interrupted_run_resumes_with_the_same_history(spark, scratch_dir):
+@pytest.mark.parametrize("shards", [1, 2])
+def test_interrupted_run_resumes_with_the_same_history(spark, scratch_dir, shards):
     samples = synthetic_samples(spark)
     keys = ["state_fips", "anchor_year"]
-    cfg = config()
+    cfg = config(shards=shards)
     full = fit_forecaster(spark, samples, cfg, f"{scratch_dir}/full", keys)
     first = fit_forecaster(spark, samples, cfg, f"{scratch_dir}/cut", keys, stop_after=2)
     assert len(first.history) == 2
