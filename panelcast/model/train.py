@@ -17,6 +17,10 @@ One Spark job per epoch trains, one scores the validation split:
 * Validation loss and MSE come from a ``mapInArrow`` scoring pass reduced by
   one aggregate.  They drive learning-rate halving on a plateau, early
   stopping with best-weight restore and best-epoch checkpointing.
+* With a single shard there is nothing to average, so one task runs a block
+  of ``epochs_per_job`` sequential epochs -- training, validation and the
+  callbacks -- and returns the whole training state; the driver checkpoints
+  it between blocks.  Results are identical to one job per epoch.
 * After every epoch the full training state is checkpointed to the run
   folder on shared storage, so an interrupted run resumes where it stopped.
 """
@@ -133,6 +137,79 @@ class FitResult:
         )
 
 
+def end_epoch(state: TrainingState, cfg: ModelConfig, loss: float, mse: float, val_mae: float, val_mse: float) -> None:
+    """Record one finished epoch and apply the callbacks, in place.
+
+    Tracks the best validation loss (its weights are kept), halves the
+    learning rate after ``plateau_patience`` epochs without an improvement
+    above ``plateau_min_delta`` (down to ``min_learning_rate``), and stops
+    after ``stop_patience`` epochs without a new best.
+    """
+    val_loss = val_mae + lstm.penalty(state.params, cfg)
+    improved = val_loss < state.best_val
+    if improved:
+        state.best_val, state.best_epoch = val_loss, state.epoch
+        state.best_params = {k: v.copy() for k, v in state.params.items()}
+        state.stop_wait = 0
+    else:
+        state.stop_wait += 1
+    state.history.append({
+        "epoch": state.epoch, "loss": loss, "mse": mse, "val_loss": val_loss,
+        "val_mse": val_mse, "learning_rate": state.lr, "is_best": bool(improved),
+    })
+    if val_loss < state.plateau_best - cfg.plateau_min_delta:
+        state.plateau_best, state.plateau_wait = val_loss, 0
+    else:
+        state.plateau_wait += 1
+        if state.plateau_wait >= cfg.plateau_patience and state.lr > cfg.min_learning_rate:
+            state.lr = max(state.lr * cfg.plateau_factor, cfg.min_learning_rate)
+            state.plateau_wait = 0
+    if state.stop_wait >= cfg.stop_patience:
+        state.stopped = True
+    state.epoch += 1
+
+
+def _run_block(samples: DataFrame, cfg: ModelConfig, state_bc, keys: list[str], max_epochs: int) -> TrainingState:
+    """Up to ``max_epochs`` sequential epochs of a single shard inside one task.
+
+    The cached single partition holds the training rows and, tagged
+    ``role = 'validation'``, the validation rows; the task trains, scores
+    validation and applies the callbacks epoch by epoch, exactly as the
+    driver loop would, and returns the whole training state.
+    """
+
+    def run(batches):
+        import pandas as pd
+
+        from panelcast.model import lstm as k
+
+        frames = list(batches)
+        if not frames:
+            return
+        whole = pd.concat(frames, ignore_index=True)
+        tr = whole[whole["role"] == "train"].sort_values(keys)
+        va = whole[whole["role"] == "validation"].sort_values(keys)
+        x, y = arrays_from_pandas(tr, cfg.lookback, cfg.n_features)
+        vx, vy = arrays_from_pandas(va, cfg.lookback, cfg.n_features) if len(va) else (None, None)
+        st = TrainingState.from_bytes(state_bc.value)
+        for _ in range(max_epochs):
+            if st.stopped or st.epoch >= cfg.epochs:
+                break
+            loss_sum, mse_sum, n = k.train_epoch(st.params, st.opt, x, y, st.lr, cfg, st.epoch, 0)
+            if vx is not None:
+                err = k.predict(st.params, vx, cfg) - vy
+                val_mae, val_mse = float(np.abs(err).mean()), float((err * err).mean())
+            else:
+                val_mae = val_mse = float("nan")
+            end_epoch(st, cfg, loss_sum / n, mse_sum / n, val_mae, val_mse)
+        data = st.to_bytes()
+        rows = [(c, data[start : start + CHUNK * 8]) for c, start in enumerate(range(0, len(data), CHUNK * 8))]
+        yield pd.DataFrame(rows, columns=["chunk", "data"])
+
+    out = samples.mapInPandas(run, "chunk int, data binary").collect()
+    return TrainingState.from_bytes(b"".join(bytes(r.data) for r in sorted(out, key=lambda r: r.chunk)))
+
+
 def arrays_from_pandas(pdf, lookback: int, n_features: int):
     """``(x [n, T, F], y [n, H])`` from rows holding ``xf`` (the flattened window) or ``x``, and ``y``."""
     if "xf" in pdf.columns:
@@ -143,17 +220,11 @@ def arrays_from_pandas(pdf, lookback: int, n_features: int):
     return x, y
 
 
-def _train_shards(samples: DataFrame, cfg: ModelConfig, state_bc, layout, epoch: int, lr: float, keys: list[str],
-                  with_validation: bool = False) -> tuple:
-    """One epoch over all shards.
+def _train_shards(samples: DataFrame, cfg: ModelConfig, state_bc, layout, epoch: int, lr: float, keys: list[str]) -> tuple:
+    """One epoch over several shards; returns (averaged flat state, loss sum, mse sum, samples, steps, None).
 
-    Returns (averaged flat state, loss sum, mse sum, samples, steps, validation
-    sums or None).  ``samples`` is hash-partitioned by shard and cached, so
-    every task holds whole shards and an epoch moves no training rows between
-    tasks.  With ``with_validation`` (a single shard, whose result needs no
-    averaging) the validation rows ride in the same cached partition, tagged
-    ``role = 'validation'``, and are scored by the trained weights in the same
-    task, so an epoch is one Spark job.
+    ``samples`` is hash-partitioned by shard and cached, so every task holds
+    whole shards and an epoch moves no training rows between tasks.
     """
     n_params = sum(int(np.prod(s)) for _, s in layout)
 
@@ -168,11 +239,6 @@ def _train_shards(samples: DataFrame, cfg: ModelConfig, state_bc, layout, epoch:
             return
         whole = pd.concat(frames, ignore_index=True)
         flat = state_bc.value
-        if "role" in whole.columns:
-            val_rows = whole[whole["role"] == "validation"]
-            whole = whole[whole["role"] == "train"]
-        else:
-            val_rows = None
         for shard, pdf in whole.groupby("shard", sort=True):
             pdf = pdf.sort_values(keys)
             params = k.unpack(flat[:n_params], layout)
@@ -181,46 +247,34 @@ def _train_shards(samples: DataFrame, cfg: ModelConfig, state_bc, layout, epoch:
             t0 = opt["t"]
             x, y = arrays_from_pandas(pdf, cfg.lookback, cfg.n_features)
             loss_sum, mse_sum, n = k.train_epoch(params, opt, x, y, lr, cfg, epoch, int(shard))
-            sae = sse = 0.0
-            cells = nv = 0
-            if val_rows is not None and len(val_rows):
-                vx, vy = arrays_from_pandas(val_rows, cfg.lookback, cfg.n_features)
-                err = k.predict(params, vx, cfg) - vy
-                sae, sse, cells, nv = float(np.abs(err).sum()), float((err * err).sum()), int(err.size), len(vy)
             out_flat = np.concatenate([k.pack(params), k.pack(opt["m"]), k.pack(opt["v"])]) * n
             rows = []
             for c, start in enumerate(range(0, len(out_flat), CHUNK)):
                 first = c == 0
                 rows.append((c, n, out_flat[start : start + CHUNK].astype("<f8").tobytes(), loss_sum if first else 0.0,
-                             mse_sum if first else 0.0, (opt["t"] - t0) if first else 0,
-                             sae if first else 0.0, sse if first else 0.0, cells if first else 0, nv if first else 0))
-            yield pd.DataFrame(rows, columns=["chunk", "n", "values", "loss", "mse", "steps", "val_sae", "val_sse", "val_cells", "val_n"])
+                             mse_sum if first else 0.0, (opt["t"] - t0) if first else 0))
+            yield pd.DataFrame(rows, columns=["chunk", "n", "values", "loss", "mse", "steps"])
 
-    schema = ("chunk int, n long, values binary, loss double, mse double, steps long, "
-              "val_sae double, val_sse double, val_cells long, val_n long")
+    schema = "chunk int, n long, values binary, loss double, mse double, steps long"
     out = samples.mapInPandas(run, schema)
-    if cfg.shards > 1:
-        # Sum each chunk over the shards: one group per chunk id, so the
-        # reduction spreads over as many tasks as there are chunks.
-        def reduce_chunk(pdf):
-            import numpy as np
-            import pandas as pd
-
-            total = np.sum([np.frombuffer(b, dtype="<f8") for b in pdf["values"]], axis=0)
-            row = {c: [pdf[c].sum()] for c in ["n", "loss", "mse", "val_sae", "val_sse", "val_cells", "val_n"]}
-            row.update(chunk=[int(pdf["chunk"].iloc[0])], values=[total.astype("<f8").tobytes()], steps=[int(pdf["steps"].max())])
-            return pd.DataFrame(row)[["chunk", "n", "values", "loss", "mse", "steps", "val_sae", "val_sse", "val_cells", "val_n"]]
-
-        out = out.groupBy("chunk").applyInPandas(reduce_chunk, schema)
-    rows = sorted(out.collect(), key=lambda r: r.chunk)
+
+    # Sum each chunk over the shards: one group per chunk id, so the
+    # reduction spreads over as many tasks as there are chunks.
+    def reduce_chunk(pdf):
+        import numpy as np
+        import pandas as pd
+
+        total = np.sum([np.frombuffer(b, dtype="<f8") for b in pdf["values"]], axis=0)
+        return pd.DataFrame({
+            "chunk": [int(pdf["chunk"].iloc[0])], "n": [pdf["n"].sum()], "values": [total.astype("<f8").tobytes()],
+            "loss": [pdf["loss"].sum()], "mse": [pdf["mse"].sum()], "steps": [int(pdf["steps"].max())],
+        })
+
+    rows = sorted(out.groupBy("chunk").applyInPandas(reduce_chunk, schema).collect(), key=lambda r: r.chunk)
     n = rows[0].n
     flat = np.concatenate([np.frombuffer(bytes(r["values"]), dtype="<f8") for r in rows]) / n
     first = rows[0]
-    val = None
-    if with_validation:
-        val = (first.val_sae / first.val_cells, first.val_sse / first.val_cells, int(first.val_n)) if first.val_cells else (
-            float("nan"), float("nan"), 0)
-    return flat, first.loss, first.mse, n, first.steps, val
+    return flat, first.loss, first.mse, n, first.steps, None
 
 
 def evaluate(samples: DataFrame, params: dict, cfg: ModelConfig) -> tuple[float, float, int]:
@@ -289,45 +343,30 @@ def fit_forecaster(
     while state.epoch < cfg.epochs and not state.stopped:
         if stop_after is not None and ran >= stop_after:
             break
-        flat = np.concatenate([lstm.pack(state.params), lstm.pack(state.opt["m"]), lstm.pack(state.opt["v"]), [state.opt["t"]]])
-        bc = sc.broadcast(flat)
-        avg, loss_sum, mse_sum, n, steps, val_stats = _train_shards(
-            train, cfg, bc, layout, state.epoch, state.lr, keys, with_validation=combined
-        )
-        bc.unpersist()
-        state.params = lstm.unpack(avg[:n_params], layout)
-        state.opt = {"m": lstm.unpack(avg[n_params : 2 * n_params], layout), "v": lstm.unpack(avg[2 * n_params : 3 * n_params], layout),
-                     "t": state.opt["t"] + int(steps)}
-        val_mae, val_mse, _nv = val_stats if combined else evaluate(val, state.params, cfg)
-        val_loss = val_mae + lstm.penalty(state.params, cfg)
-        improved = val_loss < state.best_val
-        if improved:
-            state.best_val, state.best_epoch = val_loss, state.epoch
-            state.best_params = {k: v.copy() for k, v in state.params.items()}
-            state.stop_wait = 0
-        else:
-            state.stop_wait += 1
-        state.history.append({
-            "epoch": state.epoch, "loss": loss_sum / n, "mse": mse_sum / n, "val_loss": val_loss,
-            "val_mse": val_mse, "learning_rate": state.lr, "is_best": bool(improved),
-        })
-        if val_loss < state.plateau_best - cfg.plateau_min_delta:
-            state.plateau_best, state.plateau_wait = val_loss, 0
+        before = state.epoch
+        if combined:
+            block = cfg.epochs_per_job if stop_after is None else min(cfg.epochs_per_job, stop_after - ran)
+            bc = sc.broadcast(state.to_bytes())
+            state = _run_block(train, cfg, bc, keys, block)
+            bc.unpersist()
         else:
-            state.plateau_wait += 1
-            if state.plateau_wait >= cfg.plateau_patience and state.lr > cfg.min_learning_rate:
-                state.lr = max(state.lr * cfg.plateau_factor, cfg.min_learning_rate)
-                state.plateau_wait = 0
-        if state.stop_wait >= cfg.stop_patience:
-            state.stopped = True
-        state.epoch += 1
-        ran += 1
-        # The checkpoint of this epoch is written while the next one trains;
-        # each write finishes before the following one starts.
+            flat = np.concatenate([lstm.pack(state.params), lstm.pack(state.opt["m"]), lstm.pack(state.opt["v"]), [state.opt["t"]]])
+            bc = sc.broadcast(flat)
+            avg, loss_sum, mse_sum, n, steps, _ = _train_shards(train, cfg, bc, layout, state.epoch, state.lr, keys)
+            bc.unpersist()
+            state.params = lstm.unpack(avg[:n_params], layout)
+            state.opt = {"m": lstm.unpack(avg[n_params : 2 * n_params], layout),
+                         "v": lstm.unpack(avg[2 * n_params : 3 * n_params], layout), "t": state.opt["t"] + int(steps)}
+            val_mae, val_mse, _nv = evaluate(val, state.params, cfg)
+            end_epoch(state, cfg, loss_sum / n, mse_sum / n, val_mae, val_mse)
+        ran += state.epoch - before
+        # The checkpoint is written while the next epochs train; each write
+        # finishes before the following one starts.
         if pending is not None:
             pending.result()
         pending = writer.submit(write_bytes, spark, ckpt, state.to_bytes())
-        log.info("epoch %d loss %.4f val_loss %.4f lr %g", state.epoch, loss_sum / n, val_loss, state.lr)
+        last = state.history[-1]
+        log.info("epoch %d loss %.4f val_loss %.4f lr %g", state.epoch, last["loss"], last["val_loss"], state.lr)
     if pending is not None:
         pending.result()
     writer.shutdown()

@@ -67,46 +67,56 @@ def repaired(c, median) -> Column:
     return F.when(is_finite(x), x).otherwise(F.lit(median).cast("double"))
 
 
+def _long(df: DataFrame, cols: list[str]) -> DataFrame:
+    """``(feature, v)`` rows: one per input row and column, NaN as null."""
+    rows = F.array(*[F.struct(F.lit(c).alias("feature"), nan_to_null(_c(c).cast("double")).alias("v")) for c in cols])
+    return df.select(F.inline(rows))
+
+
 def column_medians(df: DataFrame, cols: list[str], method: str = "builtin") -> dict[str, float | None]:
     """Exact interpolated medians of non-null, non-NaN values; infinities count.
 
-    ``builtin`` uses Spark's ``median`` in one aggregate, right for inputs with
-    a bounded number of rows per column such as a region-year panel;
-    ``distributed`` uses :func:`exact_medians`, which never gathers a column's
-    values into one task.
+    ``builtin`` unpivots the columns and takes Spark's ``median`` per column
+    in one narrow aggregate, right for inputs with a bounded number of rows
+    per column such as a region-year panel; ``distributed`` uses
+    :func:`exact_medians`, which never gathers a column's values into one task.
     """
     if not cols:
         return {}
     if method == "distributed":
         return {r.measure: r.median for r in exact_medians(df, cols).collect()}
-    row = df.agg(*[F.median(nan_to_null(_c(c))).alias(f"m{i}") for i, c in enumerate(cols)]).first()
-    return {c: row[f"m{i}"] for i, c in enumerate(cols)}
+    got = {r.feature: r.m for r in _long(df, cols).groupBy("feature").agg(F.median("v").alias("m")).collect()}
+    return {c: got.get(c) for c in cols}
 
 
 def fit_spec(df: DataFrame, candidates: list[str], drop_constant: bool = True, median_method: str = "builtin") -> FeatureSpec:
     """Fit medians, then mean and population deviation of the repaired values.
 
     With ``drop_constant``, candidates whose repaired values are all equal, or
-    that have no value at all, are left out of the spec.
+    that have no value at all, are left out of the spec.  Both passes are
+    narrow aggregates grouped by column over the unpivoted values.
     """
     med = column_medians(df, candidates, median_method)
     live = [c for c in candidates if med[c] is not None] if drop_constant else list(candidates)
-    exprs = []
-    for i, c in enumerate(live):
-        v = repaired(c, med[c])
-        exprs += [
-            F.min(v).alias(f"lo{i}"),
-            F.max(v).alias(f"hi{i}"),
-            F.avg(v).alias(f"mu{i}"),
-            F.stddev_pop(v).alias(f"sd{i}"),
-        ]
-    row = df.agg(*exprs).first() if exprs else None
-    stats = []
-    for i, c in enumerate(live):
-        if drop_constant and (row[f"lo{i}"] is None or row[f"lo{i}"] == row[f"hi{i}"]):
+    stats = {}
+    if live:
+        spark = df.sparkSession
+        medians = spark.createDataFrame([(c, med[c]) for c in live], "feature string, median double")
+        raw = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), _c(c).cast("double").alias("v")) for c in live])))
+        fixed = raw.join(F.broadcast(medians), "feature").select(
+            "feature", F.when(is_finite(F.col("v")), F.col("v")).otherwise(F.col("median")).alias("r")
+        )
+        for r in fixed.groupBy("feature").agg(
+            F.min("r").alias("lo"), F.max("r").alias("hi"), F.avg("r").alias("mu"), F.stddev_pop("r").alias("sd")
+        ).collect():
+            stats[r.feature] = r
+    out = []
+    for c in live:
+        r = stats.get(c)
+        if drop_constant and (r is None or r.lo is None or r.lo == r.hi):
             continue
-        stats.append(FeatureStat(c, med[c], row[f"mu{i}"], row[f"sd{i}"]))
-    return FeatureSpec(tuple(stats))
+        out.append(FeatureStat(c, med[c], r.mu if r else None, r.sd if r else None))
+    return FeatureSpec(tuple(out))
 
 
 def scaled(stat: FeatureStat, value: Column | None = None, eps: float = 0.0) -> Column:

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 BUCKET_BITS = 10
 
 
-def hash_rank(df: DataFrame, keys: list[str], seed: int, salt: str = "") -> DataFrame:
-    """Adds ``__rank``, 0-based, ordered by ``xxhash64(seed, salt, keys)`` then the keys."""
+def hash_rank(df: DataFrame, keys: list[str], seed: int, salt: str = "") -> tuple[DataFrame, int]:
+    """Adds ``__rank``, 0-based, ordered by ``xxhash64(seed, salt, keys)`` then the keys; also returns the row count."""
     spark = df.sparkSession
     h = F.xxhash64(F.lit(int(seed)), F.lit(salt), *[F.col(k) for k in keys])
     d = df.withColumn("__h", h).withColumn("__b", F.shiftright("__h", 64 - BUCKET_BITS))
@@ -32,7 +32,7 @@ def hash_rank(df: DataFrame, keys: list[str], seed: int, salt: str = "") -> Data
     off = spark.createDataFrame(offsets, "__b bigint, __off bigint")
     w = Window.partitionBy("__b").orderBy("__h", *keys)
     ranked = d.join(F.broadcast(off), "__b").withColumn("__rank", F.col("__off") + F.row_number().over(w) - 1)
-    return ranked.drop("__h", "__b", "__off")
+    return ranked.drop("__h", "__b", "__off"), total
 
 
 def split_sizes(n: int, holdout: float = 0.3) -> tuple[int, int, int]:
@@ -49,12 +49,11 @@ def split_samples(df: DataFrame, keys: list[str], seed: int = 42, holdout: float
     ``second='shuffle'`` re-ranks the holdout by a second hash before cutting it
     in half; ``second='position'`` cuts it in hash order.
     """
-    ranked = hash_rank(df, keys, seed)
-    n = ranked.count()
+    ranked, n = hash_rank(df, keys, seed)
     train, val, _test = split_sizes(n, holdout)
     tagged = ranked.withColumn("__hold", F.col("__rank") >= train)
     if second == "shuffle":
-        hold = hash_rank(tagged.filter("__hold").drop("__rank"), keys, seed, salt="holdout")
+        hold, _ = hash_rank(tagged.filter("__hold").drop("__rank"), keys, seed, salt="holdout")
         rest = tagged.filter(~F.col("__hold"))
         labelled_hold = hold.withColumn("split", F.when(F.col("__rank") < val, "validation").otherwise("test"))
         labelled_rest = rest.withColumn("split", F.lit("train"))

@@ -7,6 +7,8 @@ region.  Only statistics reach the driver.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,10 +26,11 @@ from panelcast.operators.scaling import (
 )
 from panelcast.operators.split import split_samples
 from panelcast.operators.windows import latest_window, sliding_samples
-from panelcast.plans.panel import panel_table
+from panelcast.plans.panel import PANEL_INPUTS, PANEL_VERSION, panel_table
 from panelcast.plans.reports import region_summary
 from panelcast.sources.spec_io import load_spec, save_spec
-from panelcast.sources.store import table_path
+from panelcast.sources.store import _fingerprint, _read_text, _write_text, table_path
+from panelcast.sources.tables import table_files
 
 SAMPLE_KEYS = ["state_fips", "anchor_year"]
 
@@ -124,23 +127,42 @@ def forecast_frame(panel: DataFrame, lookback: int = LOOKBACK, horizon: int = HO
 
 # Jobs -------------------------------------------------------------------
 
+SPEC_VERSION = "spec-1"
+
+
+def spec_path(spark: SparkSession, base_dir: str, target: str) -> str:
+    return table_path(spark, base_dir, f"models/{target}/spec")
+
+
+def stored_spec(spark: SparkSession, base_dir: str, target: str, panel: DataFrame | None = None,
+                refresh: bool = False) -> FeatureSpec:
+    """The spec of ``target`` stored beside its model, refitted when the panel's inputs changed."""
+    path = spec_path(spark, base_dir, target)
+    stamp = json.dumps({"inputs": _fingerprint(spark, table_files(base_dir, PANEL_INPUTS)),
+                        "version": f"{PANEL_VERSION}/{SPEC_VERSION}"})
+    marker = path + ".stamp"
+    if not refresh and _read_text(spark, marker) == stamp:
+        return load_spec(spark, path)
+    spec = fit_feature_spec(panel if panel is not None else panel_table(spark, base_dir), target)
+    save_spec(spec, spark, path)
+    _write_text(spark, marker, stamp)
+    return spec
+
 
 def resp_spec(spark: SparkSession, base_dir: str, panel: DataFrame | None = None) -> FeatureSpec:
-    return fit_feature_spec(panel if panel is not None else panel_table(spark, base_dir), "resp_rate")
+    return stored_spec(spark, base_dir, "resp_rate", panel)
 
 
 def feature_spec_resp_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit the respiratory spec and store it where the respiratory model reads it."""
-    spec = resp_spec(spark, base_dir)
-    return save_spec(spec, spark, table_path(spark, base_dir, "models/resp_rate/spec"))
+    stored_spec(spark, base_dir, "resp_rate", refresh=True)
+    return spark.read.parquet(spec_path(spark, base_dir, "resp_rate")).orderBy("position")
 
 
 def feature_spec_roundtrip_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit, write (overwriting) and read back the respiratory spec."""
-    spec = resp_spec(spark, base_dir)
-    path = table_path(spark, base_dir, "models/resp_rate/spec")
-    save_spec(spec, spark, path)
-    return load_spec(spark, path).to_df(spark)
+    stored_spec(spark, base_dir, "resp_rate", refresh=True)
+    return spark.read.parquet(spec_path(spark, base_dir, "resp_rate")).orderBy("position")
 
 
 def cardio_target_scaler_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -155,7 +177,7 @@ def training_windows_resp_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def training_windows_cardio_job(spark: SparkSession, base_dir: str) -> DataFrame:
     panel = panel_table(spark, base_dir)
-    spec = fit_feature_spec(panel, "cardio_rate")
+    spec = stored_spec(spark, base_dir, "cardio_rate", panel)
     _n, tstat = fit_target_scaler(panel, "cardio_rate")
     return training_windows(panel, "cardio_rate", spec, tstat)
 

@@ -29,7 +29,7 @@ from panelcast.model.train import FitResult, fit_forecaster
 from panelcast.operators.metrics import regression_metrics
 from panelcast.operators.scaling import FeatureSpec, FeatureStat
 from panelcast.operators.split import split_samples
-from panelcast.plans.features import SAMPLE_KEYS, fit_feature_spec, fit_target_scaler, training_windows
+from panelcast.plans.features import SAMPLE_KEYS, fit_feature_spec, fit_target_scaler, stored_spec, training_windows
 from panelcast.plans.panel import PANEL_INPUTS, PANEL_VERSION, panel_table
 from panelcast.sources.model_io import load_model, save_model
 from panelcast.sources.spec_io import load_spec, save_spec
@@ -79,9 +79,9 @@ class TrainedModel:
         return F.transform(col, lambda v: v * F.lit(self.target_stat.scale) + F.lit(self.target_stat.mean))
 
 
-def prepare(panel: DataFrame, variant: Variant):
+def prepare(panel: DataFrame, variant: Variant, spec: FeatureSpec | None = None):
     """Spec, target scaler and split samples of one variant."""
-    spec = fit_feature_spec(panel, variant.target)
+    spec = spec if spec is not None else fit_feature_spec(panel, variant.target)
     if variant.own_target_scaler:
         _n, tstat = fit_target_scaler(panel, variant.target)
         samples = training_windows(panel, variant.target, spec, tstat)
@@ -109,9 +109,9 @@ def split_metrics(samples: DataFrame, params: dict, cfg: ModelConfig, splits=("v
 
 
 def train_variant(spark: SparkSession, panel: DataFrame, variant: Variant, path: str, run_dir: str | None = None,
-                  **overrides) -> TrainedModel:
+                  spec: FeatureSpec | None = None, **overrides) -> TrainedModel:
     """Train one variant and write model, best weights, spec, scaler, history and metrics under ``path``."""
-    spec, tstat, samples = prepare(panel, variant)
+    spec, tstat, samples = prepare(panel, variant, spec)
     samples = write_parquet(samples, f"{path}/samples")
     n_train = samples.filter(F.col("split") == "train").count()
     cfg = default_config(spec, variant, n_train, **overrides)
@@ -147,7 +147,8 @@ def trained_model(spark: SparkSession, base_dir: str, target: str, refresh: bool
     marker = path + ".stamp"
     if not refresh and _read_text(spark, marker) == stamp:
         return load_trained(spark, path, target)
-    model = train_variant(spark, panel_table(spark, base_dir), VARIANTS[target], path)
+    panel = panel_table(spark, base_dir)
+    model = train_variant(spark, panel, VARIANTS[target], path, spec=stored_spec(spark, base_dir, target, panel))
     _write_text(spark, marker, stamp)
     return model
 
@@ -206,7 +207,7 @@ def resume_training_from_checkpoint_job(spark: SparkSession, base_dir: str, inte
     """
     panel = panel_table(spark, base_dir)
     variant = VARIANTS["resp_rate"]
-    spec, _tstat, samples = prepare(panel, variant)
+    spec, _tstat, samples = prepare(panel, variant, stored_spec(spark, base_dir, "resp_rate", panel))
     run_dir = run_path(spark, "resume-resp_rate")
     samples = write_parquet(samples, f"{run_dir}/samples")
     n_train = samples.filter(F.col("split") == "train").count()
