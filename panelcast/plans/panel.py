@@ -26,7 +26,7 @@ from panelcast.sources.tables import RAW_TABLES, read_table, table_files
 
 log = logging.getLogger(__name__)
 
-PANEL_VERSION = "panel-1"
+PANEL_VERSION = "panel-2"
 PANEL_INPUTS = ["aqi_files", "aqi_county_year", "region_codes", "pollution_readings", "cardio_deaths", "resp_deaths"]
 
 
@@ -74,28 +74,48 @@ def joined_panel(tables: dict[str, DataFrame], audit=None) -> DataFrame:
     return known.select(*PANEL_COLUMNS)
 
 
+def fill_panel(joined: DataFrame) -> DataFrame:
+    """Gap-fill every column of the joined panel within each region ordered by year."""
+    fill_cols = [c for c in PANEL_COLUMNS if c not in PANEL_KEYS]
+    return fill_forward_backward(joined, "state_fips", "year", fill_cols).select(*PANEL_COLUMNS)
+
+
 def build_panel(tables: dict[str, DataFrame], audit=None) -> DataFrame:
     """The gap-filled panel of known regions.
 
     Unknown-region rows form their own fill partition, so dropping them
     before the fill gives the same rows as dropping them after it.
     """
-    joined = joined_panel(tables, audit)
-    fill_cols = [c for c in PANEL_COLUMNS if c not in PANEL_KEYS]
-    return fill_forward_backward(joined, "state_fips", "year", fill_cols).select(*PANEL_COLUMNS)
+    return fill_panel(joined_panel(tables, audit))
 
 
 def load_tables(spark: SparkSession, base_dir: str, names=RAW_TABLES) -> dict[str, DataFrame]:
     return {n: read_table(spark, base_dir, n) for n in names}
 
 
-def panel_table(spark: SparkSession, base_dir: str, refresh: bool = False) -> DataFrame:
-    """The written panel of ``base_dir``, rebuilt only when its input files changed."""
+def joined_table(spark: SparkSession, base_dir: str, refresh: bool = False, audit=None) -> DataFrame:
+    """The written panel before gap filling, rebuilt only when its input files changed."""
+    return materialized(
+        spark,
+        table_path(spark, base_dir, "state_panel_joined"),
+        table_files(base_dir, PANEL_INPUTS),
+        lambda: joined_panel(load_tables(spark, base_dir), audit),
+        PANEL_VERSION,
+        refresh=refresh,
+    )
+
+
+def panel_table(spark: SparkSession, base_dir: str, refresh: bool = False, audit=None) -> DataFrame:
+    """The written panel of ``base_dir``, rebuilt only when its input files changed.
+
+    The joined rows are written first and the fill reads them back, so the
+    gap report and the panel share one pass over the raw sources.
+    """
     return materialized(
         spark,
         table_path(spark, base_dir, "state_panel"),
         table_files(base_dir, PANEL_INPUTS),
-        lambda: build_panel(load_tables(spark, base_dir)),
+        lambda: fill_panel(joined_table(spark, base_dir, refresh, audit)),
         PANEL_VERSION,
         refresh=refresh,
     )
@@ -134,20 +154,13 @@ def panel_row_audit(spine: DataFrame, panel: DataFrame) -> DataFrame:
 def state_panel_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Build the panel and overwrite the panel table; logs the rows dropped as unknown regions."""
     audit = (Observation("panel_before_unknown"), Observation("panel_after_unknown"))
-    panel = materialized(
-        spark,
-        table_path(spark, base_dir, "state_panel"),
-        table_files(base_dir, PANEL_INPUTS),
-        lambda: build_panel(load_tables(spark, base_dir), audit),
-        PANEL_VERSION,
-        refresh=True,
-    )
+    panel = panel_table(spark, base_dir, refresh=True, audit=audit)
     log.info("panel rows: %s before, %s after dropping unknown regions", audit[0].get["rows"], audit[1].get["rows"])
     return panel
 
 
 def panel_gap_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return panel_gap_report(joined_panel(load_tables(spark, base_dir)))
+    return panel_gap_report(joined_table(spark, base_dir))
 
 
 def panel_row_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:

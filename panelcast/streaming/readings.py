@@ -12,9 +12,10 @@ aggregating streams therefore keep no streaming state at all:
   nothing is counted twice;
 * the stream's checkpoint records which files were consumed, so a restarted
   query resumes after the last committed batch;
-* the result table is the final aggregate over all partials, rewritten from
-  the (small) partial tables -- after every batch for the regional means,
-  on demand for the larger per-site daily means.
+* every few batches the partials are compacted into one summed table, so
+  the result -- the final aggregate over compaction plus newer partials,
+  rewritten after every batch for the regional means and at the end for the
+  larger per-site daily means -- reads a bounded amount of data.
 
 The quarantine stream is stateless and uses the exactly-once file sink.
 """
@@ -31,7 +32,7 @@ from panelcast.config import READING_MEASURES, ROW_INDEX_FEATURE
 from panelcast.functions.text import iso_date
 from panelcast.operators.aggregate import finish_means, partial_means
 from panelcast.plans.readings import MEAN_COLUMNS, reading_name_codes
-from panelcast.sources.store import path_exists, run_path, write_parquet
+from panelcast.sources.store import _read_text, _write_text, path_exists, run_path, write_parquet
 from panelcast.sources.tables import read_table, table_file
 
 DAILY_MEASURES = ["o3_mean", "co_mean", "so2_mean", "no2_mean"]
@@ -62,12 +63,68 @@ def _partials_path(out: str) -> str:
     return f"{out}/partials"
 
 
-def regional_means_from_partials(spark: SparkSession, out: str, lookup: DataFrame) -> DataFrame:
-    """Final regional yearly means from all batch partials."""
-    parts = spark.read.parquet(_partials_path(out))
-    coded = parts.groupBy("name", "year").agg(
-        *[F.sum(c + "__s").alias(c + "__s") for c in MEAN_COLUMNS], *[F.sum(c + "__n").alias(c + "__n") for c in MEAN_COLUMNS]
-    ).join(lookup, "name", "inner")
+class PartialStore:
+    """Per-batch partial sums of a stream, with periodic compaction.
+
+    Batch ``b`` writes ``partials/batch=b`` (overwritten if the batch is
+    replayed).  Every ``compact_every`` batches the latest compacted totals
+    and the newer partials are summed into ``compacted/upto=b`` and a marker
+    records ``b``; totals are read from that compaction plus the partials of
+    later batches only, so reads stay bounded however long the stream runs.
+    A replayed batch at or below the marker is already in the compaction and
+    is ignored.  Nothing is deleted.
+    """
+
+    def __init__(self, out: str, keys: list[str], sums: list[str], compact_every: int = 16):
+        self.out, self.keys, self.sums, self.compact_every = out, keys, sums, compact_every
+
+    def _marker(self) -> str:
+        return f"{self.out}/compacted/LATEST"
+
+    def _latest(self, spark: SparkSession) -> int | None:
+        text = _read_text(spark, self._marker())
+        return int(text) if text else None
+
+    def _summed(self, df: DataFrame) -> DataFrame:
+        return df.groupBy(*self.keys).agg(*[F.sum(c).alias(c) for c in self.sums])
+
+    def _collect(self, spark: SparkSession, upto: int | None) -> DataFrame | None:
+        latest = self._latest(spark)
+        parts = None
+        if path_exists(spark, _partials_path(self.out)):
+            parts = spark.read.parquet(_partials_path(self.out))
+            if latest is not None:
+                parts = parts.filter(F.col("batch") > latest)
+            if upto is not None:
+                parts = parts.filter(F.col("batch") <= upto)
+            parts = parts.select(*self.keys, *self.sums)
+        if latest is not None:
+            base = spark.read.parquet(f"{self.out}/compacted/upto={latest}").select(*self.keys, *self.sums)
+            parts = base if parts is None else base.unionByName(parts)
+        return parts
+
+    def add(self, part: DataFrame, batch_id: int) -> None:
+        spark = part.sparkSession
+        part.select(*self.keys, *self.sums).write.mode("overwrite").parquet(f"{_partials_path(self.out)}/batch={batch_id}")
+        latest = self._latest(spark)
+        if (batch_id + 1) % self.compact_every == 0 and (latest is None or batch_id > latest):
+            rows = self._collect(spark, batch_id)
+            self._summed(rows).write.mode("overwrite").parquet(f"{self.out}/compacted/upto={batch_id}")
+            _write_text(spark, self._marker(), str(batch_id))
+
+    def totals(self, spark: SparkSession) -> DataFrame | None:
+        rows = self._collect(spark, None)
+        return None if rows is None else self._summed(rows)
+
+
+def _regional_store(out: str, compact_every: int = 16) -> PartialStore:
+    sums = [c + suffix for c in MEAN_COLUMNS for suffix in ("__s", "__n")]
+    return PartialStore(out, ["name", "year"], sums, compact_every)
+
+
+def regional_means_from_partials(spark: SparkSession, out: str, lookup: DataFrame, compact_every: int = 16) -> DataFrame:
+    """Final regional yearly means from the stream's partial sums."""
+    coded = _regional_store(out, compact_every).totals(spark).join(lookup, "name", "inner")
     return coded.groupBy("state_fips", "year").agg(*finish_means(MEAN_COLUMNS)).select("state_fips", "year", *MEAN_COLUMNS)
 
 
@@ -79,6 +136,7 @@ def stream_regional_means(
     out: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    compact_every: int = 16,
 ) -> DataFrame:
     """Run the regional yearly means stream until the source is drained; returns the result table."""
     lookup = lookup.cache()
@@ -94,10 +152,12 @@ def stream_regional_means(
         .withColumn("year", F.year("date"))
     )
 
+    store = _regional_store(out, compact_every)
+
     def batch(df: DataFrame, batch_id: int) -> None:
         part = df.groupBy("name", "year").agg(*partial_means({c: F.col(c) for c in MEAN_COLUMNS}))
-        part.write.mode("overwrite").parquet(f"{_partials_path(out)}/batch={batch_id}")
-        write_parquet(regional_means_from_partials(df.sparkSession, out, lookup), f"{out}/result")
+        store.add(part, batch_id)
+        write_parquet(regional_means_from_partials(df.sparkSession, out, lookup, compact_every), f"{out}/result")
 
     _run(dated.writeStream.foreachBatch(batch), checkpoint)
     if not path_exists(spark, f"{out}/result"):
@@ -105,30 +165,38 @@ def stream_regional_means(
     return spark.read.parquet(f"{out}/result")
 
 
-def site_daily_from_partials(spark: SparkSession, out: str) -> DataFrame:
-    parts = spark.read.parquet(_partials_path(out))
-    return parts.groupBy("site_id", "day").agg(
+def _daily_store(out: str, compact_every: int = 16) -> PartialStore:
+    sums = ["n_readings"] + [c + suffix for c in DAILY_MEASURES for suffix in ("__s", "__n")]
+    return PartialStore(out, ["site_id", "day"], sums, compact_every)
+
+
+def site_daily_from_partials(spark: SparkSession, out: str, compact_every: int = 16) -> DataFrame:
+    totals = _daily_store(out, compact_every).totals(spark)
+    return totals.groupBy("site_id", "day").agg(
         F.sum("n_readings").alias("n_readings"), *finish_means(DAILY_MEASURES)
     ).select("site_id", "day", "n_readings", *DAILY_MEASURES)
 
 
 def stream_site_daily_means(
-    spark: SparkSession, source: str, schema: StructType, out: str, checkpoint: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, source: str, schema: StructType, out: str, checkpoint: str, max_files_per_trigger: int | None = None,
+    compact_every: int = 16,
 ) -> DataFrame:
     """Run the per-site daily means stream until drained, then rewrite and return the result table."""
     stream = reading_stream(spark, source, schema, max_files_per_trigger)
     dated = stream.select("site_id", iso_date("reading_date").alias("day"), *DAILY_MEASURES).filter(F.col("day").isNotNull())
 
+    store = _daily_store(out, compact_every)
+
     def batch(df: DataFrame, batch_id: int) -> None:
         part = df.groupBy("site_id", "day").agg(
             F.count(F.lit(1)).alias("n_readings"), *partial_means({c: F.col(c) for c in DAILY_MEASURES})
         )
-        part.write.mode("overwrite").parquet(f"{_partials_path(out)}/batch={batch_id}")
+        store.add(part, batch_id)
 
     _run(dated.writeStream.foreachBatch(batch), checkpoint)
     if not path_exists(spark, _partials_path(out)):
         return spark.createDataFrame([], "site_id bigint, day date, n_readings bigint, " + ", ".join(f"{c} double" for c in DAILY_MEASURES))
-    return write_parquet(site_daily_from_partials(spark, out), f"{out}/result")
+    return write_parquet(site_daily_from_partials(spark, out, compact_every), f"{out}/result")
 
 
 def stream_quarantine(

@@ -9,35 +9,23 @@ from panelcast.sources.tables import read_table
 from panelcast.streaming.readings import stream_quarantine, stream_regional_means, stream_site_daily_means
 
 
-def split_into_parts(spark, odd_dir, folder, parts=3):
-    readings = read_table(spark, odd_dir, "pollution_readings")
-    # Later parts hold earlier row indexes too, so late rows arrive after newer ones.
-    tagged = readings.withColumn("__part", F.pmod(F.xxhash64("row_index", "reading_date"), F.lit(parts)))
-    for p in range(parts):
-        tagged.filter(F.col("__part") == p).drop("__part").coalesce(1).write.parquet(f"{folder}/src/part={p}.tmp")
-    return readings
-
-
 def test_regional_stream_resumes_and_matches_batch(spark, odd_dir, scratch_dir):
     readings = read_table(spark, odd_dir, "pollution_readings")
     lookup = reading_name_codes(
         read_table(spark, odd_dir, "region_codes"), read_table(spark, odd_dir, "aqi_county_year"), read_table(spark, odd_dir, "aqi_files")
     )
-    parts = [readings.filter(F.pmod(F.col("row_index"), F.lit(3)) == p) for p in range(3)]
-    src = f"{scratch_dir}/src"
-    for p in range(2):
-        parts[p].coalesce(1).write.parquet(f"{src}/p{p}")
-    # The stream reads a flat folder of files; move each part's file up by writing it there directly.
+    # Parts cut by a hash of the row, so every part holds early and late dates alike.
+    part = F.pmod(F.xxhash64("row_index", "reading_date"), F.lit(3))
+    parts = [readings.filter(part == p) for p in range(3)]
     flat = f"{scratch_dir}/flat"
     for p in range(2):
-        spark.read.parquet(f"{src}/p{p}").coalesce(1).write.mode("append").parquet(flat)
+        parts[p].coalesce(1).write.mode("append").parquet(flat)
     out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
-    first = stream_regional_means(spark, flat, readings.schema, lookup, out, ckpt, max_files_per_trigger=1)
+    first = stream_regional_means(spark, flat, readings.schema, lookup, out, ckpt, max_files_per_trigger=1, compact_every=2)
     assert first.count() > 0
-    spark.read.parquet(f"{src}/p{0}").limit(0).write.mode("append").parquet(flat)
     parts[2].coalesce(1).write.mode("append").parquet(flat)
     # Restart on the same checkpoint: only the new file is read.
-    final = stream_regional_means(spark, flat, readings.schema, lookup, out, ckpt, max_files_per_trigger=1)
+    final = stream_regional_means(spark, flat, readings.schema, lookup, out, ckpt, max_files_per_trigger=1, compact_every=2)
     expected = pollution_state_year(
         readings, read_table(spark, odd_dir, "region_codes"), read_table(spark, odd_dir, "aqi_county_year"), read_table(spark, odd_dir, "aqi_files")
     )
@@ -48,13 +36,13 @@ def test_site_daily_stream_matches_batch(spark, odd_dir, scratch_dir):
     readings = read_table(spark, odd_dir, "pollution_readings")
     flat = f"{scratch_dir}/flat"
     readings.repartition(3).write.parquet(flat)
-    got = stream_site_daily_means(spark, flat, readings.schema, f"{scratch_dir}/out", f"{scratch_dir}/ckpt", max_files_per_trigger=1)
-    daily = readings.withColumn("reading_date", F.col("reading_date"))
+    got = stream_site_daily_means(spark, flat, readings.schema, f"{scratch_dir}/out", f"{scratch_dir}/ckpt", max_files_per_trigger=1,
+                                  compact_every=2)
     from panelcast.functions.text import iso_date
     from panelcast.operators.aggregate import mean_skipping
 
     expected = (
-        daily.select("site_id", iso_date("reading_date").alias("day"), "o3_mean", "co_mean", "so2_mean", "no2_mean")
+        readings.select("site_id", iso_date("reading_date").alias("day"), "o3_mean", "co_mean", "so2_mean", "no2_mean")
         .filter(F.col("day").isNotNull())
         .groupBy("site_id", "day")
         .agg(F.count(F.lit(1)).alias("n_readings"), *[mean_skipping(c).alias(c) for c in ["o3_mean", "co_mean", "so2_mean", "no2_mean"]])
