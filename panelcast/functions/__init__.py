@@ -10,6 +10,7 @@ from panelcast.functions.text import (
     parent_code,
     parse_dirty_number,
     split_header,
+    year_from_date,
     year_from_text,
 )
 
@@ -28,5 +29,6 @@ __all__ = [
     "parent_code",
     "parse_dirty_number",
     "split_header",
+    "year_from_date",
     "year_from_text",
 ]

@@ -77,3 +77,16 @@ def date_status(c) -> Column:
 def split_header(c) -> Column:
     """A raw comma-separated header line as an array of trimmed, lower-cased names."""
     return F.transform(F.split(_col(c), ","), lambda x: F.lower(F.trim(x)))
+
+
+def year_from_date(c, fallback_leading_digits: bool = False) -> Column:
+    """Year of a valid ``yyyy-MM-dd`` date text, else null.
+
+    With ``fallback_leading_digits`` a text whose date does not parse still
+    gives the year of its leading four digits.
+    """
+    s = _col(c)
+    year = F.year(iso_date(s))
+    if fallback_leading_digits:
+        return F.coalesce(year, lead_year(s))
+    return year

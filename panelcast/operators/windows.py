@@ -55,3 +55,19 @@ def latest_window(df: DataFrame, entity: str, order: str, row_values: Column, lo
         F.lead(order, 1).over(w).isNull().alias("__last"),
     )
     return s.filter(F.col("__last") & F.forall("x", lambda r: r.isNotNull())).drop("__last")
+
+
+def expand_horizon(df: DataFrame, last_period: str, predictions: dict[str, str], period_name: str = "year") -> DataFrame:
+    """One row per future step: periods ``last + 1 ...`` with one column per prediction array.
+
+    ``predictions`` maps output column names to array columns of equal length.
+    """
+    names = list(predictions)
+    zipped = F.arrays_zip(*[F.col(predictions[n]).alias(n) for n in names])
+    keep = [c for c in df.columns if c not in predictions.values()]
+    exploded = df.select(*keep, F.posexplode(zipped).alias("__step", "__p"))
+    return exploded.select(
+        *[c for c in keep if c != last_period],
+        (F.col(last_period) + F.col("__step") + 1).alias(period_name),
+        *[F.col(f"__p.{n}").alias(n) for n in names],
+    )

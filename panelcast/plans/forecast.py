@@ -17,7 +17,7 @@ from panelcast.model.score import predict_frame
 from panelcast.operators.reshape import pivot_mean
 from panelcast.operators.scaling import FeatureSpec, scaled_array
 from panelcast.operators.stats import corr_pairs
-from panelcast.operators.windows import latest_window
+from panelcast.operators.windows import expand_horizon, latest_window
 from panelcast.plans.features import forecast_frame, latest_windows, what_if_inputs
 from panelcast.plans.panel import panel_table
 from panelcast.plans.training import TrainedModel, trained_model
@@ -33,9 +33,7 @@ def forecast(panel: DataFrame, models: dict[str, TrainedModel], units: str = "ra
         windows = latest_windows(panel, model.spec)
         scored = predict_frame(windows, model.params, model.config)
         pred = model.to_rates(F.col("pred")) if units == "rates" else F.col("pred")
-        steps = scored.select("state_fips", "last_year", F.posexplode(pred).alias("step", f"pred_{target}")).select(
-            "state_fips", (F.col("last_year") + F.col("step") + 1).alias("year"), f"pred_{target}"
-        )
+        steps = expand_horizon(scored.select("state_fips", "last_year", pred.alias("__pred")), "last_year", {f"pred_{target}": "__pred"})
         out = out.join(steps, ["state_fips", "year"], "left")
     cols = ["state_fips", "state_abbr", "state", "year"] + [f"pred_{t}" for t in models]
     return out.select(*cols)
@@ -143,6 +141,16 @@ def impact_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return impact_report(correlation_deltas(panel_table(spark, base_dir)))
 
 
+def model_impact_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Impact report from the trained models' what-if deltas rather than correlations.
+
+    This is the report's intended source: each measure raised 10% in every
+    region's latest window and rescored by both forecasters; changes are in
+    the models' scaled output units.
+    """
+    return impact_report(what_if_scenarios_job(spark, base_dir))
+
+
 def scenario_family_slice_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return scenario_family_slice(impact_report_job(spark, base_dir), "NO₂ (Nitrogen Dioxide)", None)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.text import pad_code, parent_code, parse_dirty_number, year_from_text
 from panelcast.operators.aggregate import mean_skipping
+from panelcast.operators.columns import drop_null_keys
 from panelcast.sources.store import table_path, write_parquet
 from panelcast.sources.tables import read_table
 
@@ -51,7 +52,7 @@ def resp_state_year(resp: DataFrame) -> DataFrame:
     Codes are padded to two characters but never cut, so county codes keep
     their own keys and never match a region.
     """
-    r = resp.filter(F.col("fips").isNotNull())
+    r = drop_null_keys(resp, ["fips"])
     return r.groupBy(pad_code(F.col("fips").cast("string"), 2).alias("state_fips"), F.col("year_id").alias("year")).agg(
         mean_skipping("rate").alias("resp_rate")
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from panelcast.config import PANEL_COLUMNS, PANEL_KEYS, PANEL_MEASURES, SPINE_MEASURES, UNKNOWN_CODE
 from panelcast.operators.aggregate import mean_skipping
-from panelcast.operators.columns import reject_clashes
+from panelcast.operators.columns import filter_known_entities, reject_clashes
 from panelcast.operators.fill import fill_forward_backward
 from panelcast.plans.health import cardio_state_year, resp_state_year
 from panelcast.plans.readings import pollution_state_year
@@ -68,7 +68,7 @@ def joined_panel(tables: dict[str, DataFrame], audit=None) -> DataFrame:
     )
     if audit is not None:
         joined = joined.observe(audit[0], F.count(F.lit(1)).alias("rows"))
-    known = joined.filter(F.col("state_fips") != UNKNOWN_CODE)
+    known = filter_known_entities(joined, "state_fips", "state_abbr", UNKNOWN_CODE)
     if audit is not None:
         known = known.observe(audit[1], F.count(F.lit(1)).alias("rows"))
     return known.select(*PANEL_COLUMNS)

@@ -129,3 +129,34 @@ def test_correlation_pairs(spark):
     assert got[("y", "x")] == got[("x", "y")]
     assert got[("x", "c")][1] is None and got[("c", "c")][1] is None
     assert got[("x", "x")][1] == 1.0
+
+
+def test_small_panel_operators(spark):
+    from panelcast.functions.text import year_from_date
+    from panelcast.operators.columns import (
+        cast_columns,
+        drop_constant_columns,
+        drop_null_keys,
+        filter_known_entities,
+        filter_min_history,
+        sort_panel,
+    )
+    from panelcast.operators.windows import expand_horizon
+
+    df = spark.createDataFrame(
+        [("01", "AL", 2001, 1.0, 5.0, "2010.0"), ("00", "NA", 2002, 2.0, 5.0, "7"), (None, None, 2003, None, 5.0, "8"),
+         ("01", "AL", 2000, float("nan"), 5.0, "9")],
+        "k string, abbr string, y int, v double, c double, t string",
+    )
+    assert drop_null_keys(df, ["k"]).count() == 3
+    assert sorted(r.y for r in filter_known_entities(df, "k", "abbr", "00").collect()) == [2000, 2001]
+    assert drop_constant_columns(df, ["v", "c"]).columns == ["k", "abbr", "y", "v", "t"]
+    assert sorted(r.y for r in filter_min_history(df, "k", 2).collect()) == [2000, 2001]
+    assert [r.y for r in sort_panel(df, "k", "y").collect()] == [2002, 2000, 2001, 2003]
+    assert [r.t for r in cast_columns(df, {"t": "int"}).orderBy("y").collect()] == [9, 2010, 7, 8]
+    dates = spark.createDataFrame([("2011-14-33",), ("2011-04-03",), ("junk",)], "d string")
+    assert [r[0] for r in dates.select(year_from_date("d")).collect()] == [None, 2011, None]
+    assert [r[0] for r in dates.select(year_from_date("d", fallback_leading_digits=True)).collect()] == [2011, 2011, None]
+    preds = spark.createDataFrame([("01", 2023, [1.0, 2.0], [3.0, 4.0])], "k string, last int, a array<double>, b array<double>")
+    rows = expand_horizon(preds, "last", {"pa": "a", "pb": "b"}).orderBy("year").collect()
+    assert [(r.k, r.year, r.pa, r.pb) for r in rows] == [("01", 2024, 1.0, 3.0), ("01", 2025, 2.0, 4.0)]
