@@ -29,7 +29,7 @@ from panelcast.operators.windows import latest_window, sliding_samples
 from panelcast.plans.panel import PANEL_INPUTS, PANEL_VERSION, panel_table
 from panelcast.plans.reports import region_summary
 from panelcast.sources.spec_io import load_spec, save_spec
-from panelcast.sources.store import _fingerprint, _read_text, _write_text, table_path
+from panelcast.sources.store import _fingerprint, _read_text, _write_text, table_path, write_parquet
 from panelcast.sources.tables import table_files
 
 SAMPLE_KEYS = ["state_fips", "anchor_year"]
@@ -183,8 +183,12 @@ def training_windows_cardio_job(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def sample_split_resp_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    samples = training_windows_resp_job(spark, base_dir).select(*SAMPLE_KEYS)
-    return split_samples(samples, SAMPLE_KEYS, seed=SEED).select(*SAMPLE_KEYS, "split")
+    """Seeded 70/15/15 assignment of the respiratory samples, written beside the model."""
+    samples = training_windows_resp_job(spark, base_dir).select(*SAMPLE_KEYS).persist()
+    split = split_samples(samples, SAMPLE_KEYS, seed=SEED).select(*SAMPLE_KEYS, "split")
+    out = write_parquet(split, table_path(spark, base_dir, "models/resp_rate/sample_split"))
+    samples.unpersist()
+    return out
 
 
 def latest_windows_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -67,12 +67,20 @@ class TrainedModel:
     target: str
     config: ModelConfig
     params: dict
-    best_params: dict
+    best: dict | None
     spec: FeatureSpec
     target_stat: FeatureStat
     history: DataFrame
     metrics: DataFrame
     path: str
+    spark: SparkSession | None = None
+
+    @property
+    def best_params(self) -> dict:
+        """Best-epoch weights, read from storage on first use."""
+        if self.best is None:
+            self.best, _ = load_model(self.spark, f"{self.path}/best")
+        return self.best
 
     def to_rates(self, col):
         """Model output (scaled) back to rates per 100,000."""
@@ -123,16 +131,15 @@ def train_variant(spark: SparkSession, panel: DataFrame, variant: Variant, path:
     save_spec(FeatureSpec((tstat,)), spark, f"{path}/target_scaler")
     history = write_parquet(fit.history_frame(spark), f"{path}/history")
     metrics = write_parquet(split_metrics(samples, fit.params, cfg), f"{path}/metrics")
-    return TrainedModel(variant.target, cfg, fit.params, fit.best_params, spec, tstat, history, metrics, path)
+    return TrainedModel(variant.target, cfg, fit.params, fit.best_params, spec, tstat, history, metrics, path, spark)
 
 
 def load_trained(spark: SparkSession, path: str, target: str) -> TrainedModel:
     params, cfg = load_model(spark, f"{path}/final")
-    best, _ = load_model(spark, f"{path}/best")
     spec = load_spec(spark, f"{path}/spec")
     tstat = load_spec(spark, f"{path}/target_scaler").features[0]
-    return TrainedModel(target, cfg, params, best, spec, tstat, spark.read.parquet(f"{path}/history"),
-                        spark.read.parquet(f"{path}/metrics"), path)
+    return TrainedModel(target, cfg, params, None, spec, tstat, spark.read.parquet(f"{path}/history"),
+                        spark.read.parquet(f"{path}/metrics"), path, spark)
 
 
 def model_dir(spark: SparkSession, base_dir: str, target: str) -> str:
