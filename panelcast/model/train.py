@@ -27,6 +27,7 @@ One Spark job per epoch trains, one scores the validation split:
 
 from __future__ import annotations
 
+import hashlib
 import io
 import json
 import logging
@@ -41,7 +42,7 @@ from pyspark.sql import functions as F
 
 from panelcast.model import lstm
 from panelcast.model.lstm import ModelConfig
-from panelcast.sources.store import read_bytes, storage_root, write_bytes, write_parquet
+from panelcast.sources.store import path_exists, read_bytes, storage_root, write_bytes, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -50,26 +51,30 @@ HISTORY_COLUMNS = ["epoch", "loss", "mse", "val_loss", "val_mse", "learning_rate
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make ``panelcast`` importable on the executors (once per Spark context)."""
+    """Make ``panelcast`` importable on the executors (once per Spark context).
+
+    The package's sources are zipped in memory, written to the shared
+    storage under a name derived from their content, and added with
+    ``addPyFile``, which distributes the file to every executor.
+    """
     sc = spark.sparkContext
     if getattr(sc, "_panelcast_shipped", False):
         return
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    base = storage_root(spark)
-    local = base[len("file:"):] if base.startswith("file:") else base
-    folder = local if "://" not in local else None
-    if folder is None:
-        import tempfile
-
-        folder = tempfile.mkdtemp(prefix="panelcast-lib-")
-    os.makedirs(os.path.join(folder, "lib"), exist_ok=True)
-    target = os.path.join(folder, "lib", f"panelcast-{os.getpid()}-{id(sc)}.zip")
-    with zipfile.ZipFile(target, "w") as z:
-        for dirpath, _dirs, files in os.walk(root):
-            for f in files:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        for dirpath, dirs, files in sorted(os.walk(root)):
+            dirs.sort()
+            for f in sorted(files):
                 if f.endswith(".py") or f.endswith(".sql"):
                     full = os.path.join(dirpath, f)
-                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+                    info = zipfile.ZipInfo(os.path.relpath(full, os.path.dirname(root)), date_time=(1980, 1, 1, 0, 0, 0))
+                    with open(full, "rb") as fh:
+                        z.writestr(info, fh.read())
+    data = buf.getvalue()
+    target = f"{storage_root(spark)}/lib/panelcast-{hashlib.sha1(data).hexdigest()[:16]}.zip"
+    if not path_exists(spark, target):
+        write_bytes(spark, target, data)
     sc.addPyFile(target)
     sc._panelcast_shipped = True
 

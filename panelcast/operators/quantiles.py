@@ -7,13 +7,13 @@ middle ranks in a few distributed passes:
 
 1. one wide aggregate gives each column's count and a bracket ``[lo, hi]``
    from an approximate sketch, wide enough to contain the middle ranks;
-2. for columns with more than ``band_limit`` values, brackets that still
-   hold too many values are narrowed by rerunning the sketch on the rows
-   inside them (each round verified by one counting pass);
-3. one selection pass counts the values inside each bracket per distinct
-   value, with all values below it collapsed into one leading row, and walks
-   them with a running count to pick the exact middle values; the same pass
-   verifies the bracket, and a bracket that missed is widened and retried.
+2. one wide aggregate counts values below and inside each bracket, which
+   verifies it (a failed bracket widens to the full range);
+3. while a bracket still holds too many values, the sketch is rerun on the
+   rows inside it to narrow it further;
+4. the values inside the final brackets -- bounded by ``band_limit`` -- are
+   counted per distinct value and walked with a running count to pick the
+   exact middle values.
 
 Every pass is a scan with map-side partial aggregation; only per-column
 statistics reach the driver.  NaN and null are not values; infinities are.
@@ -69,110 +69,87 @@ def exact_medians(df: DataFrame, cols: list[str], band_limit: int = 100_000, max
 
     below = [0] * len(cols)
     band = [0] * len(cols)
-    active = [i for i in range(len(cols)) if n[i]]
 
-    def select(chosen):
-        """One pass: rank the values inside each bracket, counting those below it in one row.
+    def count_brackets(active, base_lo, base_hi):
+        exprs = []
+        for i in active:
+            v = _values(df, cols[i])
+            in_base = (v >= _lit(base_lo[i])) & (v <= _lit(base_hi[i]))
+            exprs.append(F.count_if(in_base & (v < _lit(lo[i]))).alias(f"b{i}"))
+            exprs.append(F.count_if((v >= _lit(lo[i])) & (v <= _lit(hi[i]))).alias(f"w{i}"))
+        return df.agg(*exprs).first() if exprs else None
+
+    # Pass 2: verify brackets; widen any that miss the middle ranks.
+    active = [i for i in range(len(cols)) if n[i]]
+    full_lo = [-math.inf] * len(cols)
+    full_hi = [math.inf] * len(cols)
+    r = count_brackets(active, full_lo, full_hi)
+    for i in active:
+        below[i], band[i] = int(r[f"b{i}"]), int(r[f"w{i}"])
+        k1, k2 = _middle_ranks(n[i])
+        if not (below[i] < k1 and below[i] + band[i] >= k2):
+            lo[i], hi[i], below[i], band[i] = -math.inf, math.inf, 0, n[i]
 
-        Values below the bracket collapse to a single leading row per column
-        whose count is how many there are, so a running count over the rows
-        gives every value's absolute rank without a separate counting job.
-        Returns {column: (v1, v2, below, inside)}.
-        """
-        structs = []
-        for i in chosen:
+    # Pass 3: narrow brackets that still hold too many values.
+    for _ in range(max_rounds):
+        wide = [i for i in active if band[i] > band_limit and lo[i] != hi[i]]
+        if not wide:
+            break
+        old_lo, old_hi, old_below = list(lo), list(hi), list(below)
+        sk = []
+        for i in wide:
+            k1, k2 = _middle_ranks(n[i])
             v = _values(df, cols[i])
-            below_lo = v < _lit(lo[i])
-            inside = (v >= _lit(lo[i])) & (v <= _lit(hi[i]))
-            structs.append(
-                F.when(below_lo, F.struct(F.lit(i).alias("m"), F.lit(True).alias("b"), F.lit(None).cast("double").alias("v")))
-                .when(inside, F.struct(F.lit(i).alias("m"), F.lit(False).alias("b"), v.alias("v")))
+            inside = F.when((v >= _lit(lo[i])) & (v <= _lit(hi[i])), v)
+            p_lo = max(0.0, (k1 - below[i] - 1) / band[i] - delta)
+            p_hi = min(1.0, (k2 - below[i]) / band[i] + delta)
+            sk.append(F.percentile_approx(inside, [p_lo, p_hi], ACCURACY).alias(f"q{i}"))
+        q = df.agg(*sk).first()
+        for i in wide:
+            lo[i], hi[i] = float(q[f"q{i}"][0]), float(q[f"q{i}"][1])
+        r = count_brackets(wide, old_lo, old_hi)
+        progressed = False
+        for i in wide:
+            nb, nw = old_below[i] + int(r[f"b{i}"]), int(r[f"w{i}"])
+            k1, k2 = _middle_ranks(n[i])
+            if nb < k1 and nb + nw >= k2 and nw < band[i]:
+                below[i], band[i] = nb, nw
+                progressed = True
+            else:
+                lo[i], hi[i] = old_lo[i], old_hi[i]
+        if not progressed:
+            break
+
+    # Pass 4: exact middle values inside each bracket.
+    results = {}
+    pending = []
+    for i in active:
+        if lo[i] == hi[i]:
+            results[i] = (lo[i], hi[i])
+        else:
+            pending.append(i)
+    if pending:
+        structs = [
+            F.when(
+                (_values(df, cols[i]) >= _lit(lo[i])) & (_values(df, cols[i]) <= _lit(hi[i])),
+                F.struct(F.lit(i).alias("m"), _values(df, cols[i]).alias("v")),
             )
-        long = df.select(F.explode(F.filter(F.array(*structs), lambda s: s.isNotNull())).alias("s")).select("s.m", "s.b", "s.v")
+            for i in pending
+        ]
+        long = df.select(F.explode(F.filter(F.array(*structs), lambda s: s.isNotNull())).alias("s")).select("s.m", "s.v")
         targets = spark.createDataFrame(
-            [(i, _middle_ranks(n[i])[0], _middle_ranks(n[i])[1]) for i in chosen], "m int, r1 bigint, r2 bigint"
+            [(i, _middle_ranks(n[i])[0] - below[i], _middle_ranks(n[i])[1] - below[i]) for i in pending],
+            "m int, r1 bigint, r2 bigint",
         )
-        distinct = long.groupBy("m", "b", "v").agg(F.count(F.lit(1)).alias("c"))
-        w = Window.partitionBy("m").orderBy(F.col("b").desc(), "v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        distinct = long.groupBy("m", "v").agg(F.count(F.lit(1)).alias("c"))
+        w = Window.partitionBy("m").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ranked = distinct.withColumn("cum", F.sum("c").over(w)).join(F.broadcast(targets), "m")
         picked = ranked.groupBy("m").agg(
-            F.min(F.when(~F.col("b") & (F.col("cum") >= F.col("r1")), F.col("v"))).alias("v1"),
-            F.min(F.when(~F.col("b") & (F.col("cum") >= F.col("r2")), F.col("v"))).alias("v2"),
-            F.sum(F.when(F.col("b"), F.col("c")).otherwise(0)).alias("below"),
-            F.sum(F.when(~F.col("b"), F.col("c")).otherwise(0)).alias("inside"),
+            F.min(F.when(F.col("cum") >= F.col("r1"), F.col("v"))).alias("v1"),
+            F.min(F.when(F.col("cum") >= F.col("r2"), F.col("v"))).alias("v2"),
         )
-        return {r["m"]: (r["v1"], r["v2"], int(r["below"]), int(r["inside"])) for r in picked.collect()}
-
-    def holds(i, below_i, inside_i):
-        k1, k2 = _middle_ranks(n[i])
-        return below_i < k1 and below_i + inside_i >= k2
-
-    # Narrow brackets that hold too many values, counting below/inside once.
-    if any(n[i] > band_limit for i in active):
-        full_lo = [-math.inf] * len(cols)
-        full_hi = [math.inf] * len(cols)
-
-        def count_brackets(chosen, base_lo, base_hi):
-            exprs = []
-            for i in chosen:
-                v = _values(df, cols[i])
-                in_base = (v >= _lit(base_lo[i])) & (v <= _lit(base_hi[i]))
-                exprs.append(F.count_if(in_base & (v < _lit(lo[i]))).alias(f"b{i}"))
-                exprs.append(F.count_if((v >= _lit(lo[i])) & (v <= _lit(hi[i]))).alias(f"w{i}"))
-            return df.agg(*exprs).first()
-
-        big = [i for i in active if n[i] > band_limit]
-        r = count_brackets(big, full_lo, full_hi)
-        for i in big:
-            below[i], band[i] = int(r[f"b{i}"]), int(r[f"w{i}"])
-            if not holds(i, below[i], band[i]):
-                lo[i], hi[i], below[i], band[i] = -math.inf, math.inf, 0, n[i]
-        for _ in range(max_rounds):
-            wide = [i for i in big if band[i] > band_limit and lo[i] != hi[i]]
-            if not wide:
-                break
-            old_lo, old_hi, old_below = list(lo), list(hi), list(below)
-            sk = []
-            for i in wide:
-                k1, k2 = _middle_ranks(n[i])
-                v = _values(df, cols[i])
-                inside = F.when((v >= _lit(lo[i])) & (v <= _lit(hi[i])), v)
-                p_lo = max(0.0, (k1 - below[i] - 1) / band[i] - delta)
-                p_hi = min(1.0, (k2 - below[i]) / band[i] + delta)
-                sk.append(F.percentile_approx(inside, [p_lo, p_hi], ACCURACY).alias(f"q{i}"))
-            q = df.agg(*sk).first()
-            for i in wide:
-                lo[i], hi[i] = float(q[f"q{i}"][0]), float(q[f"q{i}"][1])
-            r = count_brackets(wide, old_lo, old_hi)
-            progressed = False
-            for i in wide:
-                nb, nw = old_below[i] + int(r[f"b{i}"]), int(r[f"w{i}"])
-                if holds(i, nb, nw) and nw < band[i]:
-                    below[i], band[i] = nb, nw
-                    progressed = True
-                else:
-                    lo[i], hi[i] = old_lo[i], old_hi[i]
-            if not progressed:
-                break
-
-    # Exact middle values: one selection pass, which also checks each bracket;
-    # a bracket that missed (a sketch outside its error bound) is widened and
-    # selected again.
-    results = {}
-    pending = list(active)
-    for _attempt in range(2):
-        if not pending:
-            break
-        got = select(pending)
-        missed = []
-        for i in pending:
-            v1, v2, b, inside = got.get(i, (None, None, 0, 0))
-            if holds(i, b, inside):
-                results[i] = (v1, v2)
-            else:
-                lo[i], hi[i] = -math.inf, math.inf
-                missed.append(i)
-        pending = missed
+        for row in picked.collect():
+            results[row["m"]] = (row["v1"], row["v2"])
 
     rows = []
     for i, c in enumerate(cols):

@@ -7,8 +7,6 @@ region.  Only statistics reach the driver.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +27,7 @@ from panelcast.operators.windows import latest_window, sliding_samples
 from panelcast.plans.panel import PANEL_INPUTS, PANEL_VERSION, panel_table
 from panelcast.plans.reports import region_summary
 from panelcast.sources.spec_io import load_spec, save_spec
-from panelcast.sources.store import _fingerprint, _read_text, _write_text, table_path, write_parquet
+from panelcast.sources.store import input_stamp, is_fresh, mark_fresh, table_path, write_parquet
 from panelcast.sources.tables import table_files
 
 SAMPLE_KEYS = ["state_fips", "anchor_year"]
@@ -138,14 +136,12 @@ def stored_spec(spark: SparkSession, base_dir: str, target: str, panel: DataFram
                 refresh: bool = False) -> FeatureSpec:
     """The spec of ``target`` stored beside its model, refitted when the panel's inputs changed."""
     path = spec_path(spark, base_dir, target)
-    stamp = json.dumps({"inputs": _fingerprint(spark, table_files(base_dir, PANEL_INPUTS)),
-                        "version": f"{PANEL_VERSION}/{SPEC_VERSION}"})
-    marker = path + ".stamp"
-    if not refresh and _read_text(spark, marker) == stamp:
+    stamp = input_stamp(spark, table_files(base_dir, PANEL_INPUTS), f"{PANEL_VERSION}/{SPEC_VERSION}")
+    if not refresh and is_fresh(spark, path, stamp):
         return load_spec(spark, path)
     spec = fit_feature_spec(panel if panel is not None else panel_table(spark, base_dir), target)
     save_spec(spec, spark, path)
-    _write_text(spark, marker, stamp)
+    mark_fresh(spark, path, stamp)
     return spec
 
 

@@ -15,7 +15,6 @@ instead of training again.
 
 from __future__ import annotations
 
-import json
 import math
 from dataclasses import dataclass, replace
 
@@ -33,14 +32,7 @@ from panelcast.plans.features import SAMPLE_KEYS, fit_feature_spec, fit_target_s
 from panelcast.plans.panel import PANEL_INPUTS, PANEL_VERSION, panel_table
 from panelcast.sources.model_io import load_model, save_model
 from panelcast.sources.spec_io import load_spec, save_spec
-from panelcast.sources.store import (
-    _fingerprint,
-    _read_text,
-    _write_text,
-    run_path,
-    table_path,
-    write_parquet,
-)
+from panelcast.sources.store import input_stamp, is_fresh, mark_fresh, run_path, table_path, write_parquet
 from panelcast.sources.tables import table_files
 
 MODEL_VERSION = "forecaster-1"
@@ -149,14 +141,12 @@ def model_dir(spark: SparkSession, base_dir: str, target: str) -> str:
 def trained_model(spark: SparkSession, base_dir: str, target: str, refresh: bool = False) -> TrainedModel:
     """The stored model of ``target`` for ``base_dir``, trained first when missing or stale."""
     path = model_dir(spark, base_dir, target)
-    stamp = json.dumps({"inputs": _fingerprint(spark, table_files(base_dir, PANEL_INPUTS)),
-                        "version": f"{PANEL_VERSION}/{MODEL_VERSION}"})
-    marker = path + ".stamp"
-    if not refresh and _read_text(spark, marker) == stamp:
+    stamp = input_stamp(spark, table_files(base_dir, PANEL_INPUTS), f"{PANEL_VERSION}/{MODEL_VERSION}")
+    if not refresh and is_fresh(spark, path, stamp):
         return load_trained(spark, path, target)
     panel = panel_table(spark, base_dir)
     model = train_variant(spark, panel, VARIANTS[target], path, spec=stored_spec(spark, base_dir, target, panel))
-    _write_text(spark, marker, stamp)
+    mark_fresh(spark, path, stamp)
     return model
 
 

@@ -33,16 +33,6 @@ def storage_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point RDD/DataFrame checkpoints at the shared folder when none is set yet."""
-    if not spark.sparkContext.getCheckpointDir():
-        base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-            "spark.checkpoint.dir", None
-        )
-        if base:
-            spark.sparkContext.setCheckpointDir(base)
-
-
 def input_tag(base_dir: str) -> str:
     """Short stable tag naming the outputs built from one input folder."""
     return hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:12]
@@ -69,7 +59,7 @@ def write_parquet(df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _fingerprint(spark: SparkSession, paths: list[str]) -> str:
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Sizes and modification times of the input files, hashed."""
     jvm = spark.sparkContext._jvm
     hconf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -87,7 +77,8 @@ def _fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()
 
 
-def _read_text(spark: SparkSession, path: str) -> str | None:
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """First line of a small text file on the shared storage, or None when it is missing."""
     jvm = spark.sparkContext._jvm
     hconf = spark.sparkContext._jsc.hadoopConfiguration()
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -102,7 +93,8 @@ def _read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Overwrite a small text file on the shared storage."""
     jvm = spark.sparkContext._jvm
     hconf = spark.sparkContext._jsc.hadoopConfiguration()
     jpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -114,6 +106,20 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def input_stamp(spark: SparkSession, inputs: list[str], version: str) -> str:
+    """Stamp of a derived table: its inputs' file sizes and times, and the build version."""
+    return json.dumps({"inputs": fingerprint(spark, inputs), "version": version})
+
+
+def is_fresh(spark: SparkSession, path: str, stamp: str) -> bool:
+    """Whether the table at ``path`` was built under ``stamp``."""
+    return read_text(spark, path.rstrip("/") + ".stamp") == stamp
+
+
+def mark_fresh(spark: SparkSession, path: str, stamp: str) -> None:
+    write_text(spark, path.rstrip("/") + ".stamp", stamp)
+
+
 def materialized(
     spark: SparkSession,
     path: str,
@@ -129,12 +135,11 @@ def materialized(
     table is rebuilt by ``build()`` and overwritten.  Downstream jobs use this
     to share one written panel instead of each recomputing it.
     """
-    stamp = json.dumps({"inputs": _fingerprint(spark, inputs), "version": version})
-    marker = path.rstrip("/") + ".stamp"
-    if not refresh and _read_text(spark, marker) == stamp:
+    stamp = input_stamp(spark, inputs, version)
+    if not refresh and is_fresh(spark, path, stamp):
         return spark.read.parquet(path)
     df = write_parquet(build(), path)
-    _write_text(spark, marker, stamp)
+    mark_fresh(spark, path, stamp)
     return df
 
 

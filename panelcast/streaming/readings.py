@@ -32,7 +32,7 @@ from panelcast.config import READING_MEASURES, ROW_INDEX_FEATURE
 from panelcast.functions.text import iso_date
 from panelcast.operators.aggregate import finish_means, partial_means
 from panelcast.plans.readings import MEAN_COLUMNS, reading_name_codes
-from panelcast.sources.store import _read_text, _write_text, path_exists, run_path, write_parquet
+from panelcast.sources.store import read_text, write_text, path_exists, run_path, write_parquet
 from panelcast.sources.tables import read_table, table_file
 
 DAILY_MEASURES = ["o3_mean", "co_mean", "so2_mean", "no2_mean"]
@@ -82,7 +82,7 @@ class PartialStore:
         return f"{self.out}/compacted/LATEST"
 
     def _latest(self, spark: SparkSession) -> int | None:
-        text = _read_text(spark, self._marker())
+        text = read_text(spark, self._marker())
         return int(text) if text else None
 
     def _summed(self, df: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ class PartialStore:
         if (batch_id + 1) % self.compact_every == 0 and (latest is None or batch_id > latest):
             rows = self._collect(spark, batch_id)
             self._summed(rows).write.mode("overwrite").parquet(f"{self.out}/compacted/upto={batch_id}")
-            _write_text(spark, self._marker(), str(batch_id))
+            write_text(spark, self._marker(), str(batch_id))
 
     def totals(self, spark: SparkSession) -> DataFrame | None:
         rows = self._collect(spark, None)
