@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.config import OUTCOME_LABELS, READING_MEASURES, TARGETS
+from panelcast.config import OUTCOME_LABELS, READING_MEASURES, TARGETS, WHAT_IF_FACTOR
 from panelcast.functions.labels import classify_by_substring, effect_sentence, map_labels
 from panelcast.functions.numeric import effect_size
 from panelcast.model.score import predict_frame
@@ -39,7 +39,8 @@ def forecast(panel: DataFrame, models: dict[str, TrainedModel], units: str = "ra
     return out.select(*cols)
 
 
-def what_if(panel: DataFrame, models: dict[str, TrainedModel], measures=READING_MEASURES, per_region: bool = False) -> DataFrame:
+def what_if(panel: DataFrame, models: dict[str, TrainedModel], measures=READING_MEASURES, per_region: bool = False,
+            factor: float = WHAT_IF_FACTOR) -> DataFrame:
     """Change of each model's output when one measure is raised 10% in every region's latest window.
 
     Deltas are scenario minus baseline in the model's output units, per
@@ -48,7 +49,7 @@ def what_if(panel: DataFrame, models: dict[str, TrainedModel], measures=READING_
     """
     parts = []
     for target, model in models.items():
-        inputs = what_if_inputs(panel, model.spec, measures)
+        inputs = what_if_inputs(panel, model.spec, measures, factor=factor)
         scored = predict_frame(inputs.select("state_fips", "scenario", "x"), model.params, model.config)
         base = scored.filter(F.col("scenario") == "baseline").select("state_fips", F.col("pred").alias("base"))
         runs = scored.filter(F.col("scenario") != "baseline").join(base, "state_fips")

@@ -70,3 +70,46 @@ def test_training_reduces_loss_on_a_learnable_signal():
         train_epoch(params, opt, x, y, cfg.learning_rate, cfg, epoch, 0)
     last = loss_and_grads(params, x, y, cfg)[0]
     assert last < 0.6 * first
+
+
+def reference_forward(params, x, cfg):
+    """The network written out with plain Python loops, for comparison with the vectorised kernel."""
+    import math
+
+    def sig(z):
+        return 1.0 / (1.0 + math.exp(-z))
+
+    def lstm(seq, W, U, b, mask, h_size):
+        h = [0.0] * h_size
+        c = [0.0] * h_size
+        outs = []
+        for t, row in enumerate(seq):
+            if mask[t]:
+                z = [b[j] + sum(row[i] * W[i][j] for i in range(len(row))) + sum(h[i] * U[i][j] for i in range(h_size))
+                     for j in range(4 * h_size)]
+                ig = [sig(z[j]) for j in range(h_size)]
+                fg = [sig(z[h_size + j]) for j in range(h_size)]
+                gg = [math.tanh(z[2 * h_size + j]) for j in range(h_size)]
+                og = [sig(z[3 * h_size + j]) for j in range(h_size)]
+                c = [fg[j] * c[j] + ig[j] * gg[j] for j in range(h_size)]
+                h = [og[j] * math.tanh(c[j]) for j in range(h_size)]
+            outs.append(list(h))
+        return outs, h
+
+    out = []
+    for sample in x.tolist():
+        mask = [any(v != 0.0 for v in row) for row in sample]
+        seq1, _ = lstm(sample, params["W1"].tolist(), params["U1"].tolist(), params["b1"].tolist(), mask, cfg.hidden1)
+        _, last = lstm(seq1, params["W2"].tolist(), params["U2"].tolist(), params["b2"].tolist(), mask, cfg.hidden2)
+        d = [max(0.0, params["c1"][j] + sum(last[i] * params["D1"][i][j] for i in range(cfg.hidden2))) for j in range(cfg.dense)]
+        out.append([params["c2"][k] + sum(d[j] * params["D2"][j][k] for j in range(cfg.dense)) for k in range(cfg.horizon)])
+    return np.array(out)
+
+
+def test_forward_matches_a_plain_loop_implementation():
+    cfg = small_config()
+    params = init_params(cfg)
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(5, 4, 3))
+    x[2, 0] = 0.0  # a skipped step
+    assert np.allclose(forward(params, x, cfg)[0], reference_forward(params, x, cfg), atol=1e-12)

@@ -58,3 +58,23 @@ def test_saved_model_scores_the_same_and_missing_inputs_give_null(spark, scratch
     assert before == after
     assert before[999] is None
     assert all(v is not None and len(v) == 2 for k, v in before.items() if k != 999)
+
+
+def test_factor_one_gives_zero_deltas(spark, data_dir):
+    from panelcast.model.lstm import init_params
+    from panelcast.plans.features import fit_feature_spec
+    from panelcast.plans.forecast import what_if
+    from panelcast.plans.panel import build_panel, load_tables
+    from panelcast.plans.training import TrainedModel
+
+    panel = build_panel(load_tables(spark, data_dir))
+    spec = fit_feature_spec(panel, "resp_rate")
+    cfg = config(n_features=len(spec.features), hidden1=8, hidden2=6, dense=32, horizon=5, lookback=8)
+    model = TrainedModel("resp_rate", cfg, init_params(cfg), None, spec, spec.get("resp_rate"), None, None, "", spark)
+    same = what_if(panel, {"resp_rate": model}, factor=1.0).collect()
+    assert same and all(r.avg_delta == 0.0 and r.max_delta == 0.0 and r.min_delta == 0.0 for r in same)
+    raised = what_if(panel, {"resp_rate": model}).collect()
+    kept = set(spec.names)
+    # Measures the spec keeps move the forecast; measures it dropped leave the baseline unchanged.
+    assert any(r.max_delta != 0.0 for r in raised if r.pollutant in kept)
+    assert all(r.max_delta == 0.0 and r.min_delta == 0.0 for r in raised if r.pollutant not in kept)
