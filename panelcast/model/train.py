@@ -378,8 +378,12 @@ def fit_forecaster(
     train.unpersist()
     if val is not None:
         val.unpersist()
+    # With restore_best, training ends on the best epoch's weights whether or
+    # not it stopped early; an interrupted run (stop_after) keeps its last
+    # weights so that it resumes where it stopped.
+    finished = state.stopped or state.epoch >= cfg.epochs
     final = state.params
-    if state.stopped and cfg.restore_best and state.best_params is not None:
+    if finished and cfg.restore_best and state.best_params is not None:
         final = state.best_params
     best = state.best_params if state.best_params is not None else state.params
     return FitResult(cfg, final, best, state.best_epoch, list(state.history), run_dir)

@@ -35,7 +35,7 @@ from panelcast.sources.spec_io import load_spec, save_spec
 from panelcast.sources.store import input_stamp, is_fresh, mark_fresh, run_path, table_path, write_parquet
 from panelcast.sources.tables import table_files
 
-MODEL_VERSION = "forecaster-1"
+MODEL_VERSION = "forecaster-2"
 SAMPLES_PER_SHARD = 4096
 
 

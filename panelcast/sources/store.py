@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -106,9 +107,25 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def _code_hash() -> str:
+    """Hash of this library's sources, so a code change invalidates every stored table."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    h = hashlib.sha1()
+    for dirpath, dirs, files in sorted(os.walk(root)):
+        dirs.sort()
+        for f in sorted(files):
+            if f.endswith(".py") or f.endswith(".sql"):
+                with open(os.path.join(dirpath, f), "rb") as fh:
+                    h.update(f.encode() + b"\0" + fh.read())
+    return h.hexdigest()[:16]
+
+
+CODE_HASH = _code_hash()
+
+
 def input_stamp(spark: SparkSession, inputs: list[str], version: str) -> str:
-    """Stamp of a derived table: its inputs' file sizes and times, and the build version."""
-    return json.dumps({"inputs": fingerprint(spark, inputs), "version": version})
+    """Stamp of a derived table: its inputs' file sizes and times, the build version and the code."""
+    return json.dumps({"inputs": fingerprint(spark, inputs), "version": version, "code": CODE_HASH})
 
 
 def is_fresh(spark: SparkSession, path: str, stamp: str) -> bool:

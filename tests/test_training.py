@@ -78,3 +78,27 @@ def test_factor_one_gives_zero_deltas(spark, data_dir):
     # Measures the spec keeps move the forecast; measures it dropped leave the baseline unchanged.
     assert any(r.max_delta != 0.0 for r in raised if r.pollutant in kept)
     assert all(r.max_delta == 0.0 and r.min_delta == 0.0 for r in raised if r.pollutant not in kept)
+
+
+def test_trained_model_beats_last_value_on_a_signal(spark, scratch_dir):
+    # Made up for the test: the target follows a signal one step later, so the
+    # signal predicts the next target while the last target does not.
+    rng = np.random.default_rng(11)
+    rows = []
+    for i in range(240):
+        signal = rng.normal(size=6)
+        target = np.concatenate([[0.0], 0.8 * signal[:-1]])
+        x = np.stack([signal[:4], target[:4]], axis=1)
+        y = [float(target[4]), float(target[5])]
+        split = "train" if i < 180 else ("validation" if i < 210 else "test")
+        rows.append((f"e{i % 9}", i, x.tolist(), y, split))
+    samples = spark.createDataFrame(rows, "state_fips string, anchor_year int, x array<array<double>>, y array<double>, split string")
+    cfg = config(epochs=40, hidden1=8, hidden2=8, dense=16, learning_rate=1e-2, dropout1=0.0, dropout2=0.0, dropout3=0.0,
+                 stop_patience=40, shards=1)
+    fit = fit_forecaster(spark, samples, cfg, f"{scratch_dir}/run", ["state_fips", "anchor_year"])
+    test = samples.filter("split = 'test'")
+    pred = {r.anchor_year: r.pred for r in predict_frame(test, fit.params, cfg).collect()}
+    truth = {r.anchor_year: (r.y, r.x) for r in test.collect()}
+    model_mae = np.mean([np.abs(np.array(pred[k]) - np.array(t)).mean() for k, (t, _) in truth.items()])
+    persistence_mae = np.mean([np.abs(np.array(t) - x[-1][1]).mean() for k, (t, x) in truth.items()])
+    assert model_mae < 0.7 * persistence_mae
