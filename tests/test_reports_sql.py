@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import assert_same, duck
-from panelcast.plans import features, forecast, panel, readings, reports, spine
+from panelcast.plans import features, forecast, panel, readings, reports, sites, spine
 from panelcast.plans.sql_reference import reference_sql
 from panelcast.streaming import readings as streams
 
@@ -28,6 +28,8 @@ JOBS = {
     "stream_pollution_state_year": streams.stream_pollution_state_year_job,
     "stream_site_daily_means": streams.stream_site_daily_means_job,
     "stream_reading_quarantine": streams.stream_reading_quarantine_job,
+    "site_month_filled": sites.site_month_filled_job,
+    "site_feature_spec": sites.site_feature_spec_job,
 }
 
 
@@ -50,3 +52,19 @@ def test_exact_medians_match_duckdb(spark, data_dir):
         ).fetchall()[0]
         assert got[m][0] == n
         assert got[m][1] == pytest.approx(med, rel=1e-12)
+
+
+def test_approx_medians_rank_within_bound(spark, data_dir):
+    from panelcast.config import READING_MEASURES
+
+    con = duck(data_dir)
+    got = {r.measure: (r.n, r.median) for r in readings.approx_measure_medians_job(spark, data_dir).collect()}
+    for m in READING_MEASURES:
+        n, below, at = con.sql(
+            f"SELECT count(*), count(*) FILTER (WHERE {m} < {got[m][1]!r}), count(*) FILTER (WHERE {m} = {got[m][1]!r}) "
+            f"FROM pollution_readings WHERE {m} IS NOT NULL AND NOT isnan({m})"
+        ).fetchall()[0]
+        assert got[m][0] == n and at >= 1
+        # Some rank held by the median value, below+1 .. below+at, lies within 0.01 n of n/2.
+        lo, hi = below + 1, below + at
+        assert lo - 0.01 * n <= n / 2 <= hi + 0.01 * n, (m, lo, hi, n)
