@@ -119,6 +119,12 @@ def forecast_five_years_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return forecast(panel, _models(spark, base_dir))
 
 
+def forecast_scaled_units_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five-year forecast in the models' scaled (z-score) output units, for comparing with scaled forecasts."""
+    panel = panel_table(spark, base_dir)
+    return forecast(panel, _models(spark, base_dir), units="scaled")
+
+
 def forecast_state_year_grid_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Region-by-year grids of the forecast rates, one block of rows per target."""
     fc = forecast_five_years_job(spark, base_dir)
@@ -138,6 +144,12 @@ def what_if_scenarios_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return what_if(panel, _models(spark, base_dir))
 
 
+def what_if_by_region_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per region and forecast step: the change of each model's output when one measure is raised 10%."""
+    panel = panel_table(spark, base_dir)
+    return what_if(panel, _models(spark, base_dir), per_region=True)
+
+
 def impact_report_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return impact_report(correlation_deltas(panel_table(spark, base_dir)))
 
