@@ -68,3 +68,20 @@ def test_panel_csv_round_trip(spark, data_dir, scratch_dir):
     assert back.schema == panel.schema or [f.dataType for f in back.schema] == [f.dataType for f in panel.schema]
     assert_same(back, to_pandas(panel))
     assert back.filter(F.col("state_fips").startswith("0")).count() == panel.filter(F.col("state_fips").startswith("0")).count()
+
+
+def test_header_check_skips_or_fails(spark):
+    import pytest
+
+    from panelcast.plans.spine import header_check, require_columns
+
+    files = spark.createDataFrame(
+        [("good.csv", " State ,County,YEAR,Days with AQI,Median AQI,PM2.5"), ("bad.csv", "State,County,Year,Median AQI")],
+        "file_name string, header_line string",
+    )
+    report = {r.file_name: r for r in header_check(files).collect()}
+    assert report["good.csv"].loaded and report["good.csv"].optional == ["pm2.5"]
+    assert not report["bad.csv"].loaded and report["bad.csv"].missing == ["days with aqi"]
+    assert [r.file_name for r in require_columns(header_check(files), "skip").collect()] == ["good.csv"]
+    with pytest.raises(ValueError):
+        require_columns(header_check(files), "fail")
