@@ -21,7 +21,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.config import SEED
+from panelcast.config import READING_MEASURES, SEED
 from panelcast.model.lstm import ModelConfig
 from panelcast.model.score import predict_frame
 from panelcast.model.train import FitResult, fit_forecaster
@@ -213,3 +213,57 @@ def resume_training_from_checkpoint_job(spark: SparkSession, base_dir: str, inte
     second = fit_forecaster(spark, samples, cfg, run_dir, SAMPLE_KEYS, resume=True)
     hist = second.history_frame(spark)
     return hist.withColumn("session", F.when(F.col("epoch") < len(first.history), 1).otherwise(2))
+
+
+# Site-level forecaster -----------------------------------------------------
+
+# A smaller network than the regional one: the site panel has many more,
+# shorter-lived series, so training runs several data-parallel shards.
+SITE_MODEL = {"hidden1": 32, "hidden2": 16, "dense": 32, "epochs": 10}
+
+
+def site_samples(filled: DataFrame, spec: FeatureSpec, target: str = "no2_mean") -> DataFrame:
+    """Scaled lookback windows of the filled site-month panel, predicting ``target``.
+
+    Inputs are repaired with the spec's medians; samples whose target is
+    missing in any horizon month are dropped rather than trained on imputed
+    values.
+    """
+    from panelcast.operators.scaling import scaled, scaled_array
+    from panelcast.operators.windows import sliding_samples
+
+    stat = spec.get(target)
+    y = F.when(F.col(target).isNotNull(), scaled(stat))
+    windows = sliding_samples(filled, "site_id", "month", scaled_array(spec), y, anchor_name="anchor_month")
+    return windows.select("site_id", "anchor_month", "x", "y")
+
+
+def train_site_forecaster(spark: SparkSession, filled: DataFrame, run_dir: str, target: str = "no2_mean") -> DataFrame:
+    """Train the site forecaster and return validation/test metrics beside the last-value forecast's."""
+    from panelcast.operators.scaling import fit_spec
+
+    spec = fit_spec(filled, READING_MEASURES, median_method="distributed")
+    if spec.get(target) is None:
+        return spark.createDataFrame([], "split string, n_samples bigint, mae double, rmse double, r2 double, "
+                                         "persistence_mae double, persistence_rmse double")
+    keys = ["site_id", "anchor_month"]
+    samples = split_samples(site_samples(filled, spec, target), keys, seed=SEED)
+    samples = write_parquet(samples, f"{run_dir}/samples")
+    n_train = samples.filter(F.col("split") == "train").count()
+    cfg = ModelConfig(n_features=len(spec.features), shards=max(1, math.ceil(n_train / SAMPLES_PER_SHARD)), **SITE_MODEL)
+    fit = fit_forecaster(spark, samples, cfg, f"{run_dir}/fit", keys)
+    metrics = split_metrics(samples, fit.params, cfg)
+    pos = spec.index(target) + 1
+    held = samples.filter(F.col("split").isin("validation", "test"))
+    last = held.withColumn("pred", F.array_repeat(F.element_at(F.element_at("x", -1), pos), cfg.horizon))
+    base = regression_metrics(last, "y", "pred", by=["split"]).select(
+        "split", F.col("mae").alias("persistence_mae"), F.col("rmse").alias("persistence_rmse")
+    )
+    return metrics.join(base, "split", "left")
+
+
+def train_site_no2_forecaster_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train a nitrogen-dioxide forecaster on the site-month panel across data-parallel shards."""
+    from panelcast.plans.sites import filled_table
+
+    return train_site_forecaster(spark, filled_table(spark, base_dir), run_path(spark, "site-no2"))

@@ -102,3 +102,13 @@ def test_trained_model_beats_last_value_on_a_signal(spark, scratch_dir):
     model_mae = np.mean([np.abs(np.array(pred[k]) - np.array(t)).mean() for k, (t, _) in truth.items()])
     persistence_mae = np.mean([np.abs(np.array(t) - x[-1][1]).mean() for k, (t, x) in truth.items()])
     assert model_mae < 0.7 * persistence_mae
+
+
+def test_site_forecaster_beats_persistence_on_held_out_sites(spark, data_dir):
+    from panelcast.plans.training import train_site_no2_forecaster_job
+
+    rows = {r.split: r for r in train_site_no2_forecaster_job(spark, data_dir).collect()}
+    assert set(rows) == {"validation", "test"}
+    for r in rows.values():
+        assert r.n_samples > 0
+        assert r.mae < r.persistence_mae
