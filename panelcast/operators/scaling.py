@@ -79,12 +79,17 @@ def column_medians(df: DataFrame, cols: list[str], method: str = "builtin") -> d
     ``builtin`` unpivots the columns and takes Spark's ``median`` per column
     in one narrow aggregate, right for inputs with a bounded number of rows
     per column such as a region-year panel; ``distributed`` uses
-    :func:`exact_medians`, which never gathers a column's values into one task.
+    :func:`exact_medians`, which never gathers a column's values into one task;
+    ``approx`` takes one sketch pass, for panels where exact medians cost too much.
     """
     if not cols:
         return {}
     if method == "distributed":
         return {r.measure: r.median for r in exact_medians(df, cols).collect()}
+    if method == "approx":
+        from panelcast.operators.quantiles import approx_medians
+
+        return {r.measure: r.median for r in approx_medians(df, cols).collect()}
     got = {r.feature: r.m for r in _long(df, cols).groupBy("feature").agg(F.median("v").alias("m")).collect()}
     return {c: got.get(c) for c in cols}
 

@@ -127,6 +127,59 @@ def spine_name_codes(spine: DataFrame) -> DataFrame:
     return spine.select(F.lower("state").alias("name"), "state_fips").distinct()
 
 
+# County header names, after trimming and lower-casing, and the column each becomes.
+COUNTY_HEADER_COLUMNS = {
+    "state": "state",
+    "county": "county",
+    "year": "year",
+    "days with aqi": "days_with_aqi",
+    "good days": "good_days",
+    "moderate days": "moderate_days",
+    "unhealthy days": "unhealthy_days",
+    "max aqi": "max_aqi",
+    "90th percentile aqi": "p90_aqi",
+    "median aqi": "median_aqi",
+    "pm2.5": "pm25",
+    "ozone": "ozone",
+    "co": "co",
+    "no2": "no2",
+}
+
+
+def county_files(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFrame]:
+    """``(files, rows)`` from raw county CSV files whose headers differ in case, padding and order.
+
+    ``files`` has one ``(file_name, header_line)`` row per file; ``rows`` has
+    every file's rows under canonical column names, read per header layout
+    and unioned by name, with ``file_name`` the file's base name.
+    """
+    from panelcast.sources.csv_io import header_lines, scan_csv_files
+
+    base_name = F.regexp_extract("file_path", r"([^/]+)$", 1)
+    files = header_lines(spark, paths).select(base_name.alias("file_name"), "header_line")
+    raw = scan_csv_files(spark, paths)
+    present = {c: COUNTY_HEADER_COLUMNS[c] for c in raw.columns if c in COUNTY_HEADER_COLUMNS}
+    rows = raw.withColumnsRenamed(present).withColumn("file_name", base_name)
+    wanted = ["file_name", "state", "county", "year", "median_aqi", "days_with_aqi", "pm25", "ozone", "co", "no2"]
+    typed = {
+        c: (F.col(c).cast("string") if c in ("state", "county") else F.col(c).cast("int") if c == "year" else F.col(c).cast("double"))
+        for c in wanted[1:]
+        if c in rows.columns
+    }
+    rows = rows.withColumns(typed)
+    for c in wanted:
+        if c not in rows.columns:
+            rows = rows.withColumn(c, F.lit(None).cast("string" if c in ("state", "county") else "double"))
+    return files, rows.select(*wanted)
+
+
+def spine_from_csv_files(spark: SparkSession, paths: list[str], region_codes: DataFrame, on_missing: str = "skip") -> DataFrame:
+    """The coded spine straight from raw county CSV files; files lacking required columns are skipped and logged."""
+    files, rows = county_files(spark, paths)
+    require_columns(header_check(files), on_missing)
+    return build_spine(files, rows, region_codes)
+
+
 # Jobs -------------------------------------------------------------------
 
 

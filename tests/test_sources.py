@@ -85,3 +85,30 @@ def test_header_check_skips_or_fails(spark):
     assert [r.file_name for r in require_columns(header_check(files), "skip").collect()] == ["good.csv"]
     with pytest.raises(ValueError):
         require_columns(header_check(files), "fail")
+
+
+def test_spine_from_raw_county_csv_files(spark, odd_dir, scratch_dir):
+    import csv
+
+    from panelcast.plans.spine import spine_from_csv_files, spine_from_tables
+
+    files = read_table(spark, odd_dir, "aqi_files").collect()
+    rows = to_pandas(read_table(spark, odd_dir, "aqi_county_year"))
+    column_of = {
+        "state": "state", "county": "county", "year": "year", "days with aqi": "days_with_aqi", "good days": "good_days",
+        "moderate days": "moderate_days", "unhealthy days": "unhealthy_days", "max aqi": "max_aqi",
+        "90th percentile aqi": "p90_aqi", "median aqi": "median_aqi", "pm2.5": "pm25", "ozone": "ozone", "co": "co", "no2": "no2",
+    }
+    paths = []
+    for f in files:
+        header = f.header_line.split(",")
+        cols = [column_of[h.strip().lower()] for h in header]
+        path = f"{scratch_dir}/{f.file_name}"
+        with open(path, "w", newline="") as fh:
+            w = csv.writer(fh)
+            w.writerow(header)
+            for rec in rows[rows["file_name"] == f.file_name][cols].itertuples(index=False):
+                w.writerow(["NA" if (v is None or (isinstance(v, float) and v != v)) else v for v in rec])
+        paths.append(path)
+    got = spine_from_csv_files(spark, paths, read_table(spark, odd_dir, "region_codes"))
+    assert_same(got, to_pandas(spine_from_tables(spark, odd_dir)))
