@@ -47,6 +47,9 @@ from panelcast.sources.store import path_exists, read_bytes, storage_root, write
 log = logging.getLogger(__name__)
 
 CHUNK = 16384
+# Largest number of state values (weights and both moments, over all shards)
+# averaged on the driver; beyond it the chunks are summed by a Spark reduction.
+DRIVER_AVERAGE_LIMIT = 8_000_000
 HISTORY_COLUMNS = ["epoch", "loss", "mse", "val_loss", "val_mse", "learning_rate", "is_best"]
 
 
@@ -229,8 +232,11 @@ def _train_shards(samples: DataFrame, cfg: ModelConfig, state_bc, layout, epoch:
     """One epoch over several shards; returns (averaged flat state, loss sum, mse sum, samples, steps, None).
 
     ``samples`` is hash-partitioned by shard and cached, so every task holds
-    whole shards and an epoch moves no training rows between tasks.
+    whole shards and an epoch moves no training rows between tasks.  When
+    the shard states together stay under ``DRIVER_AVERAGE_LIMIT`` values they
+    are summed on the driver; larger ones are summed per chunk by Spark.
     """
+    n_shards = max(1, cfg.shards)
     n_params = sum(int(np.prod(s)) for _, s in layout)
 
     def run(batches):
@@ -262,6 +268,21 @@ def _train_shards(samples: DataFrame, cfg: ModelConfig, state_bc, layout, epoch:
 
     schema = "chunk int, n long, values binary, loss double, mse double, steps long"
     out = samples.mapInPandas(run, schema)
+    n_state = 3 * n_params
+    if n_shards * n_state <= DRIVER_AVERAGE_LIMIT:
+        # All shard states together are small: sum them on the driver and skip a shuffle.
+        parts = out.collect()
+        n = sum(r.n for r in parts if r.chunk == 0)
+        total = np.zeros(n_state)
+        for r in parts:
+            start = r.chunk * CHUNK
+            vals = np.frombuffer(bytes(r["values"]), dtype="<f8")
+            total[start : start + len(vals)] += vals
+        firsts = [r for r in parts if r.chunk == 0]
+        loss = sum(r.loss for r in firsts)
+        mse = sum(r.mse for r in firsts)
+        steps = max(r.steps for r in firsts)
+        return total / n, loss, mse, n, steps, None
 
     # Sum each chunk over the shards: one group per chunk id, so the
     # reduction spreads over as many tasks as there are chunks.
@@ -338,7 +359,9 @@ def fit_forecaster(
         train = train_rows.unionByName(val_rows).repartition(1).cache()
         val = None
     else:
-        train = spark.read.parquet(train_path).repartition(shards, "shard").cache()
+        # Range partitioning on the shard id gives every task exactly one
+        # shard; hash partitioning would pair some shards in one task.
+        train = spark.read.parquet(train_path).repartitionByRange(shards, "shard").cache()
         val = spark.read.parquet(val_path).cache()
     layout = lstm.shapes(state.params)
     n_params = sum(int(np.prod(s)) for _, s in layout)

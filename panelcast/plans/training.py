@@ -80,7 +80,10 @@ class TrainedModel:
 
 
 def prepare(panel: DataFrame, variant: Variant, spec: FeatureSpec | None = None):
-    """Spec, target scaler and split samples of one variant."""
+    """Spec, target scaler, split samples and the persisted windows behind them, of one variant.
+
+    Callers write the split samples, then release the windows with ``unpersist``.
+    """
     spec = spec if spec is not None else fit_feature_spec(panel, variant.target)
     if variant.own_target_scaler:
         _n, tstat = fit_target_scaler(panel, variant.target)
@@ -88,8 +91,11 @@ def prepare(panel: DataFrame, variant: Variant, spec: FeatureSpec | None = None)
     else:
         tstat = spec.get(variant.target)
         samples = training_windows(panel, variant.target, spec)
+    # The windows feed three actions of the split (two bucket counts and the
+    # write); keep them instead of recomputing the window plan each time.
+    samples = samples.persist()
     split = split_samples(samples, SAMPLE_KEYS, seed=SEED, second=variant.second_split)
-    return spec, tstat, split
+    return spec, tstat, split, samples
 
 
 def default_config(spec: FeatureSpec, variant: Variant, n_train: int, **overrides) -> ModelConfig:
@@ -111,8 +117,9 @@ def split_metrics(samples: DataFrame, params: dict, cfg: ModelConfig, splits=("v
 def train_variant(spark: SparkSession, panel: DataFrame, variant: Variant, path: str, run_dir: str | None = None,
                   spec: FeatureSpec | None = None, **overrides) -> TrainedModel:
     """Train one variant and write model, best weights, spec, scaler, history and metrics under ``path``."""
-    spec, tstat, samples = prepare(panel, variant, spec)
-    samples = write_parquet(samples, f"{path}/samples")
+    spec, tstat, split, windows = prepare(panel, variant, spec)
+    samples = write_parquet(split, f"{path}/samples")
+    windows.unpersist()
     n_train = samples.filter(F.col("split") == "train").count()
     cfg = default_config(spec, variant, n_train, **overrides)
     run_dir = run_dir or run_path(spark, f"train-{variant.target}")
@@ -204,9 +211,10 @@ def resume_training_from_checkpoint_job(spark: SparkSession, base_dir: str, inte
     """
     panel = panel_table(spark, base_dir)
     variant = VARIANTS["resp_rate"]
-    spec, _tstat, samples = prepare(panel, variant, stored_spec(spark, base_dir, "resp_rate", panel))
+    spec, _tstat, split, windows = prepare(panel, variant, stored_spec(spark, base_dir, "resp_rate", panel))
     run_dir = run_path(spark, "resume-resp_rate")
-    samples = write_parquet(samples, f"{run_dir}/samples")
+    samples = write_parquet(split, f"{run_dir}/samples")
+    windows.unpersist()
     n_train = samples.filter(F.col("split") == "train").count()
     cfg = default_config(spec, variant, n_train)
     first = fit_forecaster(spark, samples, cfg, run_dir, SAMPLE_KEYS, stop_after=interrupt_after)
@@ -247,8 +255,9 @@ def train_site_forecaster(spark: SparkSession, filled: DataFrame, run_dir: str,
         return spark.createDataFrame([], "split string, n_samples bigint, mae double, rmse double, r2 double, "
                                          "persistence_mae double, persistence_rmse double")
     keys = ["site_id", "anchor_month"]
-    samples = split_samples(site_samples(filled, spec, target), keys, seed=SEED)
-    samples = write_parquet(samples, f"{run_dir}/samples")
+    windows = site_samples(filled, spec, target).persist()
+    samples = write_parquet(split_samples(windows, keys, seed=SEED), f"{run_dir}/samples")
+    windows.unpersist()
     n_train = samples.filter(F.col("split") == "train").count()
     cfg = ModelConfig(n_features=len(spec.features), shards=max(1, math.ceil(n_train / SAMPLES_PER_SHARD)), **SITE_MODEL)
     fit = fit_forecaster(spark, samples, cfg, f"{run_dir}/fit", keys)
