@@ -30,6 +30,7 @@ def test_geojson_features_read_by_name(spark, data_dir, scratch_dir):
 
 
 def test_csv_files_with_reordered_headers(spark, scratch_dir):
+    # Two tiny files made up for the test, with the same columns in different orders.
     with open(f"{scratch_dir}/a.csv", "w") as f:
         f.write("a,b\n1,2\n")
     with open(f"{scratch_dir}/b.csv", "w") as f:
@@ -75,6 +76,7 @@ def test_header_check_skips_or_fails(spark):
 
     from panelcast.plans.spine import header_check, require_columns
 
+    # File names and header lines made up for the test.
     files = spark.createDataFrame(
         [("good.csv", " State ,County,YEAR,Days with AQI,Median AQI,PM2.5"), ("bad.csv", "State,County,Year,Median AQI")],
         "file_name string, header_line string",
