@@ -70,3 +70,10 @@ def test_approx_medians_rank_within_bound(spark, data_dir):
         # Some rank held by the median value, below+1 .. below+at, lies within 0.01 n of n/2.
         lo, hi = below + 1, below + at
         assert lo - 0.01 * n <= n / 2 <= hi + 0.01 * n, (m, lo, hi, n)
+
+
+@pytest.mark.parametrize("chunk_rows", [1, 7, 100])
+def test_late_readings_carry_across_small_chunks(spark, odd_dir, chunk_rows):
+    expected = duck(odd_dir).sql(reference_sql("late_readings")).df()
+    got = readings.late_readings(readings.read_table(spark, odd_dir, "pollution_readings"), chunk_rows=chunk_rows)
+    assert_same(got, expected)

@@ -112,3 +112,17 @@ def test_site_forecaster_beats_persistence_on_held_out_sites(spark, data_dir):
     for r in rows.values():
         assert r.n_samples > 0
         assert r.mae < r.persistence_mae
+
+
+def test_distributed_reduction_matches_driver_averaging(spark, scratch_dir, monkeypatch):
+    from panelcast.model import train as trainer
+
+    samples = synthetic_samples(spark)
+    keys = ["state_fips", "anchor_year"]
+    cfg = config(epochs=2, shards=3)
+    on_driver = fit_forecaster(spark, samples, cfg, f"{scratch_dir}/driver", keys)
+    monkeypatch.setattr(trainer, "DRIVER_AVERAGE_LIMIT", 0)
+    in_spark = fit_forecaster(spark, samples, cfg, f"{scratch_dir}/spark", keys)
+    for k in on_driver.params:
+        assert np.allclose(on_driver.params[k], in_spark.params[k], rtol=1e-12, atol=1e-14), k
+    assert [h["epoch"] for h in in_spark.history] == [0, 1]
