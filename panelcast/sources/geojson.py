@@ -33,13 +33,17 @@ def scan_geojson(spark: SparkSession, path: str, name_key: str = "name") -> Data
 
 
 def write_geojson(shapes: DataFrame, path: str, name_key: str = "name") -> None:
-    """Write ``(feature_id, region_name, geometry)`` rows as one feature collection per output file."""
+    """Write ``(feature_id, region_name, geometry)`` rows as one GeoJSON feature collection.
+
+    Boundaries are a small dimension (one row per region), so they go into a
+    single document in one file, the form GeoJSON readers expect.
+    """
     feature = F.struct(
         F.lit("Feature").alias("type"),
         F.col("feature_id").alias("id"),
         F.create_map(F.lit(name_key), F.col("region_name")).alias("properties"),
         F.parse_json(F.col("geometry")).alias("geometry"),
     )
-    collections = shapes.groupBy(F.spark_partition_id().alias("__p")).agg(F.collect_list(feature).alias("features"))
-    out = collections.select(F.to_json(F.struct(F.lit("FeatureCollection").alias("type"), "features")).alias("value"))
-    out.write.mode("overwrite").text(path)
+    collection = shapes.agg(F.collect_list(feature).alias("features"))
+    out = collection.select(F.to_json(F.struct(F.lit("FeatureCollection").alias("type"), "features")).alias("value"))
+    out.coalesce(1).write.mode("overwrite").text(path)

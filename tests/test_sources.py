@@ -114,3 +114,15 @@ def test_spine_from_raw_county_csv_files(spark, odd_dir, scratch_dir):
         paths.append(path)
     got = spine_from_csv_files(spark, paths, read_table(spark, odd_dir, "region_codes"))
     assert_same(got, to_pandas(spine_from_tables(spark, odd_dir)))
+
+
+def test_geojson_written_by_spark_reads_back(spark, data_dir, scratch_dir):
+    import json
+
+    from panelcast.sources.geojson import scan_geojson, write_geojson
+
+    shapes = read_table(spark, data_dir, "region_shapes")
+    write_geojson(shapes.repartition(3), f"{scratch_dir}/geo")
+    back = {r.feature_id: (r.region_name, json.loads(r.geometry)) for r in scan_geojson(spark, f"{scratch_dir}/geo").collect()}
+    orig = {r.feature_id: (r.region_name, json.loads(r.geometry)) for r in shapes.collect()}
+    assert back == orig
