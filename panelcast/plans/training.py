@@ -6,7 +6,9 @@ Two variants follow the same plan and differ only by options:
   features), the holdout is re-ranked before it is cut into validation and
   test, plateau patience 3;
 * cardiovascular: the target has its own scaler, the holdout is cut by
-  position, plateau patience 4, and the best epoch is checkpointed.
+  position, plateau patience 4.
+
+Both store their best-epoch weights beside the final ones.
 
 A trained model is written under the input folder's model directory with a
 stamp of its inputs and configuration; jobs that only score read it back
@@ -45,12 +47,11 @@ class Variant:
     own_target_scaler: bool
     second_split: str
     plateau_patience: int
-    checkpoint_best: bool
 
 
 VARIANTS = {
-    "resp_rate": Variant("resp_rate", False, "shuffle", 3, False),
-    "cardio_rate": Variant("cardio_rate", True, "position", 4, True),
+    "resp_rate": Variant("resp_rate", False, "shuffle", 3),
+    "cardio_rate": Variant("cardio_rate", True, "position", 4),
 }
 
 
