@@ -24,10 +24,10 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.common import map_arrow, text_bytes
+from panelcast.llm.common import Remembered, kept_in_worker, map_arrow, text_bytes
 
-#: Encoded words that a task remembers.
-REMEMBERED_WORDS = 600_000
+#: Encoded words that a Python worker remembers.
+REMEMBERED_WORDS = 400_000
 _WORD = re.compile("[^\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
 
 
@@ -198,17 +198,15 @@ class WordTokenizer:
         self.pieces = regex.compile(pattern).findall
         self.letters = byte_letters()
         self.at_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.ids, self.spelled = _Words(self), {}
+        self.known = Remembered(self._encode_word, REMEMBERED_WORDS)
 
-    def learn(self, word: str) -> str:
-        """Encode a new word; remember its ids and the spellings of its tokens, each joined by a space."""
+    def _encode_word(self, word: str) -> tuple[str, str]:
+        """The ids of a word's tokens and their spellings, both joined by a space."""
         tokens = []
         for piece in [word] if word.isalpha() else self.pieces(word):
             letters = piece if piece.isascii() and piece.isprintable() else "".join([self.letters[b] for b in piece.encode()])
             tokens += self.encoder.encode_word(letters)
-        self.ids[word] = ids = " ".join([str(self.vocabulary[t]) for t in tokens])
-        self.spelled[word] = " ".join(tokens)
-        return ids
+        return " ".join([str(self.vocabulary[t]) for t in tokens]), " ".join(tokens)
 
     def _words(self, text: str) -> list[str]:
         if not text.isascii():
@@ -222,43 +220,15 @@ class WordTokenizer:
             parts = self.at_special.split(text)
         else:
             parts = [text]
-        ids, spelled = [], []
+        entries = []
         for part in parts:
             if part in self.special:
-                ids.append(str(self.special[part]))
-                spelled.append(part)
+                entries.append((str(self.special[part]), part))
             else:
-                words = self._words(part)
-                for some in (words[i : i + 50_000] for i in range(0, len(words), 50_000)):
-                    if len(self.spelled) + len(some) > REMEMBERED_WORDS:
-                        self.ids.clear()
-                        self.spelled.clear()
-                    ids += map(self.ids.__getitem__, some)
-                    spelled += map(self.spelled.__getitem__, some)
-        ids = " ".join(ids)
-        return ids.count(" ") + bool(ids), ids, " ".join(spelled)
-
-
-class _Words(dict):
-    """Ids of words, encoded when first asked for."""
-
-    def __init__(self, tokenizer: WordTokenizer):
-        super().__init__()
-        self.tokenizer = tokenizer
-
-    def __missing__(self, word: str) -> str:
-        return self.tokenizer.learn(word)
-
-
-def _tokenizer(shared) -> WordTokenizer:
-    """The tokenizer of a broadcast file, built once a Python worker."""
-    key = hashlib.md5(shared.value.encode()).digest()
-    if _BUILT.get("key") != key:
-        _BUILT.update(key=key, tokenizer=WordTokenizer(shared.value))
-    return _BUILT["tokenizer"]
-
-
-_BUILT: dict = {}
+                entries += map(self.known.__getitem__, self._words(part))
+        self.known.trim()
+        ids = " ".join([e[0] for e in entries])
+        return ids.count(" ") + bool(ids), ids, " ".join([e[1] for e in entries])
 
 
 def _read_spec(docs: DataFrame, path: str):
@@ -275,7 +245,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     shared = _read_spec(docs, tokenizer_file)
 
     def run(batches):
-        tokenizer = _tokenizer(shared)
+        tokenizer = kept_in_worker(WordTokenizer, shared)
         end = tokenizer.encoder.word_end
         for batch in batches:
             for row, text in enumerate(text_bytes(batch.column("text"))):
@@ -300,7 +270,7 @@ def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     shared = _read_spec(docs, tokenizer_file)
 
     def run(batches):
-        tokenizer = _tokenizer(shared)
+        tokenizer = kept_in_worker(WordTokenizer, shared)
         sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
         for batch in batches:
             rows = []

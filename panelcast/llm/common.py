@@ -29,3 +29,38 @@ def map_arrow(df: DataFrame, run, schema: str) -> DataFrame:
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared storage and read back, so that lost executors redo no earlier step."""
     return write_parquet(df, run_path(df.sparkSession, name))
+
+
+class Remembered(dict):
+    """Results of a function by argument, holding at most twice ``limit`` of them.
+
+    Call ``trim`` now and then: what was not asked for since the last but one trim is forgotten.
+    """
+
+    def __init__(self, make, limit: int):
+        super().__init__()
+        self.make, self.limit, self.older = make, limit, {}
+
+    def __missing__(self, key):
+        value = self.older.get(key)
+        if value is None:
+            value = self.make(key)
+        self[key] = value
+        return value
+
+    def trim(self) -> None:
+        if len(self) > self.limit:
+            self.older = dict(self)
+            self.clear()
+
+
+_KEPT: dict = {}
+
+
+def kept_in_worker(make, shared):
+    """``make(shared.value)``, made once in each Python worker and used by its later tasks too."""
+    key = make, hash(shared.value)
+    if key not in _KEPT:
+        _KEPT.clear()
+        _KEPT[key] = make(shared.value)
+    return _KEPT[key]

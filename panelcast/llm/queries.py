@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import bpe_stream, decontaminate, pii, simhash, token_files, toxicity
+from panelcast.llm import bpe_stream, decontaminate, katz, nearest, perspectives, pii, simhash, token_files, toxicity
 from panelcast.llm.common import written
 from panelcast.sources.tables import read_table
 
@@ -60,3 +60,25 @@ def toxicity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", (_crc(3) == 1).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document under a Katz model of six sevenths of them, beside an add-one unigram model."""
+    docs = read_table(spark, base_dir, "documents")
+    model = katz.fit_katz(docs.where(_crc(7) != 2))
+    scored = katz.score_katz(docs, model)
+    base = F.col("log_counts") - F.col("n_tokens") * F.log10(F.lit(float(model.n_tokens + model.n_words + 1)))
+    return scored.select(
+        "doc_id", (_crc(7) == 2).alias("held_out"), "n_tokens", "n_known", F.lit(model.n_tokens).cast("long").alias("train_tokens"), base.alias("base_score"), "score"
+    )
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest rows for every twentieth embedding."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    return nearest.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def chat_perspectives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every conversation as each of its speakers sees it."""
+    return perspectives.render_perspectives(read_table(spark, base_dir, "conversations"))

@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from panelcast.llm.common import map_arrow, text_bytes
+from panelcast.llm.common import Remembered, kept_in_worker, map_arrow, text_bytes
 
 #: Tokens from which a block is closed; a document is never split.
 BLOCK_TOKENS = 1_000_000
-#: Encoded pieces of text that a task remembers.
-REMEMBERED_PIECES = 600_000
+#: Encoded pieces of text that a Python worker remembers.
+REMEMBERED_PIECES = 500_000
 END_ID = 0
 
 _SPACE = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
@@ -56,11 +57,10 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out.view("<u4").reshape(-1)
 
 
-class PieceTokenizer(dict):
-    """Ids of pieces of text as bytes of 32-bit numbers, encoded by the tokenizer when first asked for."""
+class PieceTokenizer:
+    """Token ids of texts; a piece of text that was seen lately is not encoded again."""
 
     def __init__(self, spec: str):
-        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -68,24 +68,18 @@ class PieceTokenizer(dict):
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.pieces = Remembered(self._ids, REMEMBERED_PIECES)
 
     def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, piece: str) -> bytes:
-        ids = self._ids(piece)
-        if len(piece) <= 64:
-            self[piece] = ids
-        return ids
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         if any(s in text for s in self.special):
             found = self._ids(text)
         else:
-            if len(self) > REMEMBERED_PIECES:
-                self.clear()
-            found = b"".join(map(self.__getitem__, _PIECES(text)))
-        return np.frombuffer(found, "<u4")
+            found = b"".join(map(self.pieces.__getitem__, _PIECES(text)))
+            self.pieces.trim()
+        return np.frombuffer(found, np.uint32)
 
 
 def token_blocks(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -99,7 +93,7 @@ def token_blocks(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         spec = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def run(batches):
-        tokenizer = PieceTokenizer(spec.value)
+        tokenizer = kept_in_worker(PieceTokenizer, spec)
         part, written, ids, tokens, size = TaskContext.get().partitionId(), 0, [], [], 0
 
         def block():
