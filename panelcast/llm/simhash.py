@@ -26,7 +26,7 @@ from panelcast.llm.components import connected_components
 BITS = 64
 HASH_SEED = 42
 #: Fingerprints in one bucket up to which they are compared pair by pair.
-PAIRED_BUCKET = 500
+PAIRED_BUCKET = 5_000
 _LANES = np.uint64(0x0101010101010101)
 
 
