@@ -73,9 +73,9 @@ def _mine_lexicon(sample: DataFrame) -> list[tuple[bytes, bool, float]]:
             uses, docs, total = [Counter(), Counter()], [Counter(), Counter()], [0, 0]
             for label, text in zip(batch.column("toxic").to_pylist(), text_bytes(batch.column("text"))):
                 words = lower_words(text)
-                own = Counter((w, False) for w in words) + Counter((w[:STEM], True) for w in words)
-                uses[label] += own
-                docs[label].update(own.keys())
+                entries = [(w, False) for w in words] + [(w[:STEM], True) for w in words]
+                uses[label].update(entries)
+                docs[label].update(set(entries))
                 total[label] += len(words)
             keys = [*{*uses[0], *uses[1]}]
             yield pa.RecordBatch.from_arrays(
