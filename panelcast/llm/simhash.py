@@ -108,9 +108,10 @@ def plan_parts(n: int, both: np.ndarray, max_bits: int) -> list[tuple[list[int],
     The work of a part with threshold ``t`` is its ``n`` times (number of
     values within ``t`` bits) probes plus the pairs expected within ``t`` bits.
     """
-    share = np.diag(both) / max(n, 1)
+    n = max(n, 1)
+    share = np.diag(both) / n
     spread = np.sqrt(np.maximum(share * (1 - share), 1e-9))
-    correlation = np.abs(both / max(n, 1) - np.outer(share, share)) / np.outer(spread, spread)
+    correlation = np.abs(both / n - np.outer(share, share)) / np.outer(spread, spread)
     differ = 2 * share * (1 - share)
     best = None
     for parts in range(1, max_bits + 3):
