@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
+from panelcast.sources.package import ship_package
 from panelcast.model.lstm import ModelConfig
 
 
@@ -62,6 +63,7 @@ def _window_arrays(col, lookback: int, n_features: int):
 def predict_frame(df: DataFrame, params: dict, cfg: ModelConfig, x_col: str = "x", pred_col: str = "pred", keep=None) -> DataFrame:
     """``df``'s ``keep`` columns (default: all but ``x_col``) plus ``pred_col`` ``array<double>``."""
     spark = df.sparkSession
+    ship_package(spark)
     keep = [c for c in df.columns if c != x_col] if keep is None else list(keep)
     bc = spark.sparkContext.broadcast({k: np.asarray(v) for k, v in params.items()})
     fields = [df.schema[c] for c in keep] + [StructField(pred_col, ArrayType(DoubleType()), True)]

@@ -27,12 +27,9 @@ One Spark job per epoch trains, one scores the validation split:
 
 from __future__ import annotations
 
-import hashlib
 import io
 import json
 import logging
-import os
-import zipfile
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -42,7 +39,8 @@ from pyspark.sql import functions as F
 
 from panelcast.model import lstm
 from panelcast.model.lstm import ModelConfig
-from panelcast.sources.store import path_exists, read_bytes, storage_root, write_bytes, write_parquet
+from panelcast.sources.package import ship_package
+from panelcast.sources.store import read_bytes, read_stored, write_bytes, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -53,35 +51,6 @@ DRIVER_AVERAGE_LIMIT = 8_000_000
 HISTORY_COLUMNS = ["epoch", "loss", "mse", "val_loss", "val_mse", "learning_rate", "is_best"]
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make ``panelcast`` importable on the executors (once per Spark context).
-
-    The package's sources are zipped in memory, written to the shared
-    storage under a name derived from their content, and added with
-    ``addPyFile``, which distributes the file to every executor.
-    """
-    sc = spark.sparkContext
-    if getattr(sc, "_panelcast_shipped", False):
-        return
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as z:
-        for dirpath, dirs, files in sorted(os.walk(root)):
-            dirs.sort()
-            for f in sorted(files):
-                if f.endswith(".py") or f.endswith(".sql"):
-                    full = os.path.join(dirpath, f)
-                    info = zipfile.ZipInfo(os.path.relpath(full, os.path.dirname(root)), date_time=(1980, 1, 1, 0, 0, 0))
-                    with open(full, "rb") as fh:
-                        z.writestr(info, fh.read())
-    data = buf.getvalue()
-    target = f"{storage_root(spark)}/lib/panelcast-{hashlib.sha1(data).hexdigest()[:16]}.zip"
-    if not path_exists(spark, target):
-        write_bytes(spark, target, data)
-    sc.addPyFile(target)
-    sc._panelcast_shipped = True
-
-
 @dataclass
 class TrainingState:
     params: dict
@@ -354,15 +323,15 @@ def fit_forecaster(
     shards = max(1, cfg.shards)
     combined = shards == 1
     if combined:
-        train_rows = spark.read.parquet(train_path).withColumn("role", F.lit("train"))
-        val_rows = spark.read.parquet(val_path).withColumn("shard", F.lit(0).cast("long")).withColumn("role", F.lit("validation"))
+        train_rows = read_stored(spark, train_path).withColumn("role", F.lit("train"))
+        val_rows = read_stored(spark, val_path).withColumn("shard", F.lit(0).cast("long")).withColumn("role", F.lit("validation"))
         train = train_rows.unionByName(val_rows).repartition(1).cache()
         val = None
     else:
         # Range partitioning on the shard id gives every task exactly one
         # shard; hash partitioning would pair some shards in one task.
-        train = spark.read.parquet(train_path).repartitionByRange(shards, "shard").cache()
-        val = spark.read.parquet(val_path).cache()
+        train = read_stored(spark, train_path).repartitionByRange(shards, "shard").cache()
+        val = read_stored(spark, val_path).cache()
     layout = lstm.shapes(state.params)
     n_params = sum(int(np.prod(s)) for _, s in layout)
     ran = 0

@@ -27,7 +27,7 @@ from panelcast.operators.windows import latest_window, sliding_samples
 from panelcast.plans.panel import PANEL_INPUTS, PANEL_VERSION, panel_table
 from panelcast.plans.reports import region_summary
 from panelcast.sources.spec_io import load_spec, save_spec
-from panelcast.sources.store import input_stamp, is_fresh, mark_fresh, table_path, write_parquet
+from panelcast.sources.store import input_stamp, is_fresh, mark_fresh, read_stored, table_path, write_parquet
 from panelcast.sources.tables import table_files
 
 SAMPLE_KEYS = ["state_fips", "anchor_year"]
@@ -152,13 +152,13 @@ def resp_spec(spark: SparkSession, base_dir: str, panel: DataFrame | None = None
 def feature_spec_resp_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit the respiratory spec and store it where the respiratory model reads it."""
     stored_spec(spark, base_dir, "resp_rate", refresh=True)
-    return spark.read.parquet(spec_path(spark, base_dir, "resp_rate")).orderBy("position")
+    return read_stored(spark, spec_path(spark, base_dir, "resp_rate")).orderBy("position")
 
 
 def feature_spec_roundtrip_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit, write (overwriting) and read back the respiratory spec."""
     stored_spec(spark, base_dir, "resp_rate", refresh=True)
-    return spark.read.parquet(spec_path(spark, base_dir, "resp_rate")).orderBy("position")
+    return read_stored(spark, spec_path(spark, base_dir, "resp_rate")).orderBy("position")
 
 
 def cardio_target_scaler_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -19,10 +19,11 @@ from panelcast.operators.scaling import FeatureSpec, scaled_array
 from panelcast.operators.stats import corr_pairs
 from panelcast.operators.windows import expand_horizon, latest_window
 from panelcast.plans.features import forecast_frame, latest_windows, what_if_inputs
-from panelcast.plans.panel import panel_table
+from panelcast.plans.panel import PANEL_INPUTS, panel_table
 from panelcast.plans.training import TrainedModel, trained_model
 from panelcast.sources.model_io import load_model, save_model
-from panelcast.sources.store import run_path
+from panelcast.sources.store import materialized, run_path, table_path, write_parquet
+from panelcast.sources.tables import read_table, table_files
 
 
 def forecast(panel: DataFrame, models: dict[str, TrainedModel], units: str = "rates") -> DataFrame:
@@ -50,9 +51,10 @@ def what_if(panel: DataFrame, models: dict[str, TrainedModel], measures=READING_
     parts = []
     for target, model in models.items():
         inputs = what_if_inputs(panel, model.spec, measures, factor=factor)
-        scored = predict_frame(inputs.select("state_fips", "scenario", "x"), model.params, model.config)
-        base = scored.filter(F.col("scenario") == "baseline").select("state_fips", F.col("pred").alias("base"))
-        runs = scored.filter(F.col("scenario") != "baseline").join(base, "state_fips")
+        inputs = inputs.select("state_fips", "scenario", "x")
+        # Told apart before scoring, so that every window is scored once.
+        base, runs = (predict_frame(inputs.filter(side), model.params, model.config) for side in ("scenario = 'baseline'", "scenario <> 'baseline'"))
+        runs = runs.join(base.select("state_fips", F.col("pred").alias("base")), "state_fips")
         deltas = runs.select(
             F.col("scenario").alias("pollutant"),
             F.lit(target).alias("target"),
@@ -106,6 +108,21 @@ def unimputed_latest_windows(panel: DataFrame, spec: FeatureSpec, eps: float = 1
     return latest_window(panel, "state_fips", "year", scaled_array(raw, eps=eps), 8, last_name="last_year")
 
 
+def forecast_map_frames(forecasts: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Forecast rows with the ids of the shapes named exactly like their region, and one colour range per outcome.
+
+    The ranges are four numbers over all rows, so that colours mean the same
+    in every year.  A region without a shape keeps its rows, with no ids.
+    """
+    ends = [f(f"pred_{t}") for t in ("resp_rate", "cardio_rate") for f in (F.min, F.max)]
+    ranges = zip(("resp_lo", "resp_hi", "cardio_lo", "cardio_hi"), forecasts.agg(*ends).first())
+    ids = shapes.where("region_name is not null").groupBy(F.col("region_name").alias("state")).agg(F.sort_array(F.collect_list("feature_id")).alias("ids"))
+    return forecasts.join(ids, "state", "left").select(
+        "state_fips", "state", "year", "pred_resp_rate", "pred_cardio_rate",
+        F.coalesce("ids", F.array().cast("array<string>")).alias("feature_ids"), *(F.lit(v).cast("double").alias(c) for c, v in ranges),
+    )
+
+
 # Jobs -------------------------------------------------------------------
 
 
@@ -113,10 +130,24 @@ def _models(spark, base_dir):
     return {t: trained_model(spark, base_dir, t) for t in ["resp_rate", "cardio_rate"]}
 
 
+def forecast_table(spark: SparkSession, base_dir: str, refresh: bool = False) -> DataFrame:
+    """The written five-year forecast, built again when asked for or when its inputs have changed."""
+    path = table_path(spark, base_dir, "forecast_five_years")
+    build = lambda: forecast(panel_table(spark, base_dir), _models(spark, base_dir))
+    return materialized(spark, path, table_files(base_dir, PANEL_INPUTS), build, "forecast-1", refresh)
+
+
 def forecast_five_years_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Five future years of predicted respiratory and cardiovascular rates per region."""
-    panel = panel_table(spark, base_dir)
-    return forecast(panel, _models(spark, base_dir))
+    """Write five future years of predicted respiratory and cardiovascular rates per region."""
+    return forecast_table(spark, base_dir, refresh=True)
+
+
+def forecast_map_frames_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The written forecasts with the shapes to colour; names without a shape go to a table of their own."""
+    frames = forecast_map_frames(forecast_table(spark, base_dir), read_table(spark, base_dir, "region_shapes"))
+    unmatched = frames.where(F.size("feature_ids") == 0).select("state_fips", "state").distinct()
+    write_parquet(unmatched, table_path(spark, base_dir, "forecast_regions_without_shape"))
+    return frames
 
 
 def forecast_scaled_units_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -127,7 +158,7 @@ def forecast_scaled_units_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def forecast_state_year_grid_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Region-by-year grids of the forecast rates, one block of rows per target."""
-    fc = forecast_five_years_job(spark, base_dir)
+    fc = forecast_table(spark, base_dir)
     years = [r.year for r in fc.select("year").distinct().orderBy("year").collect()]
     grids = []
     for t in TARGETS:

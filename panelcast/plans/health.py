@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.text import pad_code, parent_code, parse_dirty_number, year_from_text
 from panelcast.operators.aggregate import mean_skipping
 from panelcast.operators.columns import drop_null_keys
+from panelcast.plans.readings import pollution_state_year_job
 from panelcast.sources.store import table_path, write_parquet
 from panelcast.sources.tables import read_table
 
@@ -58,6 +59,35 @@ def resp_state_year(resp: DataFrame) -> DataFrame:
     )
 
 
+def county_health_panel(cardio: DataFrame, resp: DataFrame, region_codes: DataFrame, pollution: DataFrame) -> DataFrame:
+    """Both death rates per county and year, beside their region's mean pollution of that year.
+
+    Counties are five-digit codes whose first two digits are a known region;
+    shorter codes are padded with zeros.  Rates are means over every stratum,
+    sex and repeated row, and no gaps are filled.
+    """
+    county = lambda code: F.when(F.length(code) < 5, F.lpad(code, 5, "0")).otherwise(code)
+    rates = cardio_parsed(cardio).where(F.col("__year").isNotNull()).select(
+        county(F.col("locationid")).alias("county_fips"), F.col("__year").alias("year"), F.col("__rate").alias("cardio_rate"), F.lit(None).cast("double").alias("resp_rate")
+    )
+    rates = rates.unionByName(
+        resp.where("year_id is not null").select(
+            county(F.col("fips").cast("string")).alias("county_fips"), F.col("year_id").alias("year"), F.lit(None).cast("double").alias("cardio_rate"), F.col("rate").alias("resp_rate")
+        )
+    )
+    rates = rates.where(F.col("county_fips").rlike(r"\A[0-9]{5}\z")).groupBy("county_fips", "year").agg(
+        mean_skipping("cardio_rate").alias("cardio_rate"), mean_skipping("resp_rate").alias("resp_rate")
+    )
+    rates = rates.withColumn("state_fips", F.substring("county_fips", 1, 2))
+    known = region_codes.select(F.col("region_code").alias("state_fips")).distinct()
+    means = ["o3_mean", "co_mean", "so2_mean", "no2_mean"]
+    return (
+        rates.join(known, "state_fips", "left_semi")
+        .join(pollution.select("state_fips", "year", *means), ["state_fips", "year"], "left")
+        .select("county_fips", "state_fips", "year", "cardio_rate", "resp_rate", *means)
+    )
+
+
 # Jobs -------------------------------------------------------------------
 
 
@@ -74,3 +104,9 @@ def cardio_rejected_rows_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def resp_state_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return resp_state_year(read_table(spark, base_dir, "resp_deaths"))
+
+
+def county_health_panel_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The county-level panel of death rates and regional pollution."""
+    table = lambda name: read_table(spark, base_dir, name)
+    return county_health_panel(table("cardio_deaths"), table("resp_deaths"), table("region_codes"), pollution_state_year_job(spark, base_dir))

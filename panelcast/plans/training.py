@@ -34,7 +34,7 @@ from panelcast.plans.features import SAMPLE_KEYS, fit_feature_spec, fit_target_s
 from panelcast.plans.panel import PANEL_INPUTS, PANEL_VERSION, panel_table
 from panelcast.sources.model_io import load_model, save_model
 from panelcast.sources.spec_io import load_spec, save_spec
-from panelcast.sources.store import input_stamp, is_fresh, mark_fresh, run_path, table_path, write_parquet
+from panelcast.sources.store import input_stamp, is_fresh, mark_fresh, read_stored, run_path, table_path, write_parquet
 from panelcast.sources.tables import table_files
 
 MODEL_VERSION = "forecaster-2"
@@ -138,8 +138,8 @@ def load_trained(spark: SparkSession, path: str, target: str) -> TrainedModel:
     params, cfg = load_model(spark, f"{path}/final")
     spec = load_spec(spark, f"{path}/spec")
     tstat = load_spec(spark, f"{path}/target_scaler").features[0]
-    return TrainedModel(target, cfg, params, None, spec, tstat, spark.read.parquet(f"{path}/history"),
-                        spark.read.parquet(f"{path}/metrics"), path, spark)
+    return TrainedModel(target, cfg, params, None, spec, tstat, read_stored(spark, f"{path}/history"),
+                        read_stored(spark, f"{path}/metrics"), path, spark)
 
 
 def model_dir(spark: SparkSession, base_dir: str, target: str) -> str:

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructField, StructType
 
+from panelcast.sources.store import table_path, write_parquet
+from panelcast.sources.tables import read_table
+
 FEATURE = StructType(
     [
         StructField("id", StringType(), True),
@@ -47,3 +50,42 @@ def write_geojson(shapes: DataFrame, path: str, name_key: str = "name") -> None:
     collection = shapes.agg(F.collect_list(feature).alias("features"))
     out = collection.select(F.to_json(F.struct(F.lit("FeatureCollection").alias("type"), "features")).alias("value"))
     out.coalesce(1).write.mode("overwrite").text(path)
+
+
+def boundary_features(files: DataFrame) -> DataFrame:
+    """Named features with their extent from ``files(file_name, content)``, each content a GeoJSON file.
+
+    Returns ``file_name, feature_id, region_name, geometry, n_points, west,
+    east, south, north``.  Texts that are not whole JSON documents or hold no
+    feature collection give no rows; nor do features whose name is not text.
+    """
+    features = readable_collections(files).select("file_name", F.explode(F.expr("try_variant_get(document, '$.features', 'array<variant>')")).alias("f"))
+    part = lambda path, kind: F.expr(f"try_variant_get(f, '{path}', '{kind}')")
+    shape = part("$.geometry", "variant")
+    named = features.where(F.schema_of_variant(part("$.properties.name", "variant")) == "STRING").select(
+        "file_name", part("$.id", "string").alias("feature_id"), part("$.properties.name", "string").alias("region_name"),
+        F.when(F.schema_of_variant(shape) != "VOID", F.to_json(shape)).alias("geometry"),
+        F.to_json(part("$.geometry.coordinates", "variant")).alias("places"),
+    )
+    # A position is an innermost array; members other than its first two numbers (heights) are passed over.
+    position = F.lit(r"\[([^\[\],]+),([^\[\],]+)[^\[\]]*\]")
+    numbers = lambda group: F.transform(F.regexp_extract_all(F.coalesce("places", "geometry"), position, F.lit(group)), lambda x: x.cast("double"))
+    named = named.withColumns({"xs": numbers(1), "ys": numbers(2)})
+    return named.select(
+        "file_name", "feature_id", "region_name", "geometry", F.when(F.col("xs").isNotNull(), F.size("xs")).cast("long").alias("n_points"),
+        F.array_min("xs").alias("west"), F.array_max("xs").alias("east"), F.array_min("ys").alias("south"), F.array_max("ys").alias("north"),
+    )
+
+
+def readable_collections(files: DataFrame) -> DataFrame:
+    """``file_name, document`` of the files that hold a feature collection as a whole."""
+    parsed = files.select("file_name", F.try_parse_json("content").alias("document"))
+    return parsed.where(F.expr("try_variant_get(document, '$.type', 'string')") == "FeatureCollection")
+
+
+def region_shapes_geojson_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Named boundaries of all boundary files; unreadable files are listed in a table of their own."""
+    files = read_table(spark, base_dir, "boundary_files")
+    unreadable = files.select("file_name").join(readable_collections(files).select("file_name"), "file_name", "left_anti")
+    write_parquet(unreadable, table_path(spark, base_dir, "unreadable_boundary_files"))
+    return boundary_features(files)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators.scaling import FeatureSpec
-from panelcast.sources.store import write_parquet
+from panelcast.sources.store import read_stored, write_parquet
 
 
 def save_spec(spec: FeatureSpec, spark: SparkSession, path: str) -> DataFrame:
@@ -14,4 +14,4 @@ def save_spec(spec: FeatureSpec, spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_spec(spark: SparkSession, path: str) -> FeatureSpec:
-    return FeatureSpec.from_df(spark.read.parquet(path))
+    return FeatureSpec.from_df(read_stored(spark, path))

@@ -50,14 +50,27 @@ def run_path(spark: SparkSession, name: str) -> str:
 
 
 def write_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Overwrite ``path`` with ``df`` and return the table read back.
+    """Replace the table at ``path`` by ``df`` and return it read back.
 
-    Reading back cuts the lineage: later actions start from the written files
-    instead of recomputing the plan.
+    Every build goes to a folder of its own under ``path``; once it is
+    complete, the small file ``_current`` names it.  Frames that read an
+    earlier build stay valid, and a build that fails leaves the old table in
+    force.  Reading back cuts the lineage: later actions start from the
+    written files instead of recomputing the plan.
     """
     spark = df.sparkSession
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    build = f"build-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(f"{path}/{build}")
+    write_text(spark, f"{path}/_current", build)
+    return spark.read.parquet(f"{path}/{build}")
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The table last completed by ``write_parquet``."""
+    build = read_text(spark, f"{path}/_current")
+    if build is None:
+        raise FileNotFoundError(f"No stored table at {path}")
+    return spark.read.parquet(f"{path}/{build}")
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
@@ -114,7 +127,7 @@ def _code_hash() -> str:
     for dirpath, dirs, files in sorted(os.walk(root)):
         dirs.sort()
         for f in sorted(files):
-            if f.endswith(".py") or f.endswith(".sql"):
+            if f.endswith(".py"):
                 with open(os.path.join(dirpath, f), "rb") as fh:
                     h.update(f.encode() + b"\0" + fh.read())
     return h.hexdigest()[:16]
@@ -154,7 +167,7 @@ def materialized(
     """
     stamp = input_stamp(spark, inputs, version)
     if not refresh and is_fresh(spark, path, stamp):
-        return spark.read.parquet(path)
+        return read_stored(spark, path)
     df = write_parquet(build(), path)
     mark_fresh(spark, path, stamp)
     return df

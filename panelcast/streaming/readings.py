@@ -24,6 +24,8 @@ from __future__ import annotations
 
 import os
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -32,8 +34,8 @@ from panelcast.config import READING_MEASURES, ROW_INDEX_FEATURE
 from panelcast.functions.text import iso_date
 from panelcast.operators.aggregate import finish_means, partial_means
 from panelcast.plans.readings import MEAN_COLUMNS, reading_name_codes
-from panelcast.sources.store import read_text, write_text, path_exists, run_path, write_parquet
-from panelcast.sources.tables import read_table, table_file
+from panelcast.sources.store import input_stamp, path_exists, read_stored, read_text, table_path, write_parquet, write_text
+from panelcast.sources.tables import read_table, table_file, table_files
 
 DAILY_MEASURES = ["o3_mean", "co_mean", "so2_mean", "no2_mean"]
 
@@ -162,7 +164,7 @@ def stream_regional_means(
     _run(dated.writeStream.foreachBatch(batch), checkpoint)
     if not path_exists(spark, f"{out}/result"):
         return spark.createDataFrame([], "state_fips string, year int, " + ", ".join(f"{c} double" for c in MEAN_COLUMNS))
-    return spark.read.parquet(f"{out}/result")
+    return read_stored(spark, f"{out}/result")
 
 
 def _daily_store(out: str, compact_every: int = 16) -> PartialStore:
@@ -238,20 +240,30 @@ def _stream_inputs(spark: SparkSession, base_dir: str):
     return source, schema, lookup
 
 
+def _stream_folder(spark: SparkSession, base_dir: str, name: str) -> str:
+    """Where a stream keeps its output and progress: one folder for each version of its input files.
+
+    A job that is called again finds its checkpoint there and reads nothing twice.
+    """
+    inputs = table_files(base_dir, ["pollution_readings", "region_codes", "aqi_county_year", "aqi_files"])
+    version = hashlib.sha1(input_stamp(spark, inputs, name).encode()).hexdigest()[:12]
+    return f"{table_path(spark, base_dir, 'streams/' + name)}/{version}"
+
+
 def stream_pollution_state_year_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream the readings of ``base_dir`` through the regional means, in a fresh run folder."""
+    """Stream the readings of ``base_dir`` through the regional means, going on where an earlier call stopped."""
     source, schema, lookup = _stream_inputs(spark, base_dir)
-    run = run_path(spark, "stream-pollution-state-year")
+    run = _stream_folder(spark, base_dir, "pollution-state-year")
     return stream_regional_means(spark, source, schema, lookup, f"{run}/out", f"{run}/checkpoint")
 
 
 def stream_site_daily_means_job(spark: SparkSession, base_dir: str) -> DataFrame:
     source, schema, _lookup = _stream_inputs(spark, base_dir)
-    run = run_path(spark, "stream-site-daily")
+    run = _stream_folder(spark, base_dir, "site-daily")
     return stream_site_daily_means(spark, source, schema, f"{run}/out", f"{run}/checkpoint")
 
 
 def stream_reading_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
     source, schema, lookup = _stream_inputs(spark, base_dir)
-    run = run_path(spark, "stream-quarantine")
+    run = _stream_folder(spark, base_dir, "quarantine")
     return stream_quarantine(spark, source, schema, lookup, f"{run}/out", f"{run}/checkpoint")
