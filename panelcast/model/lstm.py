@@ -52,7 +52,6 @@ class ModelConfig:
     restore_best: bool = True
     seed: int = 42
     shards: int = 1
-    epochs_per_job: int = 8
 
     def to_dict(self) -> dict:
         return asdict(self)

@@ -9,18 +9,13 @@ One Spark job per epoch trains, one scores the validation split:
   their lineage), so no training row moves between epochs.  Each epoch
   broadcasts the weights and optimiser moments; every shard runs seeded
   mini-batch AdamW over its samples in ``mapInPandas`` and returns its
-  updated state as binary float64 chunks.  Spark sums the chunks across
-  shards per chunk id (weighted by sample count) -- a reduction that
-  spreads over as many tasks as there are chunks -- and only the averaged
-  state returns to the driver (local SGD with weight averaging; one shard is
-  exactly the sequential algorithm).
+  updated state as binary float64 chunks.  Spark sums the chunks over groups of
+  shards and then over the groups, weighted by sample count, and only the
+  averaged state returns to the driver (local SGD with weight averaging).  The
+  number of shards is a setting and never follows from the number of rows.
 * Validation loss and MSE come from a ``mapInArrow`` scoring pass reduced by
   one aggregate.  They drive learning-rate halving on a plateau, early
   stopping with best-weight restore and best-epoch checkpointing.
-* With a single shard there is nothing to average, so one task runs a block
-  of ``epochs_per_job`` sequential epochs -- training, validation and the
-  callbacks -- and returns the whole training state; the driver checkpoints
-  it between blocks.  Results are identical to one job per epoch.
 * After every epoch the full training state is checkpointed to the run
   folder on shared storage, so an interrupted run resumes where it stopped.
 """
@@ -45,9 +40,8 @@ from panelcast.sources.store import read_bytes, read_stored, write_bytes, write_
 log = logging.getLogger(__name__)
 
 CHUNK = 16384
-# Largest number of state values (weights and both moments, over all shards)
-# averaged on the driver; beyond it the chunks are summed by a Spark reduction.
-DRIVER_AVERAGE_LIMIT = 8_000_000
+#: Shard states that are summed in one group before the sums are summed.
+SHARDS_A_GROUP = 32
 HISTORY_COLUMNS = ["epoch", "loss", "mse", "val_loss", "val_mse", "learning_rate", "is_best"]
 
 
@@ -146,47 +140,6 @@ def end_epoch(state: TrainingState, cfg: ModelConfig, loss: float, mse: float, v
     state.epoch += 1
 
 
-def _run_block(samples: DataFrame, cfg: ModelConfig, state_bc, keys: list[str], max_epochs: int) -> TrainingState:
-    """Up to ``max_epochs`` sequential epochs of a single shard inside one task.
-
-    The cached single partition holds the training rows and, tagged
-    ``role = 'validation'``, the validation rows; the task trains, scores
-    validation and applies the callbacks epoch by epoch, exactly as the
-    driver loop would, and returns the whole training state.
-    """
-
-    def run(batches):
-        import pandas as pd
-
-        from panelcast.model import lstm as k
-
-        frames = list(batches)
-        if not frames:
-            return
-        whole = pd.concat(frames, ignore_index=True)
-        tr = whole[whole["role"] == "train"].sort_values(keys)
-        va = whole[whole["role"] == "validation"].sort_values(keys)
-        x, y = arrays_from_pandas(tr, cfg.lookback, cfg.n_features)
-        vx, vy = arrays_from_pandas(va, cfg.lookback, cfg.n_features) if len(va) else (None, None)
-        st = TrainingState.from_bytes(state_bc.value)
-        for _ in range(max_epochs):
-            if st.stopped or st.epoch >= cfg.epochs:
-                break
-            loss_sum, mse_sum, n = k.train_epoch(st.params, st.opt, x, y, st.lr, cfg, st.epoch, 0)
-            if vx is not None:
-                err = k.predict(st.params, vx, cfg) - vy
-                val_mae, val_mse = float(np.abs(err).mean()), float((err * err).mean())
-            else:
-                val_mae = val_mse = float("nan")
-            end_epoch(st, cfg, loss_sum / n, mse_sum / n, val_mae, val_mse)
-        data = st.to_bytes()
-        rows = [(c, data[start : start + CHUNK * 8]) for c, start in enumerate(range(0, len(data), CHUNK * 8))]
-        yield pd.DataFrame(rows, columns=["chunk", "data"])
-
-    out = samples.mapInPandas(run, "chunk int, data binary").collect()
-    return TrainingState.from_bytes(b"".join(bytes(r.data) for r in sorted(out, key=lambda r: r.chunk)))
-
-
 def arrays_from_pandas(pdf, lookback: int, n_features: int):
     """``(x [n, T, F], y [n, H])`` from rows holding ``xf`` (the flattened window) or ``x``, and ``y``."""
     if "xf" in pdf.columns:
@@ -198,14 +151,13 @@ def arrays_from_pandas(pdf, lookback: int, n_features: int):
 
 
 def _train_shards(samples: DataFrame, cfg: ModelConfig, state_bc, layout, epoch: int, lr: float, keys: list[str]) -> tuple:
-    """One epoch over several shards; returns (averaged flat state, loss sum, mse sum, samples, steps, None).
+    """One epoch over all shards; returns (averaged flat state, loss sum, mse sum, samples, steps).
 
-    ``samples`` is hash-partitioned by shard and cached, so every task holds
-    whole shards and an epoch moves no training rows between tasks.  When
-    the shard states together stay under ``DRIVER_AVERAGE_LIMIT`` values they
-    are summed on the driver; larger ones are summed per chunk by Spark.
+    ``samples`` is partitioned by shard and cached, so an epoch moves no
+    training rows.  A shard is read batch by batch and never held as a whole.
+    Its state leaves in chunks, which are summed in groups of shards and then
+    over the groups, so no task gathers what grows with the number of shards.
     """
-    n_shards = max(1, cfg.shards)
     n_params = sum(int(np.prod(s)) for _, s in layout)
 
     def run(batches):
@@ -214,62 +166,41 @@ def _train_shards(samples: DataFrame, cfg: ModelConfig, state_bc, layout, epoch:
 
         from panelcast.model import lstm as k
 
-        frames = list(batches)
-        if not frames:
-            return
-        whole = pd.concat(frames, ignore_index=True)
-        flat = state_bc.value
-        for shard, pdf in whole.groupby("shard", sort=True):
-            pdf = pdf.sort_values(keys)
-            params = k.unpack(flat[:n_params], layout)
-            opt = {"m": k.unpack(flat[n_params : 2 * n_params], layout),
-                   "v": k.unpack(flat[2 * n_params : 3 * n_params], layout), "t": int(flat[3 * n_params])}
-            t0 = opt["t"]
-            x, y = arrays_from_pandas(pdf, cfg.lookback, cfg.n_features)
-            loss_sum, mse_sum, n = k.train_epoch(params, opt, x, y, lr, cfg, epoch, int(shard))
-            out_flat = np.concatenate([k.pack(params), k.pack(opt["m"]), k.pack(opt["v"])]) * n
-            rows = []
-            for c, start in enumerate(range(0, len(out_flat), CHUNK)):
-                first = c == 0
-                rows.append((c, n, out_flat[start : start + CHUNK].astype("<f8").tobytes(), loss_sum if first else 0.0,
-                             mse_sum if first else 0.0, (opt["t"] - t0) if first else 0))
-            yield pd.DataFrame(rows, columns=["chunk", "n", "values", "loss", "mse", "steps"])
-
-    schema = "chunk int, n long, values binary, loss double, mse double, steps long"
-    out = samples.mapInPandas(run, schema)
-    n_state = 3 * n_params
-    if n_shards * n_state <= DRIVER_AVERAGE_LIMIT:
-        # All shard states together are small: sum them on the driver and skip a shuffle.
-        parts = out.collect()
-        n = sum(r.n for r in parts if r.chunk == 0)
-        total = np.zeros(n_state)
-        for r in parts:
-            start = r.chunk * CHUNK
-            vals = np.frombuffer(bytes(r["values"]), dtype="<f8")
-            total[start : start + len(vals)] += vals
-        firsts = [r for r in parts if r.chunk == 0]
-        loss = sum(r.loss for r in firsts)
-        mse = sum(r.mse for r in firsts)
-        steps = max(r.steps for r in firsts)
-        return total / n, loss, mse, n, steps, None
-
-    # Sum each chunk over the shards: one group per chunk id, so the
-    # reduction spreads over as many tasks as there are chunks.
-    def reduce_chunk(pdf):
+        flat, states = state_bc.value, {}
+        for number, batch in enumerate(batches):
+            for shard, pdf in batch.groupby("shard", sort=True):
+                if shard not in states:
+                    opt = {"m": k.unpack(flat[n_params : 2 * n_params].copy(), layout),
+                           "v": k.unpack(flat[2 * n_params : 3 * n_params].copy(), layout), "t": int(flat[3 * n_params])}
+                    states[shard] = [k.unpack(flat[:n_params].copy(), layout), opt, np.zeros(3)]
+                params, opt, sums = states[shard]
+                x, y = arrays_from_pandas(pdf.sort_values(keys), cfg.lookback, cfg.n_features)
+                # Each batch shuffles anew, seeded by its place in the shard.
+                sums += k.train_epoch(params, opt, x, y, lr, cfg, epoch, int(shard) + (number << 20))
+        for shard, (params, opt, (loss, mse, n)) in states.items():
+            out = np.concatenate([k.pack(params), k.pack(opt["m"]), k.pack(opt["v"])]) * n
+            rows = [(c, int(shard) // SHARDS_A_GROUP, int(n), out[start : start + CHUNK].astype("<f8").tobytes(), loss, mse, opt["t"] - int(flat[3 * n_params]))
+                    for c, start in enumerate(range(0, len(out), CHUNK))]
+            yield pd.DataFrame(rows, columns=["chunk", "part", "n", "values", "loss", "mse", "steps"])
+
+    def add(pdf):
         import numpy as np
         import pandas as pd
 
-        total = np.sum([np.frombuffer(b, dtype="<f8") for b in pdf["values"]], axis=0)
+        total = np.zeros(len(pdf["values"].iloc[0]) // 8)
+        for values in pdf["values"]:
+            total += np.frombuffer(values, dtype="<f8")
         return pd.DataFrame({
-            "chunk": [int(pdf["chunk"].iloc[0])], "n": [pdf["n"].sum()], "values": [total.astype("<f8").tobytes()],
+            "chunk": [int(pdf["chunk"].iloc[0])], "part": [int(pdf["part"].iloc[0])], "n": [pdf["n"].sum()], "values": [total.astype("<f8").tobytes()],
             "loss": [pdf["loss"].sum()], "mse": [pdf["mse"].sum()], "steps": [int(pdf["steps"].max())],
         })
 
-    rows = sorted(out.groupBy("chunk").applyInPandas(reduce_chunk, schema).collect(), key=lambda r: r.chunk)
-    n = rows[0].n
-    flat = np.concatenate([np.frombuffer(bytes(r["values"]), dtype="<f8") for r in rows]) / n
+    schema = "chunk int, part int, n long, values binary, loss double, mse double, steps long"
+    sums = samples.mapInPandas(run, schema).groupBy("chunk", "part").applyInPandas(add, schema)
+    rows = sorted(sums.groupBy("chunk").applyInPandas(add, schema).collect(), key=lambda r: r.chunk)
     first = rows[0]
-    return flat, first.loss, first.mse, n, first.steps, None
+    flat = np.concatenate([np.frombuffer(bytes(r["values"]), dtype="<f8") for r in rows]) / first.n
+    return flat, first.loss, first.mse, first.n, first.steps
 
 
 def evaluate(samples: DataFrame, params: dict, cfg: ModelConfig) -> tuple[float, float, int]:
@@ -321,17 +252,10 @@ def fit_forecaster(
         params = lstm.init_params(cfg)
         state = TrainingState(params=params, opt=lstm.new_optimizer_state(params), lr=cfg.learning_rate)
     shards = max(1, cfg.shards)
-    combined = shards == 1
-    if combined:
-        train_rows = read_stored(spark, train_path).withColumn("role", F.lit("train"))
-        val_rows = read_stored(spark, val_path).withColumn("shard", F.lit(0).cast("long")).withColumn("role", F.lit("validation"))
-        train = train_rows.unionByName(val_rows).repartition(1).cache()
-        val = None
-    else:
-        # Range partitioning on the shard id gives every task exactly one
-        # shard; hash partitioning would pair some shards in one task.
-        train = read_stored(spark, train_path).repartitionByRange(shards, "shard").cache()
-        val = read_stored(spark, val_path).cache()
+    # Range partitioning on the shard id gives every task exactly one shard;
+    # hash partitioning would pair some shards in one task.
+    train = read_stored(spark, train_path).repartitionByRange(shards, "shard").sortWithinPartitions("shard", F.xxhash64(*keys), *keys).cache()
+    val = read_stored(spark, val_path).cache()
     layout = lstm.shapes(state.params)
     n_params = sum(int(np.prod(s)) for _, s in layout)
     ran = 0
@@ -341,21 +265,15 @@ def fit_forecaster(
         if stop_after is not None and ran >= stop_after:
             break
         before = state.epoch
-        if combined:
-            block = cfg.epochs_per_job if stop_after is None else min(cfg.epochs_per_job, stop_after - ran)
-            bc = sc.broadcast(state.to_bytes())
-            state = _run_block(train, cfg, bc, keys, block)
-            bc.unpersist()
-        else:
-            flat = np.concatenate([lstm.pack(state.params), lstm.pack(state.opt["m"]), lstm.pack(state.opt["v"]), [state.opt["t"]]])
-            bc = sc.broadcast(flat)
-            avg, loss_sum, mse_sum, n, steps, _ = _train_shards(train, cfg, bc, layout, state.epoch, state.lr, keys)
-            bc.unpersist()
-            state.params = lstm.unpack(avg[:n_params], layout)
-            state.opt = {"m": lstm.unpack(avg[n_params : 2 * n_params], layout),
-                         "v": lstm.unpack(avg[2 * n_params : 3 * n_params], layout), "t": state.opt["t"] + int(steps)}
-            val_mae, val_mse, _nv = evaluate(val, state.params, cfg)
-            end_epoch(state, cfg, loss_sum / n, mse_sum / n, val_mae, val_mse)
+        flat = np.concatenate([lstm.pack(state.params), lstm.pack(state.opt["m"]), lstm.pack(state.opt["v"]), [state.opt["t"]]])
+        bc = sc.broadcast(flat)
+        avg, loss_sum, mse_sum, n, steps = _train_shards(train, cfg, bc, layout, state.epoch, state.lr, keys)
+        bc.unpersist()
+        state.params = lstm.unpack(avg[:n_params], layout)
+        state.opt = {"m": lstm.unpack(avg[n_params : 2 * n_params], layout),
+                     "v": lstm.unpack(avg[2 * n_params : 3 * n_params], layout), "t": state.opt["t"] + int(steps)}
+        val_mae, val_mse, _nv = evaluate(val, state.params, cfg)
+        end_epoch(state, cfg, loss_sum / n, mse_sum / n, val_mae, val_mse)
         ran += state.epoch - before
         # The checkpoint is written while the next epochs train; each write
         # finishes before the following one starts.
@@ -368,8 +286,7 @@ def fit_forecaster(
         pending.result()
     writer.shutdown()
     train.unpersist()
-    if val is not None:
-        val.unpersist()
+    val.unpersist()
     # With restore_best, training ends on the best epoch's weights whether or
     # not it stopped early; an interrupted run (stop_after) keeps its last
     # weights so that it resumes where it stopped.

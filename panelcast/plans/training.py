@@ -17,7 +17,6 @@ instead of training again.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,8 +36,12 @@ from panelcast.sources.spec_io import load_spec, save_spec
 from panelcast.sources.store import input_stamp, is_fresh, mark_fresh, read_stored, run_path, table_path, write_parquet
 from panelcast.sources.tables import table_files
 
-MODEL_VERSION = "forecaster-2"
-SAMPLES_PER_SHARD = 4096
+MODEL_VERSION = "forecaster-3"
+#: Data-parallel shards of the regional models and of the site model.  More
+#: shards train on more machines at once and average more often relative to
+#: their steps; set them by the cluster, not by the data.
+REGIONAL_SHARDS = 2
+SITE_SHARDS = 8
 
 
 @dataclass(frozen=True)
@@ -99,11 +102,11 @@ def prepare(panel: DataFrame, variant: Variant, spec: FeatureSpec | None = None)
     return spec, tstat, split, samples
 
 
-def default_config(spec: FeatureSpec, variant: Variant, n_train: int, **overrides) -> ModelConfig:
+def default_config(spec: FeatureSpec, variant: Variant, **overrides) -> ModelConfig:
     cfg = ModelConfig(
         n_features=len(spec.features),
         plateau_patience=variant.plateau_patience,
-        shards=max(1, math.ceil(n_train / SAMPLES_PER_SHARD)),
+        shards=REGIONAL_SHARDS,
     )
     return replace(cfg, **overrides) if overrides else cfg
 
@@ -121,8 +124,7 @@ def train_variant(spark: SparkSession, panel: DataFrame, variant: Variant, path:
     spec, tstat, split, windows = prepare(panel, variant, spec)
     samples = write_parquet(split, f"{path}/samples")
     windows.unpersist()
-    n_train = samples.filter(F.col("split") == "train").count()
-    cfg = default_config(spec, variant, n_train, **overrides)
+    cfg = default_config(spec, variant, **overrides)
     run_dir = run_dir or run_path(spark, f"train-{variant.target}")
     fit: FitResult = fit_forecaster(spark, samples, cfg, run_dir, SAMPLE_KEYS)
     save_model(spark, fit.params, cfg, f"{path}/final")
@@ -216,8 +218,7 @@ def resume_training_from_checkpoint_job(spark: SparkSession, base_dir: str, inte
     run_dir = run_path(spark, "resume-resp_rate")
     samples = write_parquet(split, f"{run_dir}/samples")
     windows.unpersist()
-    n_train = samples.filter(F.col("split") == "train").count()
-    cfg = default_config(spec, variant, n_train)
+    cfg = default_config(spec, variant)
     first = fit_forecaster(spark, samples, cfg, run_dir, SAMPLE_KEYS, stop_after=interrupt_after)
     second = fit_forecaster(spark, samples, cfg, run_dir, SAMPLE_KEYS, resume=True)
     hist = second.history_frame(spark)
@@ -259,8 +260,7 @@ def train_site_forecaster(spark: SparkSession, filled: DataFrame, run_dir: str,
     windows = site_samples(filled, spec, target).persist()
     samples = write_parquet(split_samples(windows, keys, seed=SEED), f"{run_dir}/samples")
     windows.unpersist()
-    n_train = samples.filter(F.col("split") == "train").count()
-    cfg = ModelConfig(n_features=len(spec.features), shards=max(1, math.ceil(n_train / SAMPLES_PER_SHARD)), **SITE_MODEL)
+    cfg = ModelConfig(n_features=len(spec.features), shards=SITE_SHARDS, **SITE_MODEL)
     fit = fit_forecaster(spark, samples, cfg, f"{run_dir}/fit", keys)
     metrics = split_metrics(samples, fit.params, cfg)
     pos = spec.index(target) + 1

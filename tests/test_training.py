@@ -114,15 +114,19 @@ def test_site_forecaster_beats_persistence_on_held_out_sites(spark, data_dir):
         assert r.mae < r.persistence_mae
 
 
-def test_distributed_reduction_matches_driver_averaging(spark, scratch_dir, monkeypatch):
+def test_shards_are_read_in_batches_and_summed_in_groups(spark, scratch_dir, monkeypatch):
     from panelcast.model import train as trainer
 
-    samples = synthetic_samples(spark)
-    keys = ["state_fips", "anchor_year"]
-    cfg = config(epochs=2, shards=3)
-    on_driver = fit_forecaster(spark, samples, cfg, f"{scratch_dir}/driver", keys)
-    monkeypatch.setattr(trainer, "DRIVER_AVERAGE_LIMIT", 0)
-    in_spark = fit_forecaster(spark, samples, cfg, f"{scratch_dir}/spark", keys)
-    for k in on_driver.params:
-        assert np.allclose(on_driver.params[k], in_spark.params[k], rtol=1e-12, atol=1e-14), k
-    assert [h["epoch"] for h in in_spark.history] == [0, 1]
+    samples, keys = synthetic_samples(spark), ["state_fips", "anchor_year"]
+    cfg = config(epochs=2, shards=5)
+    whole = fit_forecaster(spark, samples, cfg, f"{scratch_dir}/whole", keys)
+    monkeypatch.setattr(trainer, "SHARDS_A_GROUP", 2)
+    grouped = fit_forecaster(spark, samples, cfg, f"{scratch_dir}/grouped", keys)
+    for k in whole.params:
+        assert np.allclose(whole.params[k], grouped.params[k], rtol=1e-9, atol=1e-12), k
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        batched = fit_forecaster(spark, samples, cfg, f"{scratch_dir}/batched", keys)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(batched.history) == 2 and all(np.isfinite(h["loss"]) for h in batched.history)
