@@ -38,6 +38,9 @@ def byte_letters() -> list[str]:
     return [chr(b) if b in shown else chr(next(hidden)) for b in range(256)]
 
 
+_BYTES = {letter: b for b, letter in enumerate(byte_letters())}
+
+
 class MergeEncoder:
     """Encodes a stream of symbols by a merge list, emitting each token once it is stable."""
 
@@ -173,7 +176,7 @@ class TextDecoder:
 
     def __init__(self, word_end: str = ""):
         self.word_end = word_end
-        self.bytes = {letter: b for b, letter in enumerate(byte_letters())}
+        self.bytes = _BYTES
         self.utf8 = codecs.getincrementaldecoder("utf-8")("replace")
 
     def feed(self, token: str) -> str:
@@ -200,13 +203,15 @@ class WordTokenizer:
         self.at_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.known = Remembered(self._encode_word, REMEMBERED_WORDS)
 
-    def _encode_word(self, word: str) -> tuple[str, str]:
-        """The ids of a word's tokens and their spellings, both joined by a space."""
+    def _encode_word(self, word: str) -> tuple[str, str, str]:
+        """The ids of a word's tokens and their spellings, both joined by a space, and the text they decode to."""
         tokens = []
         for piece in [word] if word.isalpha() else self.pieces(word):
             letters = piece if piece.isascii() and piece.isprintable() else "".join([self.letters[b] for b in piece.encode()])
             tokens += self.encoder.encode_word(letters)
-        return " ".join([str(self.vocabulary[t]) for t in tokens]), " ".join(tokens)
+        decoder = TextDecoder(self.encoder.word_end)
+        text = "".join([decoder.feed(t) for t in tokens]) + decoder.finish()
+        return " ".join([str(self.vocabulary[t]) for t in tokens]), " ".join(tokens), text
 
     def _words(self, text: str) -> list[str]:
         if not text.isascii():
@@ -214,8 +219,8 @@ class WordTokenizer:
         text = text.lower()
         return _WORD.findall(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
 
-    def encode(self, text: str) -> tuple[int, str, str]:
-        """The number of tokens, their ids and their spellings, both joined by a space."""
+    def entries(self, text: str) -> list[tuple[str, str, str]]:
+        """Ids, spellings and decoded text of every word, in order."""
         if self.at_special and "<|" in text:
             parts = self.at_special.split(text)
         else:
@@ -223,10 +228,15 @@ class WordTokenizer:
         entries = []
         for part in parts:
             if part in self.special:
-                entries.append((str(self.special[part]), part))
+                entries.append((str(self.special[part]), part, part))
             else:
                 entries += map(self.known.__getitem__, self._words(part))
         self.known.trim()
+        return entries
+
+    def encode(self, text: str) -> tuple[int, str, str]:
+        """The number of tokens, their ids and their spellings, both joined by a space."""
+        entries = self.entries(text)
         ids = " ".join([e[0] for e in entries])
         return ids.count(" ") + bool(ids), ids, " ".join([e[1] for e in entries])
 
@@ -246,13 +256,11 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def run(batches):
         tokenizer = kept_in_worker(WordTokenizer, shared)
-        end = tokenizer.encoder.word_end
         for batch in batches:
             for row, text in enumerate(text_bytes(batch.column("text"))):
-                _, ids, tokens = tokenizer.encode(text.decode("utf-8", "replace"))
-                decoder = TextDecoder(end)
-                decoded = "".join(t if t in tokenizer.special else decoder.feed(t) for t in tokens.split()) + decoder.finish()
-                numbers = pa.array([np.array(ids.split(), np.int32)], pa.list_(pa.int32()))
+                entries = tokenizer.entries(text.decode("utf-8", "replace"))
+                ids, decoded = " ".join([e[0] for e in entries]), "".join([e[2] for e in entries])
+                numbers = pa.array([np.fromstring(ids, np.int32, sep=" ")], pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(row, 1), numbers, pa.array([decoded.rstrip(" ")])], names=["doc_id", "ids", "decoded"]
                 )
