@@ -242,8 +242,16 @@ def train_epoch(params, opt, x, y, lr, cfg: ModelConfig, epoch: int, shard: int)
 
 
 def predict(params, x, cfg: ModelConfig, batch: int = 4096) -> np.ndarray:
-    out = [forward(params, x[i : i + batch], cfg)[0] for i in range(0, len(x), batch)]
-    return np.concatenate(out, axis=0) if out else np.zeros((0, cfg.horizon))
+    """Scores of all windows.
+
+    Batches are filled up to whole blocks of rows, because matrix products
+    round a few last rows differently: equal windows get equal scores.
+    """
+    n = len(x)
+    if not n:
+        return np.zeros((0, cfg.horizon))
+    x = np.concatenate([x, np.zeros((-n % 64, *x.shape[1:]), x.dtype)])
+    return np.concatenate([forward(params, x[i : i + batch], cfg)[0] for i in range(0, len(x), batch)], axis=0)[:n]
 
 
 # Flat packing of parameters and optimiser moments, for shipping between tasks.
