@@ -3,12 +3,15 @@
 Counts are discounted by Good-Turing estimates, and what a context loses goes
 to the words not seen after it, in the proportion of their own frequency, with
 a backoff weight that makes each context's probabilities sum to one.  All words
-that the training texts lack are one outcome, ``unknown``.
-
-The n-gram counts are stored tables.  Words and pairs that make up at least
-``MIN_SHARE`` of the training tokens fit into every task, for there can be no
-more than ``1 / MIN_SHARE`` of them; a pair below that share is left to
-backoff.  The counts of rarer words are looked up by a join.
+that the training texts lack are one outcome, ``unknown``.  Pairs below
+``MIN_COUNT`` are left to backoff, as Katz proposed.
+
+The counts are stored tables that grow with the texts.  A score is a sum over
+words and pairs: each word adds its own log probability and its backoff weight
+as a context, and each pair in the table adds what it differs from backing off.
+Entries that make up at least ``MIN_SHARE`` of the training tokens fit into
+every task, for there can be no more than ``1 / MIN_SHARE`` of them; the values
+of all others are looked up by a join.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -27,19 +30,32 @@ from panelcast.llm.common import map_arrow, text_bytes, written
 
 #: Share of the training tokens from which a word or pair is held in memory.
 MIN_SHARE = 2.0**-22
+#: Times that a pair must have been seen to have a probability of its own.
+MIN_COUNT = 2
 #: Counts up to which Good-Turing estimates are used; larger counts are reliable as they are.
 RELIABLE = 5
-#: The hash of the token that ends every text and is the context of the first word.
-END = 0
+#: The token that ends every text and is the context of the first word: the hash of a space, which no word has.
+END = int(np.uint64(xxh64_intdigest(b" ", 0)).astype(np.int64))
 
 
 def token_hashes(text: bytes) -> np.ndarray:
     """Hashes of the lower-cased words of a text and of its end; words are compared by 64-bit hash."""
     words = text.lower().split()
-    out = np.empty(len(words) + 1, np.uint64)
-    out[:-1] = np.fromiter(map(xxh64_intdigest, words, repeat(0)), np.uint64, len(words))
+    out = np.empty(len(words) + 1, np.int64)
+    out[:-1] = np.fromiter(map(xxh64_intdigest, words, repeat(0)), np.uint64, len(words)).view(np.int64)
     out[-1] = END
-    return out.view(np.int64)
+    return out
+
+
+def pair_hashes(tokens: np.ndarray) -> np.ndarray:
+    """One hash for each two neighbours; ``pair_hash`` is the same for columns."""
+    bits = tokens.view(np.uint64)
+    after = bits[1:] << np.uint64(23) | bits[1:] >> np.uint64(41)
+    return (bits[:-1] ^ after).view(np.int64)
+
+
+def pair_hash(a: Column, b: Column) -> Column:
+    return a.bitwiseXOR(F.shiftleft(b, 23).bitwiseOR(F.shiftrightunsigned(b, 41)))
 
 
 def discounts(count_of_counts: dict[int, int]) -> np.ndarray:
@@ -64,34 +80,29 @@ def _count_of_counts(counts: DataFrame) -> dict[int, int]:
 
 @dataclass
 class KatzModel:
-    words: DataFrame  # word (hash), n, log_p: the stored unigram table
-    pairs: DataFrame  # a, b (hashes), n, log_p: the stored table of frequent pairs
+    words: DataFrame  # word (hash), n, log_p, log_backoff
+    pairs: DataFrame  # a, b (hashes), n, log_p
+    rare: DataFrame  # key, word_count (null for a pair), value: what is not in memory
     n_tokens: int
     n_words: int
     log_unknown: float  # log10 probability of the outcome `unknown`
-    frequent: np.ndarray  # hashes of frequent words, ascending
-    counts: np.ndarray
-    log_p: np.ndarray
-    log_backoff: np.ndarray
-    pair_keys: np.ndarray  # places of two frequent words in one number, ascending
-    pair_log_p: np.ndarray
+    word_keys: np.ndarray  # hashes of frequent words, ascending
+    word_counts: np.ndarray
+    word_values: np.ndarray
+    pair_keys: np.ndarray  # hashes of frequent pairs, ascending
+    pair_values: np.ndarray
 
     def shared(self) -> dict:
         return {k: v for k, v in vars(self).items() if not isinstance(v, DataFrame)}
 
 
-def _places(frequent: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """The place of each hash among the frequent words, -1 for others."""
-    if not len(frequent):
-        return np.full(len(hashes), -1)
-    at = np.minimum(np.searchsorted(frequent, hashes), len(frequent) - 1)
-    return np.where(frequent[at] == hashes, at, -1)
-
-
-def _pair_keys(places: np.ndarray) -> np.ndarray:
-    """For every token the number of the pair it forms with the one before, -1 if one of them is rare."""
-    before, after = places[:-1], places[1:]
-    return np.where((before >= 0) & (after >= 0), before << 32 | after, -1)
+def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``wanted`` are among the ascending ``keys``, and the places of those."""
+    if not len(keys):
+        return np.zeros(len(wanted), bool), np.zeros(0, np.int64)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    seen = keys[at] == wanted
+    return seen, at[seen]
 
 
 def _tokens(batch) -> tuple[np.ndarray, np.ndarray]:
@@ -100,55 +111,55 @@ def _tokens(batch) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.array([END], np.int64), *found]), np.array([len(f) for f in found], np.int64)
 
 
-def _counted(values: np.ndarray, names: list[str]):
-    value, n = np.unique(values, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(value), pa.array(n)], names=names)
+def _count_words(batches):
+    for batch in batches:
+        word, n = np.unique(_tokens(batch)[0][1:], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(n)], names=["word", "n"])
 
 
-def fit_katz(docs: DataFrame, min_share: float = MIN_SHARE) -> KatzModel:
-    """Count the words and pairs of all texts of ``docs``; a null text counts as empty."""
-    texts = docs.select("text")
+def _count_pairs(batches):
+    for batch in batches:
+        tokens = _tokens(batch)[0]
+        _, at, n = np.unique(pair_hashes(tokens), return_index=True, return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(tokens[at]), pa.array(tokens[at + 1]), pa.array(n)], names=["a", "b", "n"])
 
-    def count_words(batches):
-        for batch in batches:
-            yield _counted(_tokens(batch)[0][1:], ["word", "n"])
 
-    counts = written(map_arrow(texts, count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+def fit_katz(docs: DataFrame, min_share: float = MIN_SHARE, min_count: int = MIN_COUNT) -> KatzModel:
+    """Count the words and pairs of all texts of ``docs``; a null text counts as empty."""
+    texts = docs.select("text")
+    counts = written(map_arrow(texts, _count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # One more than the tokens: the outcome `unknown` keeps a share even if every count is reliable.
     p = _discounted(F.col("n"), discounts(_count_of_counts(counts))) / (n_tokens + 1)
     words = counts.withColumn("p", p)
     known = words.agg(F.coalesce(F.sum("p"), F.lit(0.0))).first()[0]
-    floor = max(1, int(np.ceil(n_tokens * min_share)))
-    held = words.where(F.col("n") >= floor).toArrow().to_pandas().sort_values("word")
-    frequent = held.word.to_numpy(np.int64)
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
-    def count_pairs(batches):
-        for batch in batches:
-            keys = _pair_keys(_places(shared.value, _tokens(batch)[0]))
-            yield _counted(keys[keys >= 0], ["pair", "n"])
-
-    pairs = map_arrow(texts, count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= floor)
-    pairs = written(pairs, "pair-counts")
-    place = docs.sparkSession.createDataFrame(pa.table({"place": np.arange(len(held)), "word": frequent, "n": held.n.to_numpy(), "p": held.p.to_numpy()}))
-    context = place.select(F.col("place").alias("a"), F.col("word").alias("a_word"), F.col("n").alias("a_n"))
-    follower = place.select(F.col("place").alias("b"), F.col("word").alias("b_word"), F.col("p").alias("b_p"))
-    pairs = (
-        pairs.select("pair", "n", F.shiftright("pair", 32).alias("a"), F.col("pair").bitwiseAND((1 << 32) - 1).alias("b"))
-        .join(context, "a").join(follower, "b")
-        .withColumn("p", _discounted(F.col("n"), discounts(_count_of_counts(pairs))) / (F.col("a_n") + 1))
+    pairs = map_arrow(texts, _count_pairs, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+    pairs = written(pairs.where(F.col("n") >= min_count), "pair-counts")
+    pairs = pairs.withColumn("kept", _discounted(F.col("n"), discounts(_count_of_counts(pairs))))
+    followers = pairs.join(words.select(F.col("word").alias("b"), "p"), "b")
+    contexts = followers.groupBy(F.col("a").alias("word")).agg(F.sum("kept").alias("kept"), F.sum("p").alias("lower"))
+    backoff = F.log10((1 - F.col("kept") / (F.col("n") + 1)) / (1 - F.col("lower")))
+    words = words.join(contexts, "word", "left").select(
+        "word", "n", F.log10("p").alias("log_p"), F.coalesce(backoff, F.lit(0.0)).alias("log_backoff")
+    )
+    words = written(words, "words")
+    context = words.select(F.col("word").alias("a"), F.col("n").alias("a_n"), "log_backoff")
+    follower = words.select(F.col("word").alias("b"), F.col("log_p").alias("b_log_p"))
+    log_p = F.log10(F.col("kept") / (F.col("a_n") + 1))
+    pairs = pairs.join(context, "a").join(follower, "b").select(
+        "a", "b", "n", log_p.alias("log_p"), (log_p - F.col("log_backoff") - F.col("b_log_p")).alias("value")
     )
     pairs = written(pairs, "pairs")
-    left = pairs.groupBy("a").agg(F.sum("p").alias("p"), F.sum("b_p").alias("lower")).toArrow().to_pandas()
-    log_backoff = np.zeros(len(held))
-    log_backoff[left.a.to_numpy(np.int64)] = np.log10((1 - left.p.to_numpy()) / (1 - left.lower.to_numpy()))
-    found = pairs.select("pair", "p").toArrow().to_pandas().sort_values("pair")
+
+    floor = max(1, int(np.ceil(n_tokens * min_share)))
+    word_rows = words.select(F.col("word").alias("key"), "n", F.col("n").alias("word_count"), (F.col("log_p") + F.col("log_backoff")).alias("value"))
+    pair_rows = pairs.select(pair_hash(F.col("a"), F.col("b")).alias("key"), "n", F.lit(None).cast("long").alias("word_count"), "value")
+    held = [rows.where(F.col("n") >= floor).select("key", "n", "value").toArrow().sort_by("key") for rows in (word_rows, pair_rows)]
+    column = lambda table, name: table[name].to_numpy()
     return KatzModel(
-        words.select("word", "n", F.log10("p").alias("log_p")),
-        pairs.select(F.col("a_word").alias("a"), F.col("b_word").alias("b"), "n", F.log10("p").alias("log_p")),
-        n_tokens, n_words, float(np.log10(1 - known)), frequent, held.n.to_numpy(), np.log10(held.p.to_numpy()), log_backoff,
-        found.pair.to_numpy(np.int64), np.log10(found.p.to_numpy()),
+        words, pairs.drop("value"), word_rows.unionByName(pair_rows).where(F.col("n") < floor).drop("n"), n_tokens, n_words, float(np.log10(1 - known)),
+        *(column(held[0], c) for c in ("key", "n", "value")), *(column(held[1], c) for c in ("key", "value")),
     )
 
 
@@ -166,22 +177,22 @@ def score_katz(docs: DataFrame, model: KatzModel) -> DataFrame:
         m, row = shared.value, TaskContext.get().partitionId() << 33
         for batch in batches:
             tokens, lengths = _tokens(batch)
-            places = _places(m["frequent"], tokens)
-            pairs = _pair_keys(places)
-            at = np.minimum(np.searchsorted(m["pair_keys"], pairs), max(len(m["pair_keys"]) - 1, 0))
-            seen = m["pair_keys"][at] == pairs if len(m["pair_keys"]) else np.zeros(len(pairs), bool)
-            before, after = places[:-1], places[1:]
-            frequent = after >= 0
-            pick = lambda values, where: np.where(where >= 0, values[where], 0.0) if len(values) else np.zeros(len(where))
-            score = pick(m["log_backoff"], before) + pick(m["log_p"], after)
-            score[seen] = m["pair_log_p"][at[seen]]
+            words, pairs = tokens[1:], pair_hashes(tokens)
+            word_held, word_at = _find(m["word_keys"], words)
+            pair_held, pair_at = _find(m["pair_keys"], pairs)
+            log_counts, score = np.zeros(len(words)), np.zeros(len(words))
+            log_counts[word_held] = np.log10(m["word_counts"][word_at] + 1.0)
+            score[word_held] = m["word_values"][word_at]
+            score[pair_held] += m["pair_values"][pair_at]
             starts = np.cumsum(lengths) - lengths
             total = lambda x: np.add.reduceat(x, starts) if len(starts) else x
-            text = np.repeat(np.arange(len(lengths)), lengths)[~frequent]
-            rare = pa.ListArray.from_arrays(pa.array(np.searchsorted(text, np.arange(len(lengths) + 1)), pa.int32()), pa.array(tokens[1:][~frequent]))
+            asked = np.stack([~word_held, ~pair_held], axis=1)
+            keys = np.stack([words, pairs], axis=1)[asked]
+            ends = np.cumsum(total(asked.sum(axis=1)))
+            rare = pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), pa.array(keys))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(row + np.arange(len(lengths))), batch.column("doc_id"), pa.array(lengths), pa.array(total(frequent.astype(np.int64))),
-                 pa.array(total(np.log10(pick(m["counts"], after) + 1.0))), pa.array(total(score)), rare],
+                [pa.array(row + np.arange(len(lengths))), batch.column("doc_id"), pa.array(lengths), pa.array(total(word_held.astype(np.int64))),
+                 pa.array(total(log_counts)), pa.array(total(score)), rare],
                 names=["row", "doc_id", "n_tokens", "n_known", "log_counts", "score", "rare"],
             )
             row += len(lengths)
@@ -189,12 +200,12 @@ def score_katz(docs: DataFrame, model: KatzModel) -> DataFrame:
     schema = "row long, doc_id long, n_tokens long, n_known long, log_counts double, score double, rare array<long>"
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     partly = written(map_arrow(texts, run, schema), "partly-scored")
-    rare = partly.select("row", F.explode("rare").alias("word")).join(model.words, "word", "left")
-    rest = rare.groupBy("row").agg(
-        F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + 1.0)).alias("more_counts"),
-        F.sum(F.coalesce("log_p", F.lit(model.log_unknown))).alias("more_score"),
+    rest = partly.select("row", F.explode("rare").alias("key")).join(model.rare, "key").groupBy("row").agg(
+        F.count("word_count").alias("more_known"), F.sum(F.log10(F.col("word_count") + 1.0)).alias("more_counts"), F.sum("value").alias("more_score")
     )
-    more = lambda name, other: (F.col(name) + F.coalesce(other, F.lit(0))).alias(name)
+    more = lambda name, other: F.col(name) + F.coalesce(other, F.lit(0))
+    n_known = more("n_known", "more_known")
+    score = more("score", "more_score") + (F.col("n_tokens") - n_known) * model.log_unknown
     return partly.drop("rare").join(rest, "row", "left").select(
-        "doc_id", "n_tokens", more("n_known", "more_known"), more("log_counts", "more_counts"), more("score", "more_score")
+        "doc_id", "n_tokens", n_known.alias("n_known"), more("log_counts", "more_counts").alias("log_counts"), score.alias("score")
     )

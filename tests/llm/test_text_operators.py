@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -166,16 +167,26 @@ def test_streamed_encoding_equals_the_library(odd_docs):
     assert decoded[4] == "one two three four" and decoded[0] == ""
 
 
-def test_katz_probabilities_sum_to_one(spark, odd_docs, no_docs):
+@pytest.mark.parametrize("min_share", [0.0, 0.05, 1.0])  # everything in memory, some of it, nothing
+def test_katz_scores_and_probabilities(spark, odd_docs, no_docs, min_share):
     rng = random.Random(4)
     texts = [(i, " ".join(rng.choice(["a", "b", "b", "c", "d" + str(rng.randrange(9))]) for _ in range(12))) for i in range(80)]
-    model = katz.fit_katz(spark.createDataFrame(texts, "doc_id long, text string"))
-    pairs = dict(zip(model.pair_keys.tolist(), model.pair_log_p))
-    for context in range(len(model.frequent)):
-        total = 10 ** (model.log_backoff[context] + model.log_unknown)
-        for word in range(len(model.frequent)):
-            total += 10 ** pairs.get(context << 32 | word, model.log_backoff[context] + model.log_p[word])
-        assert abs(total - 1) < 1e-9
+    model = katz.fit_katz(spark.createDataFrame(texts, "doc_id long, text string"), min_share=min_share)
+    words = {r.word: r for r in model.words.collect()}
+    pairs = {(r.a, r.b): r.log_p for r in model.pairs.collect()}
+    chance = lambda a, b: pairs.get((a, b), words[a].log_backoff + words[b].log_p) if b in words else words[a].log_backoff + model.log_unknown
+    for context in words:
+        assert abs(sum(10 ** chance(context, w) for w in [*words, None]) - 1) < 1e-9
+    seen = Counter(w for _, t in texts for w in t.split())
+    told = [(1, "a b c c"), (2, "B d1 d2 d3 d1"), (3, "a nowhere b"), (4, None)]
+    for row in katz.score_katz(spark.createDataFrame(told, "doc_id long, text string"), model).collect():
+        text = dict(told)[row.doc_id] or ""
+        tokens = katz.token_hashes(text.encode()).tolist()
+        before = [katz.END] + tokens
+        context = lambda a, b: chance(a, b) if a in words else words[b].log_p if b in words else model.log_unknown
+        assert row.score == pytest.approx(sum(map(context, before, tokens)))
+        assert row.log_counts == pytest.approx(sum(np.log10(seen[w] + 1) for w in text.lower().split()) + np.log10(81))
+        assert (row.n_tokens, row.n_known) == (len(tokens), sum(t in words for t in tokens))
     assert katz.score_katz(odd_docs, model).count() == odd_docs.count()
     assert katz.score_katz(odd_docs, katz.fit_katz(no_docs)).where("n_known > 0").count() == 0
 
