@@ -111,31 +111,29 @@ def _tokens(batch) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([np.array([END], np.int64), *found]), np.array([len(f) for f in found], np.int64)
 
 
-def _count_words(batches):
-    for batch in batches:
-        word, n = np.unique(_tokens(batch)[0][1:], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(word), pa.array(n)], names=["word", "n"])
-
-
-def _count_pairs(batches):
+def _count(batches):
+    """Each word as ``a`` without ``b``, and each two neighbours, with their numbers."""
     for batch in batches:
         tokens = _tokens(batch)[0]
-        _, at, n = np.unique(pair_hashes(tokens), return_index=True, return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(tokens[at]), pa.array(tokens[at + 1]), pa.array(n)], names=["a", "b", "n"])
+        word, n_word = np.unique(tokens[1:], return_counts=True)
+        _, at, n_pair = np.unique(pair_hashes(tokens), return_index=True, return_counts=True)
+        follower = pa.concat_arrays([pa.nulls(len(word), pa.int64()), pa.array(tokens[at + 1])])
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(np.append(word, tokens[at])), follower, pa.array(np.append(n_word, n_pair))], names=["a", "b", "n"]
+        )
 
 
 def fit_katz(docs: DataFrame, min_share: float = MIN_SHARE, min_count: int = MIN_COUNT) -> KatzModel:
     """Count the words and pairs of all texts of ``docs``; a null text counts as empty."""
-    texts = docs.select("text")
-    counts = written(map_arrow(texts, _count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    both = map_arrow(docs.select("text"), _count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
+    both = written(both.where(F.col("b").isNull() | (F.col("n") >= min_count)), "counts")
+    counts, pairs = both.where("b is null").select(F.col("a").alias("word"), "n"), both.where("b is not null")
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # One more than the tokens: the outcome `unknown` keeps a share even if every count is reliable.
     p = _discounted(F.col("n"), discounts(_count_of_counts(counts))) / (n_tokens + 1)
     words = counts.withColumn("p", p)
     known = words.agg(F.coalesce(F.sum("p"), F.lit(0.0))).first()[0]
 
-    pairs = map_arrow(texts, _count_pairs, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
-    pairs = written(pairs.where(F.col("n") >= min_count), "pair-counts")
     pairs = pairs.withColumn("kept", _discounted(F.col("n"), discounts(_count_of_counts(pairs))))
     followers = pairs.join(words.select(F.col("word").alias("b"), "p"), "b")
     contexts = followers.groupBy(F.col("a").alias("word")).agg(F.sum("kept").alias("kept"), F.sum("p").alias("lower"))
