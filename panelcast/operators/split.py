@@ -1,38 +1,47 @@
 """Seeded train / validation / test assignment with exact sizes.
 
-``randomSplit`` gives inexact sizes that depend on partitioning.  Here every
-sample is ranked by a hash of the seed and its key; the ranks decide the
-split.  A global sort would funnel all samples through one ordering, so the
-rank is assembled from hash buckets instead: the bucket is the top bits of
-the hash (so bucket order agrees with hash order), the driver receives only
-the per-bucket counts and turns them into offsets, and each bucket ranks its
-own rows.  The result depends only on the seed and the keys.
+``randomSplit`` gives inexact sizes that depend on partitioning.  Here the
+samples are ordered by a hash of the seed and their key, and the places where
+the order is cut decide the split.  The samples themselves never move: the keys
+are counted by ranges of the hash until the range that holds a cut is small,
+the sample at the cut is looked up there, and a comparison with it labels every
+row.  The result depends only on the seed and the keys.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKET_BITS = 10
+#: Bits of the hash that each count of ranges looks at.
+RANGE_BITS = 10
+#: Keys in one range that are sorted to find the one at a cut.
+SORTED_KEYS = 10_000
 
 
-def hash_rank(df: DataFrame, keys: list[str], seed: int, salt: str = "") -> tuple[DataFrame, int]:
-    """Adds ``__rank``, 0-based, ordered by ``xxhash64(seed, salt, keys)`` then the keys; also returns the row count."""
-    spark = df.sparkSession
-    h = F.xxhash64(F.lit(int(seed)), F.lit(salt), *[F.col(k) for k in keys])
-    d = df.withColumn("__h", h).withColumn("__b", F.shiftright("__h", 64 - BUCKET_BITS))
-    counts = sorted((r["__b"], r["count"]) for r in d.groupBy("__b").count().collect())
-    offsets, total = [], 0
-    for b, c in counts:
-        offsets.append((int(b), total))
-        total += int(c)
-    off = spark.createDataFrame(offsets, "__b bigint, __off bigint")
-    w = Window.partitionBy("__b").orderBy("__h", *keys)
-    ranked = d.join(F.broadcast(off), "__b").withColumn("__rank", F.col("__off") + F.row_number().over(w) - 1)
-    return ranked.drop("__h", "__b", "__off"), total
+def _order(keys: list[str], seed: int, salt: str) -> Column:
+    return F.struct(F.xxhash64(F.lit(int(seed)), F.lit(salt), *[F.col(k) for k in keys]).alias("hash"), *keys)
+
+
+def before_place(df: DataFrame, keys: list[str], place: int, seed: int, salt: str = "") -> Column:
+    """Whether a row comes before the 0-based ``place`` in the order of ``xxhash64(seed, salt, keys)``, then the keys."""
+    order = _order(keys, seed, salt)
+    rest = df.select(order.alias("o")).select("o.*")
+    for shift in range(64 - RANGE_BITS, -RANGE_BITS, -RANGE_BITS):
+        part = F.shiftright("hash", max(shift, 0))
+        for value, n in sorted(tuple(r) for r in rest.groupBy(part.alias("part")).count().collect()):
+            if place < n:
+                break
+            place -= n
+        else:
+            return F.lit(True)
+        rest = rest.filter(part == value)
+        if n <= SORTED_KEYS:
+            break
+    cut = rest.orderBy("hash", *keys).offset(place).first()
+    return order < F.struct(*[F.lit(cut[f.name]).cast(f.dataType).alias(f.name) for f in rest.schema])
 
 
 def split_sizes(n: int, holdout: float = 0.3) -> tuple[int, int, int]:
@@ -46,21 +55,13 @@ def split_samples(df: DataFrame, keys: list[str], seed: int = 42, holdout: float
     """Adds ``split`` in {train, validation, test} with exactly the seeded 70/15/15 sizes.
 
     The holdout is the last ``ceil(holdout * n)`` samples in hash order.
-    ``second='shuffle'`` re-ranks the holdout by a second hash before cutting it
+    ``second='shuffle'`` orders the holdout by a second hash before cutting it
     in half; ``second='position'`` cuts it in hash order.
     """
-    ranked, n = hash_rank(df, keys, seed)
-    train, val, _test = split_sizes(n, holdout)
-    tagged = ranked.withColumn("__hold", F.col("__rank") >= train)
+    train, val, _test = split_sizes(df.count(), holdout)
+    in_train = before_place(df, keys, train, seed)
     if second == "shuffle":
-        hold, _ = hash_rank(tagged.filter("__hold").drop("__rank"), keys, seed, salt="holdout")
-        rest = tagged.filter(~F.col("__hold"))
-        labelled_hold = hold.withColumn("split", F.when(F.col("__rank") < val, "validation").otherwise("test"))
-        labelled_rest = rest.withColumn("split", F.lit("train"))
-        out = labelled_rest.unionByName(labelled_hold)
+        in_validation = before_place(df.filter(~in_train), keys, val, seed, salt="holdout")
     else:
-        out = tagged.withColumn(
-            "split",
-            F.when(~F.col("__hold"), "train").when(F.col("__rank") < train + val, "validation").otherwise("test"),
-        )
-    return out.drop("__rank", "__hold")
+        in_validation = before_place(df, keys, train + val, seed)
+    return df.withColumn("split", F.when(in_train, "train").when(in_validation, "validation").otherwise("test"))

@@ -12,59 +12,35 @@ def _c(name: str):
     return F.col(f"`{name}`")
 
 
-def corr_pairs(df: DataFrame, pairs: list[tuple[str, str]], keys: list[str]) -> DataFrame:
+def corr_pairs(df: DataFrame, pairs: list[tuple[str, str]]) -> DataFrame:
     """``(a, b, n, r)``: Pearson correlation of each pair over rows where both are finite.
 
-    ``keys`` identify a row.  ``r`` is null when fewer than two such rows
-    remain or either side is constant over them; ``r(a, a)`` is exactly 1 for
-    a varying column.
+    ``r`` is null when fewer than two such rows remain or either side is
+    constant over them; ``r(a, a)`` is exactly 1 for a varying column.
 
-    The table is unpivoted once to ``(keys, column, value)`` with non-finite
-    values dropped; joining it with the small table of requested pairs and
-    then with itself on ``(keys, second column)`` yields one ``(x, y)``
-    record per row and pair where both are present.  One aggregate grouped by
-    pair gathers the sums of squares with Spark's ``regr_*`` functions, which
-    update means incrementally and avoid the cancellation of raw power sums.
-    Unordered pairs are computed once and mirrored.
+    Every row offers its values to each pair, and one aggregate takes them up
+    before anything is shuffled, so only one partial result per pair and task
+    moves.  Spark's ``regr_*`` functions update means incrementally and avoid
+    the cancellation of raw power sums.  Unordered pairs are computed once.
     """
-    spark = df.sparkSession
-    unique = []
-    seen = set()
-    for a, b in pairs:
-        if (a, b) not in seen and (b, a) not in seen:
-            seen.add((a, b))
-            unique.append((a, b))
-    cols = sorted({c for ab in unique for c in ab})
-    rid = [f"__key{i}" for i in range(len(keys))]
-    long = (
-        df.select(*[_c(k).alias(r) for k, r in zip(keys, rid)], *[nonfinite_to_null(_c(c).cast("double")).alias(c) for c in cols])
-        .unpivot(rid, cols, "col", "v")
-        .filter(F.col("v").isNotNull())
-    )
-    wanted_pairs = spark.createDataFrame(unique, "a string, b string")
-    first = long.join(wanted_pairs, long["col"] == wanted_pairs["a"]).select(*rid, "a", "b", F.col("v").alias("x"))
-    second = long.select(*rid, F.col("col").alias("b"), F.col("v").alias("y"))
-    xy = first.join(second, [*rid, "b"])
-    stats = xy.groupBy("a", "b").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"),
-        F.regr_sxy("y", "x").alias("sxy"),
-        (F.min("x") < F.max("x")).alias("x_varies"),
-        (F.min("y") < F.max("y")).alias("y_varies"),
+    asked: dict[tuple[str, str], list[tuple[str, str]]] = {}
+    for a, b in dict.fromkeys(pairs):
+        asked.setdefault((min(a, b), max(a, b)), []).append((a, b))
+    cols = sorted({c for ab in asked for c in ab})
+    values = df.select(*[nonfinite_to_null(_c(c).cast("double")).alias(c) for c in cols])
+    # A row of nulls, so that every pair has a result in an empty table too.
+    values = values.unionByName(df.sparkSession.range(1).select(*[F.lit(None).cast("double").alias(c) for c in cols]))
+    offers = F.array(*[F.struct(F.lit(i).alias("pair"), _c(a).alias("x"), _c(b).alias("y")) for i, (a, b) in enumerate(asked)])
+    stats = values.select(F.inline(offers)).groupBy("pair").agg(
+        F.regr_count("y", "x").alias("n"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"), F.regr_sxy("y", "x").alias("sxy")
     )
-    varying = (F.col("n") >= 2) & F.col("x_varies") & F.col("y_varies")
+    names = F.array(*[F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in both]) for both in asked.values()])
+    found = stats.select("n", "sxx", "syy", "sxy", F.inline(F.get(names, F.col("pair"))))
+    varying = (F.col("n") >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
     r = F.when(varying & (F.col("a") == F.col("b")), F.lit(1.0)).when(
-        varying, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
-    )
-    computed = wanted_pairs.join(stats, ["a", "b"], "left").select(
-        "a", "b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), r.alias("r")
-    )
-    mirrored = computed.unionByName(
-        computed.filter(F.col("a") != F.col("b")).select(F.col("b").alias("a"), F.col("a").alias("b"), "n", "r")
+        varying, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("sxy") / F.sqrt("sxx") / F.sqrt("syy")))
     )
-    requested = spark.createDataFrame([(a, b) for a, b in pairs], "a string, b string")
-    return requested.join(mirrored, ["a", "b"], "left").select("a", "b", "n", "r")
+    return found.select("a", "b", "n", r.alias("r"))
 
 
 def value_ranges(df: DataFrame, cols: list[str]) -> DataFrame:

@@ -20,8 +20,10 @@ from panelcast.operators.stats import corr_pairs
 from panelcast.operators.windows import expand_horizon, latest_window
 from panelcast.plans.features import forecast_frame, latest_windows, what_if_inputs
 from panelcast.plans.panel import PANEL_INPUTS, panel_table
-from panelcast.plans.training import TrainedModel, trained_model
+from panelcast.plans.sites import filled_table
+from panelcast.plans.training import TrainedModel, site_model, trained_model
 from panelcast.sources.model_io import load_model, save_model
+from panelcast.sources.spec_io import load_spec
 from panelcast.sources.store import materialized, run_path, table_path, write_parquet
 from panelcast.sources.tables import read_table, table_files
 
@@ -50,10 +52,11 @@ def what_if(panel: DataFrame, models: dict[str, TrainedModel], measures=READING_
     """
     parts = []
     for target, model in models.items():
-        inputs = what_if_inputs(panel, model.spec, measures, factor=factor)
-        scored = predict_frame(inputs.select("state_fips", "scenario", "x"), model.params, model.config)
-        base = scored.filter(F.col("scenario") == "baseline").select("state_fips", F.col("pred").alias("base"))
-        runs = scored.filter(F.col("scenario") != "baseline").join(base, "state_fips")
+        inputs = what_if_inputs(panel, model.spec, measures, factor=factor).select("state_fips", "scenario", "x")
+        # The baseline is picked before scoring: a filter after it would score every window twice.
+        baseline = F.col("scenario") == "baseline"
+        base = predict_frame(inputs.filter(baseline), model.params, model.config).select("state_fips", F.col("pred").alias("base"))
+        runs = predict_frame(inputs.filter(~baseline), model.params, model.config).join(base, "state_fips")
         deltas = runs.select(
             F.col("scenario").alias("pollutant"),
             F.lit(target).alias("target"),
@@ -88,7 +91,7 @@ def impact_report(deltas: DataFrame) -> DataFrame:
 def correlation_deltas(panel: DataFrame) -> DataFrame:
     """Stand-in scenario deltas: each measure's correlation with each target over the panel."""
     pairs = [(m, t) for m in READING_MEASURES for t in ["resp_rate", "cardio_rate"]]
-    r = corr_pairs(panel, pairs, ["state_fips", "year"])
+    r = corr_pairs(panel, pairs)
     return r.select(F.col("a").alias("pollutant"), F.col("b").alias("target"), F.col("r").alias("avg_delta"))
 
 
@@ -231,3 +234,28 @@ def model_roundtrip_job(spark: SparkSession, base_dir: str) -> DataFrame:
         )
         parts.append(cmp)
     return parts[0].unionByName(parts[1])
+
+
+def site_forecast(filled: DataFrame, params: dict, config, spec: FeatureSpec, target: str = "no2_mean") -> DataFrame:
+    """``site_id, month, pred_<target>``: the months after each site's last one, in the readings' own unit."""
+    windows = latest_window(filled, "site_id", "month", scaled_array(spec), config.lookback, last_name="last_month")
+    steps = predict_frame(windows, params, config).select("site_id", "last_month", F.posexplode("pred").alias("step", "pred"))
+    stat = spec.get(target)
+    return steps.select(
+        "site_id",
+        F.add_months("last_month", F.col("step") + 1).alias("month"),
+        (F.col("pred") * stat.scale + stat.mean).alias(f"pred_{target}"),
+    )
+
+
+def forecast_site_no2_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nitrogen dioxide of the next five months at every site, by the stored site model; written as a table.
+
+    Without a model, because the readings never vary, there are no rows.
+    """
+    path = site_model(spark, base_dir)
+    spec = load_spec(spark, f"{path}/spec")
+    if spec.get("no2_mean") is None:
+        return spark.createDataFrame([], "site_id bigint, month date, pred_no2_mean double")
+    found = site_forecast(filled_table(spark, base_dir), *load_model(spark, f"{path}/final"), spec)
+    return write_parquet(found, table_path(spark, base_dir, "site_no2_forecast"))

@@ -32,12 +32,12 @@ def outcome_columns(panel: DataFrame) -> list[str]:
 
 def pollutant_health_correlations(panel: DataFrame) -> DataFrame:
     pairs = [(d, o) for d in driver_columns(panel) for o in outcome_columns(panel)]
-    return corr_pairs(panel, pairs, ["state_fips", "year"]).select(F.col("a").alias("driver"), F.col("b").alias("outcome"), "n", "r")
+    return corr_pairs(panel, pairs).select(F.col("a").alias("driver"), F.col("b").alias("outcome"), "n", "r")
 
 
 def panel_correlation_matrix(panel: DataFrame) -> DataFrame:
     cols = numeric_columns(panel)
-    return corr_pairs(panel, [(a, b) for a in cols for b in cols], ["state_fips", "year"]).select("a", "b", "r")
+    return corr_pairs(panel, [(a, b) for a in cols for b in cols]).select("a", "b", "r")
 
 
 def state_year_grid(panel: DataFrame, value: str, years: list[int]) -> DataFrame:

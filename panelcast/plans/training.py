@@ -248,20 +248,27 @@ def site_samples(filled: DataFrame, spec: FeatureSpec, target: str = "no2_mean")
     return windows.select("site_id", "anchor_month", "x", "y")
 
 
-def train_site_forecaster(spark: SparkSession, filled: DataFrame, run_dir: str, target: str = "no2_mean") -> DataFrame:
-    """Train the site forecaster and return validation/test metrics beside the last-value forecast's."""
+def train_site_forecaster(spark: SparkSession, filled: DataFrame, path: str, target: str = "no2_mean") -> DataFrame:
+    """Train the site forecaster and return validation/test metrics beside the last-value forecast's.
+
+    The model, its spec and the metrics are stored under ``path``.  When the
+    target never varies there is nothing to train, and the metrics are empty.
+    """
     from panelcast.operators.scaling import fit_spec
 
     spec = fit_spec(filled, READING_MEASURES, median_method="distributed")
+    save_spec(spec, spark, f"{path}/spec")
     if spec.get(target) is None:
-        return spark.createDataFrame([], "split string, n_samples bigint, mae double, rmse double, r2 double, "
-                                         "persistence_mae double, persistence_rmse double")
+        nothing = spark.createDataFrame([], "split string, n_samples bigint, mae double, rmse double, r2 double, "
+                                            "persistence_mae double, persistence_rmse double")
+        return write_parquet(nothing, f"{path}/metrics")
     keys = ["site_id", "anchor_month"]
     windows = site_samples(filled, spec, target).persist()
-    samples = write_parquet(split_samples(windows, keys, seed=SEED), f"{run_dir}/samples")
+    samples = write_parquet(split_samples(windows, keys, seed=SEED), f"{path}/samples")
     windows.unpersist()
     cfg = ModelConfig(n_features=len(spec.features), shards=SITE_SHARDS, **SITE_MODEL)
-    fit = fit_forecaster(spark, samples, cfg, f"{run_dir}/fit", keys)
+    fit = fit_forecaster(spark, samples, cfg, run_path(spark, "site-no2"), keys)
+    save_model(spark, fit.params, cfg, f"{path}/final")
     metrics = split_metrics(samples, fit.params, cfg)
     pos = spec.index(target) + 1
     held = samples.filter(F.col("split").isin("validation", "test"))
@@ -269,11 +276,21 @@ def train_site_forecaster(spark: SparkSession, filled: DataFrame, run_dir: str,
     base = regression_metrics(last, "y", "pred", by=["split"]).select(
         "split", F.col("mae").alias("persistence_mae"), F.col("rmse").alias("persistence_rmse")
     )
-    return metrics.join(base, "split", "left")
+    return write_parquet(metrics.join(base, "split", "left"), f"{path}/metrics")
 
 
-def train_site_no2_forecaster_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Train a nitrogen-dioxide forecaster on the site-month panel across data-parallel shards."""
+def site_model(spark: SparkSession, base_dir: str, refresh: bool = False) -> str:
+    """Folder of the stored site forecaster of ``base_dir``, trained first when missing or stale."""
     from panelcast.plans.sites import filled_table
 
-    return train_site_forecaster(spark, filled_table(spark, base_dir), run_path(spark, "site-no2"))
+    path = model_dir(spark, base_dir, "site_no2")
+    stamp = input_stamp(spark, table_files(base_dir, ["pollution_readings"]), MODEL_VERSION)
+    if refresh or not is_fresh(spark, path, stamp):
+        train_site_forecaster(spark, filled_table(spark, base_dir), path)
+        mark_fresh(spark, path, stamp)
+    return path
+
+
+def train_site_no2_forecaster_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train a nitrogen-dioxide forecaster on the site-month panel across data-parallel shards."""
+    return read_stored(spark, f"{site_model(spark, base_dir, refresh=True)}/metrics")

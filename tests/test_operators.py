@@ -123,7 +123,7 @@ def test_regression_metrics_two_levels(spark):
 def test_correlation_pairs(spark):
     rows = [(1, 1.0, 1.0, 4.0), (2, 2.0, None, 4.0), (3, 3.0, 2.0, 4.0), (4, 5.0, 9.0, 4.0), (5, float("inf"), 3.0, 4.0)]
     df = spark.createDataFrame(rows, "k int, x double, y double, c double")
-    got = {(r.a, r.b): (r.n, r.r) for r in corr_pairs(df, [("x", "y"), ("y", "x"), ("x", "c"), ("x", "x"), ("c", "c")], ["k"]).collect()}
+    got = {(r.a, r.b): (r.n, r.r) for r in corr_pairs(df, [("x", "y"), ("y", "x"), ("x", "c"), ("x", "x"), ("c", "c")]).collect()}
     assert got[("x", "y")][0] == 3
     assert math.isclose(got[("x", "y")][1], np.corrcoef([1, 3, 5], [1, 2, 9])[0, 1])
     assert got[("y", "x")] == got[("x", "y")]

@@ -48,3 +48,9 @@ def test_reading_scan_prunes_columns_and_pushes_filters(spark, small_dir):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "reading_date" in line][0]
     assert "address" not in scan and "city" not in scan and "county" not in scan
     assert "IsNotNull(state)" in scan
+
+
+def test_correlations_need_no_join(spark, small_dir):
+    from panelcast.operators.stats import corr_pairs
+
+    assert "Join" not in physical_plan(corr_pairs(spark.range(9).selectExpr("id * 1.0 x", "id % 3 y"), [("x", "y"), ("x", "x")]))

@@ -130,3 +130,25 @@ def test_shards_are_read_in_batches_and_summed_in_groups(spark, scratch_dir, mon
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     assert len(batched.history) == 2 and all(np.isfinite(h["loss"]) for h in batched.history)
+
+
+def test_site_forecast_continues_each_site_by_months(spark):
+    import datetime
+
+    from panelcast.model.lstm import init_params
+    from panelcast.operators.scaling import FeatureSpec, FeatureStat
+    from panelcast.plans.forecast import site_forecast
+
+    # Made-up months: two equal sites, one with an infinite and a missing value, one too short to forecast.
+    months = [datetime.date(2020 + m // 12, m % 12 + 1, 1) for m in range(3, 13)]
+    rows = [(s, m, float(k), 1.0 * k) for s in (1, 2) for k, m in enumerate(months)]
+    rows += [(3, m, float("inf") if k == 9 else float(k), None) for k, m in enumerate(months)]
+    rows += [(4, m, 1.0, 1.0) for m in months[:3]]
+    filled = spark.createDataFrame(rows, "site_id long, month date, no2_mean double, o3_mean double")
+    spec = FeatureSpec((FeatureStat("no2_mean", 4.0, 5.0, 2.0), FeatureStat("o3_mean", 1.0, 1.0, 3.0)))
+    cfg = ModelConfig(n_features=2, hidden1=4, hidden2=4, dense=4, horizon=5, lookback=8)
+    found = site_forecast(filled, init_params(cfg), cfg, spec).orderBy("site_id", "month").collect()
+    assert [r.site_id for r in found] == [1] * 5 + [2] * 5 + [3] * 5
+    assert [str(r.month) for r in found[:5]] == [f"2021-0{m}-01" for m in range(2, 7)]
+    values = [r.pred_no2_mean for r in found]
+    assert values[:5] == values[5:10] and np.isfinite(values).all()
