@@ -182,7 +182,7 @@ class TextDecoder:
     def feed(self, token: str) -> str:
         ends = bool(self.word_end) and token.endswith(self.word_end)
         letters = token[: -len(self.word_end)] if ends else token
-        return self.utf8.decode(bytes(self.bytes[c] for c in letters)) + " " * ends
+        return self.utf8.decode(bytes([self.bytes[c] for c in letters])) + " " * ends
 
     def finish(self) -> str:
         return self.utf8.decode(b"", True)
@@ -201,17 +201,26 @@ class WordTokenizer:
         self.pieces = regex.compile(pattern).findall
         self.letters = byte_letters()
         self.at_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
+        self.known_pieces = Remembered(self._encode_piece, REMEMBERED_WORDS)
         self.known = Remembered(self._encode_word, REMEMBERED_WORDS)
-
-    def _encode_word(self, word: str) -> tuple[str, str, str]:
-        """The ids of a word's tokens and their spellings, both joined by a space, and the text they decode to."""
-        tokens = []
-        for piece in [word] if word.isalpha() else self.pieces(word):
-            letters = piece if piece.isascii() and piece.isprintable() else "".join([self.letters[b] for b in piece.encode()])
-            tokens += self.encoder.encode_word(letters)
+        self.decoded = Remembered(self._decode, REMEMBERED_WORDS)
+
+    def _encode_piece(self, piece: str) -> tuple[str, str]:
+        """The ids of a piece's tokens and their spellings, both joined by a space."""
+        letters = piece if piece.isascii() and piece.isprintable() else "".join([self.letters[b] for b in piece.encode()])
+        tokens = self.encoder.encode_word(letters)
+        return " ".join([str(self.vocabulary[t]) for t in tokens]), " ".join(tokens)
+
+    def _encode_word(self, word: str) -> tuple[str, str]:
+        """The same for a word, which marks and digits split into pieces."""
+        if word.isalpha():
+            return self.known_pieces[word]
+        ids, spellings = zip(*[self.known_pieces[p] for p in self.pieces(word)])
+        return " ".join(ids), " ".join(spellings)
+
+    def _decode(self, spellings: str) -> str:
         decoder = TextDecoder(self.encoder.word_end)
-        text = "".join([decoder.feed(t) for t in tokens]) + decoder.finish()
-        return " ".join([str(self.vocabulary[t]) for t in tokens]), " ".join(tokens), text
+        return "".join([decoder.feed(t) for t in spellings.split(" ")]) + decoder.finish()
 
     def _words(self, text: str) -> list[str]:
         if not text.isascii():
@@ -219,8 +228,8 @@ class WordTokenizer:
         text = text.lower()
         return _WORD.findall(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
 
-    def entries(self, text: str) -> list[tuple[str, str, str]]:
-        """Ids, spellings and decoded text of every word, in order."""
+    def entries(self, text: str) -> list[tuple[str, str]]:
+        """Ids and spellings of every word, in order."""
         if self.at_special and "<|" in text:
             parts = self.at_special.split(text)
         else:
@@ -228,12 +237,18 @@ class WordTokenizer:
         entries = []
         for part in parts:
             if part in self.special:
-                entries.append((str(self.special[part]), part, part))
+                entries.append((str(self.special[part]), part))
             else:
                 entries += map(self.known.__getitem__, self._words(part))
         self.known.trim()
+        self.known_pieces.trim()
         return entries
 
+    def text(self, entries: list[tuple[str, str]]) -> str:
+        """What the tokens of some entries decode to."""
+        self.decoded.trim()
+        return "".join([self.decoded[e[1]] for e in entries])
+
     def encode(self, text: str) -> tuple[int, str, str]:
         """The number of tokens, their ids and their spellings, both joined by a space."""
         entries = self.entries(text)
@@ -259,7 +274,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         for batch in batches:
             for row, text in enumerate(text_bytes(batch.column("text"))):
                 entries = tokenizer.entries(text.decode("utf-8", "replace"))
-                ids, decoded = " ".join([e[0] for e in entries]), "".join([e[2] for e in entries])
+                ids, decoded = " ".join([e[0] for e in entries]), tokenizer.text(entries)
                 numbers = pa.array([np.fromstring(ids, np.int32, sep=" ")], pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id").slice(row, 1), numbers, pa.array([decoded.rstrip(" ")])], names=["doc_id", "ids", "decoded"]
