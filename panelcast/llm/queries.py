@@ -24,7 +24,7 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     docs = read_table(spark, base_dir, "documents")
     found = pii.find_personal_data(docs, pii.learn_spans(docs))
     text = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
-    counts = [F.size(F.filter("strict", lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
+    counts = [F.size(F.filter("strict", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in pii.KINDS]
     return found.select("doc_id", *counts, F.sha2(text("strict"), 256).alias("base_sha256"), text("spans").alias("spans"))
 
 

@@ -210,3 +210,19 @@ def test_toxicity_on_held_out_texts(spark, odd_docs, no_docs):
     assert toxicity.drop_toxic(docs, model).columns == docs.columns
     nothing = toxicity.learn_toxicity(no_docs, truth.limit(0))
     assert toxicity.score_toxicity(odd_docs, nothing).where("score > 0.01").count() == 0
+
+
+def test_personal_data_job_counts_and_digests_strict_spans(spark, small_dir):
+    from panelcast.llm.queries import personal_data
+    from panelcast.sources.tables import read_table
+
+    texts = {r.doc_id: r.text or "" for r in read_table(spark, small_dir, "documents").collect()}
+    rows = personal_data(spark, small_dir).collect()
+    assert sorted(r.doc_id for r in rows) == sorted(texts)
+    assert sum(r.n_email for r in rows) > 0
+    for r in rows:
+        strict = pii.strict_spans(texts[r.doc_id])
+        told = [f"{kind}:{a}:{b}" for a, b, kind in strict]
+        assert (r.n_email, r.n_ip, r.n_card, r.n_phone) == tuple(sum(s[2] == k for s in strict) for k in pii.KINDS)
+        assert r.base_sha256 == hashlib.sha256(",".join(told).encode()).hexdigest()
+        assert set(told) - {""} <= set(r.spans.split(","))
