@@ -97,24 +97,21 @@ class SeedIndex:
             maybe = here[(found >> np.uint64(44)).astype(np.int64)]
             at, found = at[maybe], found[maybe]
             low, high = np.searchsorted(hashes, found), np.searchsorted(hashes, found, side="right")
-            for p, a, b in zip(at[high > low], low[high > low], high[high > low]):
-                lined_up.update((int(p - place[x]), int(item[x])) for x in range(a, b))
+            hit = high > low
+            # The seed tells the text: where the item would begin may lie texts before it.
+            for t, p, a, b in zip(np.searchsorted(ends, at[hit], side="right").tolist(), at[hit], low[hit], high[hit]):
+                lined_up.update((t, int(p - place[x]), int(item[x])) for x in range(a, b))
         best: dict[tuple[int, int], tuple] = {}
-        for shift, k in lined_up:
+        for t, shift, k in lined_up:
             item_id, words = self.items[k]
-            text = int(np.searchsorted(ends, shift + 0 if shift >= 0 else 0, side="right"))
-            # A passage may begin before its document does; the seed then lies in the next text.
-            for t in (text, text + 1):
-                if t >= len(texts):
-                    continue
-                begin = int(ends[t - 1]) if t else 0
-                first, last = max(shift, begin), min(shift + len(words), int(ends[t]) - len(gap))
-                stretch = _alike(ids[first:last] == words[first - shift : last - shift]) if last > first else None
-                if stretch and stretch[1] - stretch[0] >= min(MIN_WORDS, len(words)):
-                    a, b, share = stretch
-                    row = (t, item_id, first + a - begin, first + a - shift, b - a, share)
-                    if (t, k) not in best or row[4] * row[5] > best[t, k][4] * best[t, k][5]:
-                        best[t, k] = row
+            begin = int(ends[t - 1]) if t else 0
+            first, last = max(shift, begin), min(shift + len(words), int(ends[t]) - len(gap))
+            stretch = _alike(ids[first:last] == words[first - shift : last - shift])
+            if stretch and stretch[1] - stretch[0] >= min(MIN_WORDS, len(words)):
+                a, b, share = stretch
+                row = (t, item_id, first + a - begin, first + a - shift, b - a, share)
+                if (t, k) not in best or row[4] * row[5] > best[t, k][4] * best[t, k][5]:
+                    best[t, k] = row
         return sorted(best.values())
 
 

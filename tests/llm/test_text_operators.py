@@ -99,6 +99,14 @@ def test_seeds_find_passages_with_swapped_words(spark, odd_docs, no_docs):
     assert decontaminate.benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
 
 
+def test_a_passage_is_found_whatever_texts_precede_it():
+    item = [f"item{i}" for i in range(60)]
+    leak = " ".join(item[25:55]).encode()
+    index = decontaminate.SeedIndex([(7, " ".join(item).encode())])
+    for before in ([], [b"w " * 100, b"w"], [b"", b"w", b"w w", b""]):
+        assert index.overlaps([*before, leak, b"w"]) == [(len(before), 7, 0, 25, 30, 1.0)]
+
+
 def test_masks_find_thirteen_words_with_two_swaps():
     for a in range(13):
         for b in range(13):
