@@ -36,7 +36,7 @@ from panelcast.sources.spec_io import load_spec, save_spec
 from panelcast.sources.store import input_stamp, is_fresh, mark_fresh, read_stored, run_path, table_path, write_parquet
 from panelcast.sources.tables import table_files
 
-MODEL_VERSION = "forecaster-3"
+MODEL_VERSION = "forecaster-4"
 #: Data-parallel shards of the regional models and of the site model.  More
 #: shards train on more machines at once and average more often relative to
 #: their steps; set them by the cluster, not by the data.
@@ -227,10 +227,6 @@ def resume_training_from_checkpoint_job(spark: SparkSession, base_dir: str, inte
 
 # Site-level forecaster -----------------------------------------------------
 
-# A smaller network than the regional one: the site panel has many more,
-# shorter-lived series, so training runs several data-parallel shards.
-SITE_MODEL = {"hidden1": 32, "hidden2": 16, "dense": 32, "epochs": 10}
-
 
 def site_samples(filled: DataFrame, spec: FeatureSpec, target: str = "no2_mean") -> DataFrame:
     """Scaled lookback windows of the filled site-month panel, predicting ``target``.
@@ -266,7 +262,7 @@ def train_site_forecaster(spark: SparkSession, filled: DataFrame, path: str, tar
     windows = site_samples(filled, spec, target).persist()
     samples = write_parquet(split_samples(windows, keys, seed=SEED), f"{path}/samples")
     windows.unpersist()
-    cfg = ModelConfig(n_features=len(spec.features), shards=SITE_SHARDS, **SITE_MODEL)
+    cfg = ModelConfig(n_features=len(spec.features), shards=SITE_SHARDS)
     fit = fit_forecaster(spark, samples, cfg, run_path(spark, "site-no2"), keys)
     save_model(spark, fit.params, cfg, f"{path}/final")
     metrics = split_metrics(samples, fit.params, cfg)

@@ -105,13 +105,17 @@ def test_trained_model_beats_last_value_on_a_signal(spark, scratch_dir):
 
 
 def test_site_forecaster_beats_persistence_on_held_out_sites(spark, data_dir):
-    from panelcast.plans.training import train_site_no2_forecaster_job
+    from panelcast.plans.training import site_model, train_site_no2_forecaster_job
 
     rows = {r.split: r for r in train_site_no2_forecaster_job(spark, data_dir).collect()}
     assert set(rows) == {"validation", "test"}
     for r in rows.values():
         assert r.n_samples > 0
         assert r.mae < r.persistence_mae
+    # The site model is the same network as the regional ones, trained as long.
+    _params, cfg = load_model(spark, f"{site_model(spark, data_dir)}/final")
+    full = ModelConfig(n_features=cfg.n_features)
+    assert (cfg.hidden1, cfg.hidden2, cfg.dense, cfg.epochs) == (full.hidden1, full.hidden2, full.dense, full.epochs)
 
 
 def test_shards_are_read_in_batches_and_summed_in_groups(spark, scratch_dir, monkeypatch):
