@@ -3,8 +3,8 @@
 Counts are discounted by Good-Turing estimates, and what a context loses goes
 to the words not seen after it, in the proportion of their own frequency, with
 a backoff weight that makes each context's probabilities sum to one.  All words
-that the training texts lack are one outcome, ``unknown``.  Pairs below
-``MIN_COUNT`` are left to backoff, as Katz proposed.
+that the training texts lack are one outcome, ``unknown``.  Every pair that was
+seen has a probability of its own, also one seen once.
 
 The counts are stored tables that grow with the texts.  A score is a sum over
 words and pairs: each word adds its own log probability and its backoff weight
@@ -30,8 +30,6 @@ from panelcast.llm.common import map_arrow, text_bytes, written
 
 #: Share of the training tokens from which a word or pair is held in memory.
 MIN_SHARE = 2.0**-22
-#: Times that a pair must have been seen to have a probability of its own.
-MIN_COUNT = 2
 #: Counts up to which Good-Turing estimates are used; larger counts are reliable as they are.
 RELIABLE = 5
 #: The token that ends every text and is the context of the first word: the hash of a space, which no word has.
@@ -81,7 +79,7 @@ def _count_of_counts(counts: DataFrame) -> dict[int, int]:
 @dataclass
 class KatzModel:
     words: DataFrame  # word (hash), n, log_p, log_backoff
-    pairs: DataFrame  # a, b (hashes), n, log_p
+    pairs: DataFrame  # a, b (hashes), n, log_p; joined from the counts when asked for
     rare: DataFrame  # key, word_count (null for a pair), value: what is not in memory
     n_tokens: int
     n_words: int
@@ -123,10 +121,10 @@ def _count(batches):
         )
 
 
-def fit_katz(docs: DataFrame, min_share: float = MIN_SHARE, min_count: int = MIN_COUNT) -> KatzModel:
+def fit_katz(docs: DataFrame, min_share: float = MIN_SHARE) -> KatzModel:
     """Count the words and pairs of all texts of ``docs``; a null text counts as empty."""
     both = map_arrow(docs.select("text"), _count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n"))
-    both = written(both.where(F.col("b").isNull() | (F.col("n") >= min_count)), "counts")
+    both = written(both, "counts")
     counts, pairs = both.where("b is null").select(F.col("a").alias("word"), "n"), both.where("b is not null")
     n_tokens, n_words = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     # One more than the tokens: the outcome `unknown` keeps a share even if every count is reliable.
@@ -148,11 +146,11 @@ def fit_katz(docs: DataFrame, min_share: float = MIN_SHARE, min_count: int = MIN
     pairs = pairs.join(context, "a").join(follower, "b").select(
         "a", "b", "n", log_p.alias("log_p"), (log_p - F.col("log_backoff") - F.col("b_log_p")).alias("value")
     )
-    pairs = written(pairs, "pairs")
+    # There are nearly as many pairs as tokens: only what a lookup needs is stored.
+    pair_rows = written(pairs.select(pair_hash(F.col("a"), F.col("b")).alias("key"), "n", F.lit(None).cast("long").alias("word_count"), "value"), "pairs")
 
     floor = max(1, int(np.ceil(n_tokens * min_share)))
     word_rows = words.select(F.col("word").alias("key"), "n", F.col("n").alias("word_count"), (F.col("log_p") + F.col("log_backoff")).alias("value"))
-    pair_rows = pairs.select(pair_hash(F.col("a"), F.col("b")).alias("key"), "n", F.lit(None).cast("long").alias("word_count"), "value")
     held = [rows.where(F.col("n") >= floor).select("key", "n", "value").toArrow().sort_by("key") for rows in (word_rows, pair_rows)]
     column = lambda table, name: table[name].to_numpy()
     return KatzModel(

@@ -199,6 +199,13 @@ def test_katz_scores_and_probabilities(spark, odd_docs, no_docs, min_share):
     assert katz.score_katz(odd_docs, katz.fit_katz(no_docs)).where("n_known > 0").count() == 0
 
 
+def test_katz_keeps_pairs_seen_once(spark):
+    texts = ["a b a b a c", "a b d", "d c"]
+    model = katz.fit_katz(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    tokens = [katz.END] + [w for t in texts for w in katz.token_hashes(t.encode()).tolist()]
+    assert {(r.a, r.b): r.n for r in model.pairs.collect()} == Counter(zip(tokens, tokens[1:]))
+
+
 def test_toxicity_on_held_out_texts(spark, odd_docs, no_docs):
     rng = random.Random(6)
     plain, rude = [f"word{i}" for i in range(300)], ["nasty", "vile", "rotten", "awful"]
