@@ -120,6 +120,12 @@ def test_strict_spans():
     ] or pii.strict_spans(text)[0][2] == "email"
 
 
+@pytest.mark.parametrize("address", ["john at example.com", "john at example[dot]com", "john AT example dot com", "john(at)example.com"])
+def test_every_loose_address_is_proposed(address):
+    # Made-up addresses.
+    assert (6, 6 + len(address), "email") in pii.proposals(f"write {address}, please")
+
+
 def test_personal_data_of_odd_rows(spark, odd_docs, no_docs):
     # Made-up people and numbers.
     rows = [(i, f"note {i}: write to user{i}@mail{i}.example.com or call +1 (415) 555-{1000 + i} from 10.0.{i % 200}.7 please", "s", None) for i in range(300)]
