@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -31,6 +32,34 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return write_parquet(df, run_path(df.sparkSession, name))
 
 
+def ordered_digests(df: DataFrame, key: str, order: list[str], text: str, separator: str = "") -> DataFrame:
+    """``key, sha256``: the digest of each key's texts, joined by ``separator`` in the given order.
+
+    A digest must see all bytes in turn, so the rows of a key are read by one
+    task; it holds one batch of them at a time.  A null text counts as empty.
+    """
+
+    def run(batches):
+        now, digest = None, None
+        for batch in batches:
+            done = []
+            for k, said in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
+                if digest is None or k != now:
+                    if digest is not None:
+                        done.append((now, digest.hexdigest()))
+                    now, digest = k, hashlib.sha256(said)
+                else:
+                    digest.update(between + said)
+            if done:
+                yield pa.record_batch([pa.array([d[0] for d in done], batch.schema.field(0).type), [d[1] for d in done]], names=[key, "sha256"])
+        if digest is not None:
+            yield pa.record_batch([pa.array([now], batch.schema.field(0).type), [digest.hexdigest()]], names=[key, "sha256"])
+
+    between = separator.encode()
+    rows = df.repartition(key).sortWithinPartitions(key, *order).select(key, text)
+    return map_arrow(rows, run, f"`{key}` {df.schema[key].dataType.simpleString()}, sha256 string")
+
+
 class Remembered(dict):
     """Results of a function by argument, holding at most twice ``limit`` of them.
 

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm import bpe_stream, decontaminate, katz, nearest, perspectives, pii, simhash, token_files, toxicity
+from panelcast.llm import bpe_stream, decontaminate, exact_search, katz, nearest, perspectives, pii, simhash, token_files, toxicity
 from panelcast.llm.common import written
 from panelcast.sources.tables import read_table
 
@@ -79,6 +79,14 @@ def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     return nearest.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
 
 
+def highest_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five highest inner products for every fiftieth embedding, its numbers rounded down to steps of 1/256."""
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = read_table(spark, base_dir, "embeddings").where(finite).select("vec_id", steps.alias("embedding"))
+    return exact_search.exact_top_k(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
 def chat_perspectives(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every conversation as each of its speakers sees it."""
     return perspectives.render_perspectives(read_table(spark, base_dir, "conversations"))

@@ -1,7 +1,9 @@
 """Operators on vectors, conversations and URL lists."""
 
 import numpy as np
+import pytest
 
+from panelcast.llm import exact_search
 from panelcast.llm.nearest import nearest
 from panelcast.llm.perspectives import render_perspectives
 from panelcast.llm.url_lists import listed_fetches
@@ -50,3 +52,24 @@ def test_lists_count_at_the_time_of_the_fetch(spark):
     assert len(got) == 10
     assert lists == {1: ([], None), 2: (["spam"], "bad.example"), 3: (["adult", "spam"], "x.bad.example"), 4: ([], None), 5: (["spam"], "bad.example"),
                      6: ([], None), 7: ([], None), 8: ([], None), 9: (["spam"], "both.example")}
+
+
+@pytest.mark.parametrize("size", [40, 900])
+def test_highest_products_against_all_pairs(spark, monkeypatch, size):
+    monkeypatch.setattr(exact_search, "BLOCK", 300)
+    monkeypatch.setattr(exact_search, "QUERY_BLOCK", 7)
+    rng = np.random.default_rng(2)
+    x = rng.integers(-9, 10, size=(size, 12))
+    x[20:30] = x[3]  # ties
+    x[11] = 0
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(0, x[0].tolist()), (5000, None), (5001, [None] * 12), (None, [1] * 12), (5002, [50]), (5003, [])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<bigint>")
+    got = exact_search.exact_top_k(table, table.where("vec_id % 10 = 0 or vec_id = 11"), k=5).collect()
+    padded = {i: v for i, v in enumerate(x)} | {5002: np.array([50] + [0] * 11), 5003: np.zeros(12, int)}
+    for q in [*range(0, size, 10), 11]:
+        want = sorted((-int(v @ padded[q]), i) for i, v in padded.items() if i != q)[:5]
+        assert [(r.rank, r.vec_id, r.score) for r in sorted(got, key=lambda r: r.rank) if r.query_id == q] == [(n + 1, i, -s) for n, (s, i) in enumerate(want)]
+    assert len(got) == 5 * (size // 10 + 1)
+    few = table.where("vec_id in (1, 2, 20)")
+    assert exact_search.exact_top_k(few, few.where("vec_id = 20")).count() == 2
+    assert exact_search.exact_top_k(table.limit(0), table.limit(0)).count() == 0
