@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from panelcast.config import AQI_OPTIONAL, AQI_REQUIRED, SPINE_COLUMNS, SPINE_MEASURES, UNKNOWN_ABBR, UNKNOWN_CODE
 from panelcast.functions.text import split_header
 from panelcast.operators.aggregate import mean_skipping
+from panelcast.operators.columns import cast_columns
+from panelcast.sources.csv_io import header_lines, scan_csv_files
 from panelcast.sources.store import table_path, write_parquet
 from panelcast.sources.tables import read_table
 
@@ -132,13 +134,8 @@ COUNTY_HEADER_COLUMNS = {
     "state": "state",
     "county": "county",
     "year": "year",
-    "days with aqi": "days_with_aqi",
-    "good days": "good_days",
-    "moderate days": "moderate_days",
-    "unhealthy days": "unhealthy_days",
-    "max aqi": "max_aqi",
-    "90th percentile aqi": "p90_aqi",
     "median aqi": "median_aqi",
+    "days with aqi": "days_with_aqi",
     "pm2.5": "pm25",
     "ozone": "ozone",
     "co": "co",
@@ -146,31 +143,17 @@ COUNTY_HEADER_COLUMNS = {
 }
 
 
-def county_files(spark: SparkSession, paths: list[str]) -> tuple[DataFrame, DataFrame]:
-    """``(files, rows)`` from raw county CSV files whose headers differ in case, padding and order.
+def county_files(spark: SparkSession, paths: list[str], null: str = "NA") -> tuple[DataFrame, DataFrame]:
+    """``(files, rows)`` from raw county CSV files whose headers differ in case, padding, order and presence.
 
-    ``files`` has one ``(file_name, header_line)`` row per file; ``rows`` has
-    every file's rows under canonical column names, read per header layout
-    and unioned by name, with ``file_name`` the file's base name.
+    ``files`` has one ``(file_name, header_line)`` row per file, ``rows`` every
+    file's rows under canonical column names; ``file_name`` is the base name.
     """
-    from panelcast.sources.csv_io import header_lines, scan_csv_files
-
-    base_name = F.regexp_extract("file_path", r"([^/]+)$", 1)
-    files = header_lines(spark, paths).select(base_name.alias("file_name"), "header_line")
-    raw = scan_csv_files(spark, paths)
-    present = {c: COUNTY_HEADER_COLUMNS[c] for c in raw.columns if c in COUNTY_HEADER_COLUMNS}
-    rows = raw.withColumnsRenamed(present).withColumn("file_name", base_name)
-    wanted = ["file_name", "state", "county", "year", "median_aqi", "days_with_aqi", "pm25", "ozone", "co", "no2"]
-    typed = {
-        c: (F.col(c).cast("string") if c in ("state", "county") else F.col(c).cast("int") if c == "year" else F.col(c).cast("double"))
-        for c in wanted[1:]
-        if c in rows.columns
-    }
-    rows = rows.withColumns(typed)
-    for c in wanted:
-        if c not in rows.columns:
-            rows = rows.withColumn(c, F.lit(None).cast("string" if c in ("state", "county") else "double"))
-    return files, rows.select(*wanted)
+    base_name = F.url_decode(F.regexp_extract("file_path", r"([^/]+)$", 1)).alias("file_name")
+    files = header_lines(spark, paths).select(base_name, "header_line")
+    types = {name: "string" if name in ("state", "county") else "double" for name in COUNTY_HEADER_COLUMNS}
+    rows = scan_csv_files(spark, paths, types, null).withColumnsRenamed(COUNTY_HEADER_COLUMNS)
+    return files, cast_columns(rows, {"year": "int"}).select(base_name, *COUNTY_HEADER_COLUMNS.values())
 
 
 def spine_from_csv_files(spark: SparkSession, paths: list[str], region_codes: DataFrame, on_missing: str = "skip") -> DataFrame:

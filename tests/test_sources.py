@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from helpers import assert_same, to_pandas
 from panelcast.plans.health import cardio_state_year
 from panelcast.plans.reports import panel_csv_export
-from panelcast.sources.csv_io import scan_csv, scan_csv_files, scan_csv_locale
+from panelcast.sources.csv_io import header_lines, scan_csv, scan_csv_files, scan_csv_locale
 from panelcast.sources.geojson import scan_geojson
+from panelcast.sources.store import read_stored
 from panelcast.sources.tables import read_table
 
 
@@ -35,11 +36,33 @@ def test_csv_files_with_reordered_headers(spark, scratch_dir):
         f.write("a,b\n1,2\n")
     with open(f"{scratch_dir}/b.csv", "w") as f:
         f.write("b,a,c\n20,10,30\n")
-    df = scan_csv_files(spark, [f"{scratch_dir}/a.csv", f"{scratch_dir}/b.csv"])
+    df = scan_csv_files(spark, [f"{scratch_dir}/a.csv", f"{scratch_dir}/b.csv"], {"a": "int", "b": "int", "c": "int"})
     got = sorted((r.a, r.b, r.c) for r in df.collect())
     assert got == [(1, 2, None), (10, 20, 30)]
 
 
+def test_csv_files_keep_text_as_written(spark, scratch_dir):
+    # Made-up files: codes with leading zeros in one and words in the other, padded and quoted cells, an empty file.
+    texts = {"a b.csv": ' Code ,note\n01,"x, ""y"""\nNA, z \n', "c.csv": "NOTE,CODE,extra\n,US,007\n\"\",02\n", "none.csv": "", "head.csv": "code\n"}
+    for name, text in texts.items():
+        with open(f"{scratch_dir}/{name}", "w") as f:
+            f.write(text)
+    paths = [f"{scratch_dir}/{name}" for name in texts]
+    df = scan_csv_files(spark, paths)
+    assert df.columns == ["file_path", "code", "extra", "note"]
+    assert {tuple(r[1:]) for r in df.collect()} == {("01", None, 'x, "y"'), (None, None, " z "), ("US", "007", None), ("02", None, "")}
+    headers = {r.file_path.rsplit("/", 1)[1]: r.header_line for r in header_lines(spark, paths).collect()}
+    assert headers == {"a%20b.csv": " Code ,note", "c.csv": "NOTE,CODE,extra", "none.csv": "", "head.csv": "code"}
+
+
+def test_broken_lines_go_to_a_table(spark, scratch_dir):
+    with open(f"{scratch_dir}/rates.csv", "w") as f:  # made up
+        f.write("code;rate\n01;357,4\n02\n03;1,5;x\n04;\n")
+    rows = scan_csv_locale(spark, f"{scratch_dir}/rates.csv", broken=f"{scratch_dir}/broken")
+    assert sorted(map(tuple, rows.collect())) == [("01", "357,4"), ("04", None)]
+    assert sorted(r.line for r in read_stored(spark, f"{scratch_dir}/broken").collect()) == ["02", "03;1,5;x"]
+
+
 def test_scan_csv_na_and_type_override(spark, scratch_dir):
     with open(f"{scratch_dir}/t.csv", "w") as f:
         f.write("state_fips,year,rate\n07,2010,NA\n41,2011,3.5\n")
