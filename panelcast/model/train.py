@@ -9,10 +9,10 @@ One Spark job per epoch trains, one scores the validation split:
   their lineage), so no training row moves between epochs.  Each epoch
   broadcasts the weights and optimiser moments; every shard runs seeded
   mini-batch AdamW over its samples in ``mapInPandas`` and returns its
-  updated state as binary float64 chunks.  Spark sums the chunks over groups of
-  shards and then over the groups, weighted by sample count, and only the
-  averaged state returns to the driver (local SGD with weight averaging).  The
-  number of shards is a setting and never follows from the number of rows.
+  updated state.  States are summed in a tree, weighted by sample count, until a
+  handful is left, whose mean the driver takes (local SGD with weight averaging).
+  The number of shards follows the cluster, never the number of rows; see
+  :func:`training_shards`.
 * Validation loss and MSE come from a ``mapInArrow`` scoring pass reduced by
   one aggregate.  They drive learning-rate halving on a plateau, early
   stopping with best-weight restore and best-epoch checkpointing.
@@ -39,12 +39,22 @@ from panelcast.sources.store import read_bytes, read_stored, write_bytes, write_
 
 log = logging.getLogger(__name__)
 
-CHUNK = 16384
-#: Shard states that are summed in one group before the sums are summed.
-SHARDS_A_GROUP = 32
+#: States that are added up at each branch of the tree, and the most that reach the driver.
+BRANCHES = 8
+#: The setting that names the number of training shards.
+SHARDS_SETTING = "spark.panelcast.trainingShards"
 HISTORY_COLUMNS = ["epoch", "loss", "mse", "val_loss", "val_mse", "learning_rate", "is_best"]
 
 
+def training_shards(spark: SparkSession, default: int | None = None) -> int:
+    """Shards that train side by side: the session's setting, else ``default``, else the cluster's cores."""
+    return int(spark.conf.get(SHARDS_SETTING, None) or default or spark.sparkContext.defaultParallelism)
+
+
+class NoTrainingSamples(ValueError):
+    """The ``train`` split is empty."""
+
+
 @dataclass
 class TrainingState:
     params: dict
@@ -155,8 +165,6 @@ def _train_shards(samples: DataFrame, cfg: ModelConfig, state_bc, layout, epoch:
 
     ``samples`` is partitioned by shard and cached, so an epoch moves no
     training rows.  A shard is read batch by batch and never held as a whole.
-    Its state leaves in chunks, which are summed in groups of shards and then
-    over the groups, so no task gathers what grows with the number of shards.
     """
     n_params = sum(int(np.prod(s)) for _, s in layout)
 
@@ -179,28 +187,42 @@ def _train_shards(samples: DataFrame, cfg: ModelConfig, state_bc, layout, epoch:
                 sums += k.train_epoch(params, opt, x, y, lr, cfg, epoch, int(shard) + (number << 20))
         for shard, (params, opt, (loss, mse, n)) in states.items():
             out = np.concatenate([k.pack(params), k.pack(opt["m"]), k.pack(opt["v"])]) * n
-            rows = [(c, int(shard) // SHARDS_A_GROUP, int(n), out[start : start + CHUNK].astype("<f8").tobytes(), loss, mse, opt["t"] - int(flat[3 * n_params]))
-                    for c, start in enumerate(range(0, len(out), CHUNK))]
-            yield pd.DataFrame(rows, columns=["chunk", "part", "n", "values", "loss", "mse", "steps"])
+            row = int(shard), int(n), out.astype("<f8").tobytes(), loss, mse, opt["t"] - int(flat[3 * n_params])
+            yield pd.DataFrame([row], columns=STATE_COLUMNS)
+
+    rows = _summed(samples.mapInPandas(run, STATE), max(1, cfg.shards)).collect()
+    rows.sort(key=lambda r: r.part)
+    n, loss, mse = (sum(r[c] for r in rows) for c in ("n", "loss", "mse"))
+    total = np.sum([np.frombuffer(bytes(r["values"]), dtype="<f8") for r in rows], axis=0)
+    return total / n, loss, mse, n, max(r.steps for r in rows)
+
+
+#: A shard's state times its number of samples, or the sum of several.
+STATE = "part int, n long, values binary, loss double, mse double, steps long"
+STATE_COLUMNS = [column.split()[0] for column in STATE.split(", ")]
+
+
+def _summed(states: DataFrame, parts: int) -> DataFrame:
+    """At most ``BRANCHES`` rows that add up to all ``parts`` states; each task holds two states at a time."""
 
-    def add(pdf):
+    def add(batches):
         import numpy as np
         import pandas as pd
 
-        total = np.zeros(len(pdf["values"].iloc[0]) // 8)
-        for values in pdf["values"]:
-            total += np.frombuffer(values, dtype="<f8")
-        return pd.DataFrame({
-            "chunk": [int(pdf["chunk"].iloc[0])], "part": [int(pdf["part"].iloc[0])], "n": [pdf["n"].sum()], "values": [total.astype("<f8").tobytes()],
-            "loss": [pdf["loss"].sum()], "mse": [pdf["mse"].sum()], "steps": [int(pdf["steps"].max())],
-        })
+        rows, total = [], 0.0
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                total = total + np.frombuffer(row.values, dtype="<f8")
+                rows.append((row.part, row.n, row.loss, row.mse, row.steps))
+        if rows:
+            part, n, loss, mse, steps = zip(*rows)
+            yield pd.DataFrame([(part[0] // BRANCHES, sum(n), total.tobytes(), sum(loss), sum(mse), max(steps))], columns=STATE_COLUMNS)
 
-    schema = "chunk int, part int, n long, values binary, loss double, mse double, steps long"
-    sums = samples.mapInPandas(run, schema).groupBy("chunk", "part").applyInPandas(add, schema)
-    rows = sorted(sums.groupBy("chunk").applyInPandas(add, schema).collect(), key=lambda r: r.chunk)
-    first = rows[0]
-    flat = np.concatenate([np.frombuffer(bytes(r["values"]), dtype="<f8") for r in rows]) / first.n
-    return flat, first.loss, first.mse, first.n, first.steps
+    while parts > BRANCHES:
+        parts = -(-parts // BRANCHES)
+        branch = F.floor(F.col("part") / BRANCHES).cast("int")
+        states = states.repartitionById(parts, branch).sortWithinPartitions("part").mapInPandas(add, STATE)
+    return states
 
 
 def evaluate(samples: DataFrame, params: dict, cfg: ModelConfig) -> tuple[float, float, int]:
@@ -251,6 +273,8 @@ def fit_forecaster(
         write_parquet(samples.filter(F.col("split") == "validation").select(*keys, flat_x, "y"), val_path)
         params = lstm.init_params(cfg)
         state = TrainingState(params=params, opt=lstm.new_optimizer_state(params), lr=cfg.learning_rate)
+    if read_stored(spark, train_path).isEmpty():
+        raise NoTrainingSamples(f"no training samples in {run_dir}")
     shards = max(1, cfg.shards)
     # Range partitioning on the shard id gives every task exactly one shard;
     # hash partitioning would pair some shards in one task.

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from panelcast.config import READING_MEASURES, SEED
 from panelcast.model.lstm import ModelConfig
 from panelcast.model.score import predict_frame
-from panelcast.model.train import FitResult, fit_forecaster
+from panelcast.model.train import FitResult, fit_forecaster, training_shards
 from panelcast.operators.metrics import regression_metrics
 from panelcast.operators.scaling import FeatureSpec, FeatureStat
 from panelcast.operators.split import split_samples
@@ -37,11 +37,9 @@ from panelcast.sources.store import input_stamp, is_fresh, mark_fresh, read_stor
 from panelcast.sources.tables import table_files
 
 MODEL_VERSION = "forecaster-4"
-#: Data-parallel shards of the regional models and of the site model.  More
-#: shards train on more machines at once and average more often relative to
-#: their steps; set them by the cluster, not by the data.
+#: The regional panel has a row for each region and year whatever the size of the
+#: sources, so its models train on few shards unless the session asks for more.
 REGIONAL_SHARDS = 2
-SITE_SHARDS = 8
 
 
 @dataclass(frozen=True)
@@ -102,11 +100,11 @@ def prepare(panel: DataFrame, variant: Variant, spec: FeatureSpec | None = None)
     return spec, tstat, split, samples
 
 
-def default_config(spec: FeatureSpec, variant: Variant, **overrides) -> ModelConfig:
+def default_config(spark: SparkSession, spec: FeatureSpec, variant: Variant, **overrides) -> ModelConfig:
     cfg = ModelConfig(
         n_features=len(spec.features),
         plateau_patience=variant.plateau_patience,
-        shards=REGIONAL_SHARDS,
+        shards=training_shards(spark, REGIONAL_SHARDS),
     )
     return replace(cfg, **overrides) if overrides else cfg
 
@@ -124,7 +122,7 @@ def train_variant(spark: SparkSession, panel: DataFrame, variant: Variant, path:
     spec, tstat, split, windows = prepare(panel, variant, spec)
     samples = write_parquet(split, f"{path}/samples")
     windows.unpersist()
-    cfg = default_config(spec, variant, **overrides)
+    cfg = default_config(spark, spec, variant, **overrides)
     run_dir = run_dir or run_path(spark, f"train-{variant.target}")
     fit: FitResult = fit_forecaster(spark, samples, cfg, run_dir, SAMPLE_KEYS)
     save_model(spark, fit.params, cfg, f"{path}/final")
@@ -218,7 +216,7 @@ def resume_training_from_checkpoint_job(spark: SparkSession, base_dir: str, inte
     run_dir = run_path(spark, "resume-resp_rate")
     samples = write_parquet(split, f"{run_dir}/samples")
     windows.unpersist()
-    cfg = default_config(spec, variant)
+    cfg = default_config(spark, spec, variant)
     first = fit_forecaster(spark, samples, cfg, run_dir, SAMPLE_KEYS, stop_after=interrupt_after)
     second = fit_forecaster(spark, samples, cfg, run_dir, SAMPLE_KEYS, resume=True)
     hist = second.history_frame(spark)
@@ -262,7 +260,7 @@ def train_site_forecaster(spark: SparkSession, filled: DataFrame, path: str, tar
     windows = site_samples(filled, spec, target).persist()
     samples = write_parquet(split_samples(windows, keys, seed=SEED), f"{path}/samples")
     windows.unpersist()
-    cfg = ModelConfig(n_features=len(spec.features), shards=SITE_SHARDS)
+    cfg = ModelConfig(n_features=len(spec.features), shards=training_shards(spark))
     fit = fit_forecaster(spark, samples, cfg, run_path(spark, "site-no2"), keys)
     save_model(spark, fit.params, cfg, f"{path}/final")
     metrics = split_metrics(samples, fit.params, cfg)

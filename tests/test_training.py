@@ -5,8 +5,10 @@ import pytest
 
 from panelcast.model.lstm import ModelConfig
 from panelcast.model.score import predict_frame
-from panelcast.model.train import fit_forecaster
+from panelcast.model import train
+from panelcast.model.train import SHARDS_SETTING, fit_forecaster, training_shards
 from panelcast.sources.model_io import load_model, save_model
+from panelcast.sources.store import read_stored
 
 
 def synthetic_samples(spark, n=96):
@@ -43,6 +45,23 @@ def test_interrupted_run_resumes_with_the_same_history(spark, scratch_dir, shard
     assert full.history[-1]["loss"] < full.history[0]["loss"]
 
 
+def test_a_session_setting_spreads_training(spark, scratch_dir, monkeypatch):
+    keys, samples, losses = ["state_fips", "anchor_year"], synthetic_samples(spark), []
+    assert training_shards(spark, 2) == 2 and training_shards(spark) == spark.sparkContext.defaultParallelism
+    spark.conf.set(SHARDS_SETTING, "7")
+    try:
+        cfg = config(shards=training_shards(spark, 2), epochs=2)
+    finally:
+        spark.conf.unset(SHARDS_SETTING)
+    # Two states at each branch need a tree of three levels, eight need none.
+    for branches in (2, 8):
+        monkeypatch.setattr(train, "BRANCHES", branches)
+        fit = fit_forecaster(spark, samples, cfg, f"{scratch_dir}/{branches}", keys)
+        losses.append([h["val_loss"] for h in fit.history])
+        assert read_stored(spark, f"{scratch_dir}/{branches}/train").select("shard").distinct().count() == 7
+    assert np.allclose(*losses)
+
+
 def test_saved_model_scores_the_same_and_missing_inputs_give_null(spark, scratch_dir):
     samples = synthetic_samples(spark, 40)
     cfg = config(epochs=1, shards=1)
