@@ -131,6 +131,24 @@ def test_correlation_pairs(spark):
     assert got[("x", "x")][1] == 1.0
 
 
+def test_correlations_over_many_tasks(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(5000, 3)) + [0, 1e7, -3]
+    x[:, 2] += x[:, 0]
+    x[rng.random(x.shape) < 0.2] = np.nan
+    # ``k`` varies, but not where ``m`` is present, and there it is far from its usual values.
+    far = np.where(np.arange(5000) % 50 == 0, 1e9 + 0.1, rng.normal(size=5000))
+    rows = [(*map(float, v), float(f), float(i) if i % 50 == 0 else None) for i, (v, f) in enumerate(zip(x, far))]
+    df = spark.createDataFrame(rows, "a double, b double, c double, k double, m double").repartition(13)
+    got = {(r.a, r.b): (r.n, r.r) for r in corr_pairs(df, [("a", "b"), ("c", "a"), ("k", "m"), ("k", "a")]).collect()}
+    for i, j, pair in ((0, 1, ("a", "b")), (2, 0, ("c", "a"))):
+        both = ~np.isnan(x[:, i]) & ~np.isnan(x[:, j])
+        assert got[pair][0] == both.sum()
+        assert math.isclose(got[pair][1], np.corrcoef(x[both, i], x[both, j])[0, 1], rel_tol=1e-6)
+    assert got["k", "m"] == (100, None) and got["k", "a"][1] is not None
+    assert [tuple(r) for r in corr_pairs(df.limit(0), [("a", "b")]).collect()] == [("a", "b", 0, None)]
+
+
 def test_small_panel_operators(spark):
     from panelcast.functions.text import year_from_date
     from panelcast.operators.columns import (

@@ -50,7 +50,8 @@ def test_reading_scan_prunes_columns_and_pushes_filters(spark, small_dir):
     assert "IsNotNull(state)" in scan
 
 
-def test_correlations_need_no_join(spark, small_dir):
-    from panelcast.operators.stats import corr_pairs
+def test_correlations_read_each_row_once(spark):
+    from panelcast.operators.stats import pair_moments
 
-    assert "Join" not in physical_plan(corr_pairs(spark.range(9).selectExpr("id * 1.0 x", "id % 3 y"), [("x", "y"), ("x", "x")]))
+    plan = physical_plan(pair_moments(spark.range(9).selectExpr("id * 1.0 x", "id % 3 y"), [("x", "y"), ("x", "x")]))
+    assert not any(node in plan for node in ("Join", "Generate", "Expand", "Union"))
