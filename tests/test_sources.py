@@ -8,7 +8,7 @@ from helpers import assert_same, to_pandas
 from panelcast.plans.health import cardio_state_year
 from panelcast.plans.reports import panel_csv_export
 from panelcast.sources.csv_io import header_lines, scan_csv, scan_csv_files, scan_csv_locale
-from panelcast.sources.geojson import scan_geojson
+from panelcast.sources.geojson import boundary_features, scan_geojson
 from panelcast.sources.store import read_stored
 from panelcast.sources.tables import read_table
 
@@ -149,3 +149,16 @@ def test_geojson_written_by_spark_reads_back(spark, data_dir, scratch_dir):
     back = {r.feature_id: (r.region_name, json.loads(r.geometry)) for r in scan_geojson(spark, f"{scratch_dir}/geo").collect()}
     orig = {r.feature_id: (r.region_name, json.loads(r.geometry)) for r in shapes.collect()}
     assert back == orig
+
+
+def test_only_whole_feature_collections_count(spark):
+    # Made-up files: two good ones, and texts that only begin like one.
+    feature = '{"type":"Feature","id":7,"properties":{"name":"A\\u00e9"},"geometry":%s}'
+    point = '{"type":"Point","coordinates":[1.5,2,9]}'
+    group = '{"type":"GeometryCollection","bbox":[0,0,5,5],"geometries":[{"type":"LineString","bbox":[0,0,5,5],"coordinates":[[1,2],[3,4]]}]}'
+    good = '{"features":[%s,%s,{"type":"Feature","properties":{"name":3}}],"type":"FeatureCollection"}' % (feature % point, feature % group)
+    texts = {"good": good, "padded": f"\n {good}\n", "more": good + " xyz", "twice": good + good, "cut": good[:-1], "open": good + ',"x":1', "other": point, "empty": "", "list": f"[{good}]"}
+    got = boundary_features(spark.createDataFrame(list(texts.items()), "file_name string, content string")).collect()
+    assert sorted((r.file_name, r.feature_id, r.region_name, r.n_points, r.west, r.north) for r in got) == [
+        (name, "7", "Aé", n, 1.0 + 0.5 * (n == 1), north) for name in ("good", "padded") for n, north in ((1, 2.0), (2, 4.0))
+    ]
