@@ -5,8 +5,9 @@ token of the prefix's encoding; the encoding of a longer text runs through one
 of the prefixes that end within the last ``lookahead`` symbols, where the
 lookahead is the length of the longest token that the merge list makes.  What
 the encodings of all those prefixes share can therefore never change again: it
-is emitted and forgotten.  The decoder turns tokens back into text with a
-state machine that holds no more than an unfinished character.
+is emitted and forgotten.  Decoding starts from the ids alone: each is looked up
+in the vocabulary, and a state machine turns the tokens into text as they come,
+holding no more than an unfinished character.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ import codecs
 import hashlib
 import json
 import re
+import sys
 import unicodedata
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,10 +27,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.common import Remembered, kept_in_worker, map_arrow, text_bytes
+from panelcast.llm.common import kept_in_worker, map_arrow, text_bytes
 
-#: Encoded words that a Python worker remembers.
-REMEMBERED_WORDS = 400_000
+#: Bytes of encoded words that a Python worker remembers, and pairs of tokens known to stay apart or not.
+WORD_MEMORY, PAIR_MEMORY = 100_000_000, 300_000
+#: Ids that are decoded at a time.
+DECODED_IDS = 65_536
 _WORD = re.compile("[^\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
 
 
@@ -89,7 +94,7 @@ class MergeEncoder:
         """Whether two tokens stay apart when their texts are encoded together."""
         known = self._stays.get((left, right))
         if known is None:
-            if len(self._stays) > 1_000_000:
+            if len(self._stays) > PAIR_MEMORY:
                 self._stays.clear()
             known = self._stays[left, right] = self._meet(left, right, len(self.merges), len(self.merges)) is None
         return known
@@ -174,10 +179,10 @@ class MergeEncoder:
 class TextDecoder:
     """Turns byte-level tokens into text as they come; keeps only the bytes of an unfinished character."""
 
-    def __init__(self, word_end: str = ""):
+    def __init__(self, word_end: str = "", errors: str = "replace"):
         self.word_end = word_end
         self.bytes = _BYTES
-        self.utf8 = codecs.getincrementaldecoder("utf-8")("replace")
+        self.utf8 = codecs.getincrementaldecoder("utf-8")(errors)
 
     def feed(self, token: str) -> str:
         ends = bool(self.word_end) and token.endswith(self.word_end)
@@ -188,11 +193,47 @@ class TextDecoder:
         return self.utf8.decode(b"", True)
 
 
+class SpellingDecoder:
+    """Turns ids into their tokens' spellings, apart by one space, as a tokenizer file without a decoder asks for."""
+
+    def __init__(self, tokens: np.ndarray):
+        self.tokens, self.begun = tokens, False
+
+    def feed(self, ids: np.ndarray) -> str:
+        text = " ".join(self.tokens[ids])
+        if self.begun and len(ids):
+            text = " " + text
+        self.begun = self.begun or len(ids) > 0
+        return text
+
+
+class WordMemory(dict):
+    """Results of a function by word, in about ``limit`` bytes; what was not asked for lately is forgotten first."""
+
+    def __init__(self, make, limit: int):
+        super().__init__()
+        self.make, self.limit, self.size, self.older = make, limit, 0, {}
+
+    def __missing__(self, word: str) -> bytes:
+        value = self.older.get(word)
+        if value is None:
+            value = self.make(word)
+        self.size += sys.getsizeof(word) + sys.getsizeof(value) + 60  # the last for the entry itself
+        if self.size > self.limit // 2:
+            self.older = dict(self)
+            self.clear()
+            self.size = 0
+        self[word] = value
+        return value
+
+
 class WordTokenizer:
     """A lower-casing tokenizer with word ends, read from the text of its JSON file."""
 
     def __init__(self, spec: str):
         spec = json.loads(spec)
+        if spec.get("decoder"):
+            raise ValueError("the tokenizer file names a decoder, which this tokenizer does not follow")
         model = spec["model"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.vocabulary = model["vocab"]
@@ -201,26 +242,30 @@ class WordTokenizer:
         self.pieces = regex.compile(pattern).findall
         self.letters = byte_letters()
         self.at_special = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.known_pieces = Remembered(self._encode_piece, REMEMBERED_WORDS)
-        self.known = Remembered(self._encode_word, REMEMBERED_WORDS)
-        self.decoded = Remembered(self._decode, REMEMBERED_WORDS)
-
-    def _encode_piece(self, piece: str) -> tuple[str, str]:
-        """The ids of a piece's tokens and their spellings, both joined by a space."""
-        letters = piece if piece.isascii() and piece.isprintable() else "".join([self.letters[b] for b in piece.encode()])
-        tokens = self.encoder.encode_word(letters)
-        return " ".join([str(self.vocabulary[t]) for t in tokens]), " ".join(tokens)
-
-    def _encode_word(self, word: str) -> tuple[str, str]:
-        """The same for a word, which marks and digits split into pieces."""
-        if word.isalpha():
-            return self.known_pieces[word]
-        ids, spellings = zip(*[self.known_pieces[p] for p in self.pieces(word)])
-        return " ".join(ids), " ".join(spellings)
-
-    def _decode(self, spellings: str) -> str:
-        decoder = TextDecoder(self.encoder.word_end)
-        return "".join([decoder.feed(t) for t in spellings.split(" ")]) + decoder.finish()
+        self.known = WordMemory(self._encode_word, WORD_MEMORY)
+        named = self.vocabulary | self.special
+        self.tokens = np.full(max(named.values()) + 1, "", object)
+        self.texts = self.tokens.copy()
+        self.numerals = np.array([str(n) for n in range(len(self.tokens))], object)
+        for token, number in named.items():
+            self.tokens[number] = token
+            self.texts[number] = self._whole_text(token)
+
+    def _whole_text(self, token: str) -> str | None:
+        """The text of a token by itself, or None if it begins or ends within a character."""
+        decoder = TextDecoder(self.encoder.word_end, "strict")
+        try:
+            return decoder.feed(token) + decoder.finish()
+        except UnicodeDecodeError:
+            return None
+
+    def _encode_word(self, word: str) -> bytes:
+        """The ids of a word's tokens, four bytes each; marks and digits split a word into pieces."""
+        pieces = [word] if word.isalpha() else self.pieces(word)
+        if len(pieces) > 1:
+            return b"".join(map(self.known.__getitem__, pieces))
+        letters = word if word.isascii() and word.isprintable() else "".join([self.letters[b] for b in word.encode()])
+        return array("i", [self.vocabulary[t] for t in self.encoder.encode_word(letters)]).tobytes()
 
     def _words(self, text: str) -> list[str]:
         if not text.isascii():
@@ -228,32 +273,34 @@ class WordTokenizer:
         text = text.lower()
         return _WORD.findall(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
 
-    def entries(self, text: str) -> list[tuple[str, str]]:
-        """Ids and spellings of every word, in order."""
-        if self.at_special and "<|" in text:
-            parts = self.at_special.split(text)
-        else:
-            parts = [text]
-        entries = []
+    def ids(self, text: str) -> np.ndarray:
+        """The ids of a text's tokens."""
+        parts = self.at_special.split(text) if self.at_special and "<|" in text else [text]
+        words = []
         for part in parts:
             if part in self.special:
-                entries.append((str(self.special[part]), part))
+                words.append(array("i", [self.special[part]]).tobytes())
             else:
-                entries += map(self.known.__getitem__, self._words(part))
-        self.known.trim()
-        self.known_pieces.trim()
-        return entries
-
-    def text(self, entries: list[tuple[str, str]]) -> str:
-        """What the tokens of some entries decode to."""
-        self.decoded.trim()
-        return "".join([self.decoded[e[1]] for e in entries])
+                words += map(self.known.__getitem__, self._words(part))
+        return np.frombuffer(b"".join(words), np.int32)
+
+    def decimals(self, ids: np.ndarray) -> str:
+        """Decimal ids, joined by a space."""
+        return " ".join(self.numerals[ids])
+
+    def text(self, ids: np.ndarray) -> str:
+        """What the tokens say: their bytes as text, words apart by one space."""
+        texts = self.texts[ids].tolist()
+        if None not in texts:
+            return "".join(texts)
+        decoder = TextDecoder(self.encoder.word_end)
+        return "".join(map(decoder.feed, self.tokens[ids])) + decoder.finish()
 
-    def encode(self, text: str) -> tuple[int, str, str]:
-        """The number of tokens, their ids and their spellings, both joined by a space."""
-        entries = self.entries(text)
-        ids = " ".join([e[0] for e in entries])
-        return ids.count(" ") + bool(ids), ids, " ".join([e[1] for e in entries])
+    def spelled(self, ids: np.ndarray) -> Iterator[str]:
+        """What the tokenizer file decodes ids to, part by part."""
+        decoder = SpellingDecoder(self.tokens)
+        for start in range(0, len(ids), DECODED_IDS):
+            yield decoder.feed(ids[start : start + DECODED_IDS])
 
 
 def _read_spec(docs: DataFrame, path: str):
@@ -273,12 +320,9 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         tokenizer = kept_in_worker(WordTokenizer, shared)
         for batch in batches:
             for row, text in enumerate(text_bytes(batch.column("text"))):
-                entries = tokenizer.entries(text.decode("utf-8", "replace"))
-                ids, decoded = " ".join([e[0] for e in entries]), tokenizer.text(entries)
-                numbers = pa.array([np.fromstring(ids, np.int32, sep=" ")], pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(row, 1), numbers, pa.array([decoded.rstrip(" ")])], names=["doc_id", "ids", "decoded"]
-                )
+                ids = tokenizer.ids(text.decode("utf-8", "replace"))
+                decoded = pa.array([tokenizer.text(ids).rstrip(" ")])
+                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, 1), pa.array([ids], pa.list_(pa.int32())), decoded], names=["doc_id", "ids", "decoded"])
 
     return map_arrow(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), run, "doc_id long, ids array<int>, decoded string")
 
@@ -286,20 +330,20 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256`` of every row, to compare encodings without moving them.
 
-    The digests are of the decimal ids joined by one space, and of the tokens'
-    spellings joined by one space, which is how a tokenizer file without a
-    decoder decodes.  A null text counts as empty.
+    The digests are of the decimal ids joined by one space, and of what the
+    tokenizer file decodes these ids to.  A null text counts as empty.
     """
     shared = _read_spec(docs, tokenizer_file)
 
     def run(batches):
         tokenizer = kept_in_worker(WordTokenizer, shared)
-        sha = lambda s: hashlib.sha256(s.encode()).hexdigest()
         for batch in batches:
             rows = []
             for text in text_bytes(batch.column("text")):
-                n, ids, decoded = tokenizer.encode(text.decode("utf-8", "replace"))
-                rows.append((n, sha(ids), sha(decoded)))
+                ids, decoded = tokenizer.ids(text.decode("utf-8", "replace")), hashlib.sha256()
+                for part in tokenizer.spelled(ids):
+                    decoded.update(part.encode())
+                rows.append((len(ids), hashlib.sha256(tokenizer.decimals(ids).encode()).hexdigest(), decoded.hexdigest()))
             n, ids, decoded = zip(*rows) if rows else ((), (), ())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(n, pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())],

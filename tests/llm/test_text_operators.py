@@ -3,6 +3,9 @@
 import hashlib
 import os
 import random
+import re
+import sys
+import time
 import zlib
 from collections import Counter
 
@@ -113,11 +116,39 @@ def test_masks_find_thirteen_words_with_two_swaps():
             assert any(all(start + o not in (a, b) for o in mask) for mask in decontaminate.MASKS for start in range(13 - mask[-1]))
 
 
-def test_strict_spans():
-    text = "a.b@c.de, x@y 1.2.3.4 999.1.1.1 4111 1111 1111 1111 4111111111111112 +1 (415) 555-2671 +12"
-    assert [(text[a:b], k) for a, b, k in pii.strict_spans(text)] == [
-        ("a.b@c.de", "email"), ("1.2.3.4", "ip"), ("4111 1111 1111 1111", "card"), ("+1 (415) 555-2671", "phone")
-    ] or pii.strict_spans(text)[0][2] == "email"
+def plain_spans(text):
+    """The checked patterns as plain expressions, with the checks spelled out."""
+    digits = lambda t: [int(c) for c in t if c in "0123456789"]
+    doubled = lambda d: sum(x if i % 2 == 0 else sum(divmod(2 * x, 10)) for i, x in enumerate(reversed(d)))
+    checks = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda t: all(int(x) <= 255 for x in t.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda t: 12 <= len(digits(t)) <= 19 and doubled(digits(t)) % 10 == 0),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda t: 9 <= len(digits(t)) <= 15),
+    }
+    return {(*m.span(), kind) for kind, (pattern, right) in checks.items() for m in re.finditer(pattern, text) if right(m[0])}
+
+
+def test_strict_spans_match_plain_expressions():
+    # Made-up addresses and numbers, then random strings of the letters that matter.
+    text = "a.b@c.de, x@y 1.2.3.4; 999.1.1.1; 4111 1111 1111 1111; 4111111111111112; +1 (415) 555-2671 +12"
+    assert [(text[a:b], k) for a, b, k in pii.strict_spans(text)] == [("a.b@c.de", "email"), ("1.2.3.4", "ip"), ("4111 1111 1111 1111", "card"), ("+1 (415) 555-2671", "phone")]
+    rng = random.Random(12)
+    for letters in ("a@.1 ", "0125. ", "0123456789 -", "+1234567890() .-x", "é@a.-_%+1"):
+        for _ in range(4000):
+            text = "".join(rng.choice(letters) for _ in range(rng.randrange(60)))
+            found = pii.strict_spans(text)
+            assert len(found) == len(set(found)) and set(found) == plain_spans(text), text
+
+
+def test_very_long_numbers_and_many_addresses():
+    assert pii.strict_spans("0" * 5000 + ".1.1.1 " + "9" * 5000 + ".1.1.1") == [(0, 5006, "ip")]
+    model = pii.SpanModel([(np.array([-1]), np.array([1.0]), np.array([0]), np.array([0]))], [1.0], dict.fromkeys(pii.KINDS, 0.0))  # accepts everything
+    text = "".join(f"u{i}@example.org, v{i} at example.net; " for i in range(50_000))
+    begun = time.process_time()
+    strict, spans = model.find(text)
+    assert len(strict) == 50_000 and len(spans) == 100_000
+    assert time.process_time() - begun < 60
 
 
 @pytest.mark.parametrize("address", ["john at example.com", "john at example[dot]com", "john AT example dot com", "john(at)example.com"])
@@ -172,7 +203,8 @@ def test_streamed_encoding_equals_the_library(odd_docs):
         own = bpe_stream.WordTokenizer(f.read())
     for text in [t or "" for t in ODD_TEXTS] + ["".join(rng.choice("aeh tn'") for _ in range(rng.randrange(600))) for _ in range(200)]:
         ids = library.encode(text, add_special_tokens=False).ids
-        assert own.encode(text) == (len(ids), " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False))
+        assert own.ids(text).tolist() == ids
+        assert "".join(own.spelled(np.array(ids, np.int32))) == library.decode(ids, skip_special_tokens=False)
     word = "thehahanation" * 40
     assert list(own.encoder.encode(iter(word))) == [library.id_to_token(i) for i in library.encode(word, add_special_tokens=False).ids]
     rows = {r.doc_id: r for r in bpe_stream.token_digests(odd_docs, path).collect()}
@@ -181,6 +213,26 @@ def test_streamed_encoding_equals_the_library(odd_docs):
     assert decoded[4] == "one two three four" and decoded[0] == ""
 
 
+def test_word_memory_is_bounded_in_bytes():
+    made = []
+    memory = bpe_stream.WordMemory(lambda word: made.append(word) or word.encode(), 100_000)
+    for i in range(20_000):
+        assert memory["often"] == b"often" and memory[f"word {i} " + "x" * (i % 90)][:5] == b"word "
+        held = sum(sys.getsizeof(x) for part in (memory, memory.older) for entry in part.items() for x in entry) if i % 1000 == 0 else 0
+        assert held <= 100_000
+    assert made.count("often") == 1
+
+
+def test_ids_decode_in_parts(monkeypatch):
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as f:
+        own = bpe_stream.WordTokenizer(f.read())
+    ids = own.ids("Ein 日本語 text, twice: 👩‍👩‍👧 <|endoftext|>")
+    whole = "".join(own.spelled(ids))
+    monkeypatch.setattr(bpe_stream, "DECODED_IDS", 1)
+    assert list(own.spelled(ids))[1].startswith(" ") and "".join(own.spelled(ids)) == whole
+    assert own.text(ids).replace(" ", "") == "ein日本語text,twice:👩‍👩‍👧<|endoftext|>"
+
+
 @pytest.mark.parametrize("min_share", [0.0, 0.05, 1.0])  # everything in memory, some of it, nothing
 def test_katz_scores_and_probabilities(spark, odd_docs, no_docs, min_share):
     rng = random.Random(4)
