@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.common import kept_in_worker, map_arrow, text_bytes
 
 #: Bytes of encoded words that a Python worker remembers, and pairs of tokens known to stay apart or not.
-WORD_MEMORY, PAIR_MEMORY = 100_000_000, 300_000
+WORD_MEMORY, PAIR_MEMORY = 56_000_000, 200_000
 #: Ids that are decoded at a time.
 DECODED_IDS = 65_536
 _WORD = re.compile("[^\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]+")
