@@ -73,21 +73,24 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(f"{path}/{build}")
 
 
+def file_versions(spark: SparkSession, path: str) -> dict[str, str]:
+    """Size and modification time of each file at ``path``; none when it is missing."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = {}
+    if fs.exists(jpath):
+        files = fs.listFiles(jpath, True)
+        while files.hasNext():
+            st = files.next()
+            found[st.getPath().toString()] = f"{st.getLen()}:{st.getModificationTime()}"
+    return found
+
+
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Sizes and modification times of the input files, hashed."""
-    jvm = spark.sparkContext._jvm
-    hconf = spark.sparkContext._jsc.hadoopConfiguration()
     parts = []
     for p in paths:
-        jpath = jvm.org.apache.hadoop.fs.Path(p)
-        fs = jpath.getFileSystem(hconf)
-        if not fs.exists(jpath):
-            parts.append(f"{p}:missing")
-            continue
-        it = fs.listFiles(jpath, True)
-        while it.hasNext():
-            st = it.next()
-            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        parts += [f"{name}:{version}" for name, version in file_versions(spark, p).items()] or [f"{p}:missing"]
     return hashlib.sha1("\n".join(sorted(parts)).encode()).hexdigest()
 
 

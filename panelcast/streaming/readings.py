@@ -22,9 +22,9 @@ The quarantine stream is stateless and uses the exactly-once file sink.
 
 from __future__ import annotations
 
+import json
 import os
-
-import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +34,7 @@ from panelcast.config import READING_MEASURES, ROW_INDEX_FEATURE
 from panelcast.functions.text import iso_date
 from panelcast.operators.aggregate import finish_means, partial_means
 from panelcast.plans.readings import MEAN_COLUMNS, reading_name_codes
-from panelcast.sources.store import input_stamp, path_exists, read_stored, read_text, table_path, write_parquet, write_text
+from panelcast.sources.store import file_versions, fingerprint, path_exists, read_stored, read_text, table_path, write_parquet, write_text
 from panelcast.sources.tables import read_table, table_file, table_files
 
 DAILY_MEASURES = ["o3_mean", "co_mean", "so2_mean", "no2_mean"]
@@ -240,14 +240,27 @@ def _stream_inputs(spark: SparkSession, base_dir: str):
     return source, schema, lookup
 
 
+#: Raised when a stream's stored progress no longer fits its code.
+STREAM_VERSION = 1
+
+
 def _stream_folder(spark: SparkSession, base_dir: str, name: str) -> str:
-    """Where a stream keeps its output and progress: one folder for each version of its input files.
+    """Where a stream keeps its output and progress.
 
-    A job that is called again finds its checkpoint there and reads nothing twice.
+    Calls share one folder as long as files are only added to the readings, so
+    each call reads the new ones alone.  When a file that was read has changed or
+    gone, or the region lookup has changed, earlier results no longer hold and the
+    stream begins anew in another folder.
     """
-    inputs = table_files(base_dir, ["pollution_readings", "region_codes", "aqi_county_year", "aqi_files"])
-    version = hashlib.sha1(input_stamp(spark, inputs, name).encode()).hexdigest()[:12]
-    return f"{table_path(spark, base_dir, 'streams/' + name)}/{version}"
+    root = table_path(spark, base_dir, f"streams/{name}")
+    files = file_versions(spark, table_file(base_dir, "pollution_readings"))
+    files = {f: version for f, version in files.items() if f.rsplit("/", 1)[1][0] not in "_."}  # readers skip such files too
+    static = f"{STREAM_VERSION}:{fingerprint(spark, table_files(base_dir, ['region_codes', 'aqi_county_year', 'aqi_files']))}"
+    state = json.loads(read_text(spark, f"{root}/_state") or "{}")
+    if state.get("static") != static or any(files.get(f) != version for f, version in state["files"].items()):
+        state = {"static": static, "folder": f"{root}/{uuid.uuid4().hex[:12]}"}
+    write_text(spark, f"{root}/_state", json.dumps(state | {"files": files}))
+    return state["folder"]
 
 
 def stream_pollution_state_year_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,12 +1,16 @@
 """Streams end equal to the batch jobs, across a stop and restart, without double counting."""
 
+import json
+
 from pyspark.sql import functions as F
 
 from helpers import assert_same, to_pandas
+from panelcast.functions.text import iso_date
 from panelcast.plans.readings import pollution_state_year, reading_name_codes
 from panelcast.plans.sites import site_month_means
+from panelcast.sources.store import read_text, table_path
 from panelcast.sources.tables import read_table
-from panelcast.streaming.readings import stream_quarantine, stream_regional_means, stream_site_daily_means
+from panelcast.streaming.readings import stream_pollution_state_year_job, stream_quarantine, stream_regional_means, stream_site_daily_means
 
 
 def test_regional_stream_resumes_and_matches_batch(spark, odd_dir, scratch_dir):
@@ -32,6 +36,27 @@ def test_regional_stream_resumes_and_matches_batch(spark, odd_dir, scratch_dir):
     assert_same(final, to_pandas(expected))
 
 
+def test_a_later_call_reads_only_new_files(spark, odd_dir, scratch_dir):
+    tables = {t: read_table(spark, odd_dir, t) for t in ("pollution_readings", "region_codes", "aqi_county_year", "aqi_files")}
+    readings = tables.pop("pollution_readings").withColumn("part", F.pmod(F.xxhash64("row_index"), F.lit(3)))
+    for name, df in tables.items():
+        df.coalesce(1).write.parquet(f"{scratch_dir}/{name}.parquet")
+    arrive = lambda parts: readings.where(F.col("part").isin(parts)).drop("part").coalesce(1).write.mode("append").parquet(f"{scratch_dir}/pollution_readings.parquet")
+    expected = lambda: to_pandas(pollution_state_year(read_table(spark, scratch_dir, "pollution_readings"), tables["region_codes"], tables["aqi_county_year"], tables["aqi_files"]))
+    arrive([0, 1])
+    assert_same(stream_pollution_state_year_job(spark, scratch_dir), expected())
+    arrive([2])
+    assert_same(stream_pollution_state_year_job(spark, scratch_dir), expected())
+    assert_same(stream_pollution_state_year_job(spark, scratch_dir), expected())
+    folder = json.loads(read_text(spark, table_path(spark, scratch_dir, "streams/pollution-state-year/_state")))["folder"]
+    taken = spark.read.parquet(f"{folder}/out/partials").groupBy("batch").agg(F.sum("unnamed_0__n").alias("n"))
+    dated = readings.where(iso_date("reading_date").isNotNull() & F.col("state").isNotNull())
+    assert {r.batch: r.n for r in taken.collect()} == {0: dated.where("part < 2").count(), 1: dated.where("part = 2").count()}
+    # A file that was read is replaced: everything is read again.
+    readings.where("part = 1").drop("part").coalesce(1).write.mode("overwrite").parquet(f"{scratch_dir}/pollution_readings.parquet")
+    assert_same(stream_pollution_state_year_job(spark, scratch_dir), expected())
+
+
 def test_site_daily_stream_matches_batch(spark, odd_dir, scratch_dir):
     readings = read_table(spark, odd_dir, "pollution_readings")
     flat = f"{scratch_dir}/flat"
