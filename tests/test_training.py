@@ -5,8 +5,9 @@ import pytest
 
 from panelcast.model.lstm import ModelConfig
 from panelcast.model.score import predict_frame
-from panelcast.model import train
+from panelcast.model import lstm, train
 from panelcast.model.train import SHARDS_SETTING, fit_forecaster, training_shards
+from panelcast.plans import training
 from panelcast.sources.model_io import load_model, save_model
 from panelcast.sources.store import read_stored
 
@@ -175,3 +176,20 @@ def test_site_forecast_continues_each_site_by_months(spark):
     assert [str(r.month) for r in found[:5]] == [f"2021-0{m}-01" for m in range(2, 7)]
     values = [r.pred_no2_mean for r in found]
     assert values[:5] == values[5:10] and np.isfinite(values).all()
+
+
+def test_metric_tables_by_hand(spark, monkeypatch):
+    # A network of zeros always predicts its last bias, so every error can be worked out by hand.
+    cfg = config()
+    params = {k: np.zeros_like(v) for k, v in lstm.init_params(cfg).items()} | {"c2": np.array([1.0, 2.0])}
+    x = [[1.0, 1.0]] * 4
+    rows = [("validation", x, [1.0, 2.0]), ("validation", x, [3.0, 4.0]), ("test", x, [0.0, 1.0]), ("test", x, [2.0, 3.0]), ("train", x, [9.0, 9.0])]
+    samples = spark.createDataFrame(rows, "split string, x array<array<double>>, y array<double>")
+    metrics = training.split_metrics(samples, params, cfg)
+    history = spark.createDataFrame([(1, 0.7, 0.25), (0, 5.0, 9.0)], "epoch int, loss double, mse double")
+    model = training.TrainedModel("cardio_rate", cfg, params, None, None, None, history, metrics, "", spark)
+    monkeypatch.setattr(training, "trained_model", lambda *_: model)
+    table = {r.split: (r.MAE, r.RMSE, r.R2, r.n_samples) for r in training.split_metrics_table_job(spark, "").collect()}
+    assert table == {"validation": pytest.approx((1.0, 2**0.5, -1.0, 2)), "test": pytest.approx((1.0, 1.0, 0.0, 2))}
+    compared = {r.split: (r.mae, r.rmse) for r in training.compare_splits_job(spark, "").collect()}
+    assert compared == {"train": pytest.approx((0.7, 0.5)), "validation": pytest.approx((1.0, 2**0.5)), "test": pytest.approx((1.0, 1.0))}
