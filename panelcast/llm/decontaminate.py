@@ -2,33 +2,43 @@
 
 A spaced seed is a fixed mask over consecutive words: two texts are hashed at
 the mask's positions only, so a word that was swapped at another position does
-not hide the match.  Every hit of a seed aligns a document with a benchmark
-item, and the words around it decide whether the two really overlap.
+not hide the match.  A join of seeds aligns documents with benchmark items, and
+the words around each hit decide whether the two really overlap.
+
+Both sides are tables, so a benchmark may have any size.  What every task holds
+is a bitmap of fixed size that tells which seeds the benchmark may have; only
+the seeds that pass it, and the texts they come from, move between tasks.
 """
 
 from __future__ import annotations
 
-from itertools import repeat
+from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from panelcast.llm.common import map_arrow, text_bytes
+from panelcast.llm.common import map_arrow, text_bytes, written
 
-#: Word offsets that count.  Either mask finds every stretch of 13 words in which at most 2 words differ.
-MASKS = ((0, 1, 3, 6, 7), (0, 1, 4, 6, 7))
+#: Word offsets that count.  Together they find every stretch of 13 to 25 words in which a fifth of the words differ.
+MASKS = ((0, 1, 3, 6, 7), (0, 1, 4, 6, 7), (0, 1, 2, 4, 8))
+#: Items with fewer words than the shortest mask are sought as whole word sequences.
+SHORTEST = 1 + min(mask[-1] for mask in MASKS)
 #: Words that an overlap must span; an item with fewer words must be there as a whole.
 MIN_WORDS = 13
 #: Share of equal words in an overlap.
 MIN_EQUAL = 0.8
-#: Benchmark words that one pass over the documents holds in memory; a larger benchmark takes more passes.
-WORDS_A_PASS = 2_000_000
+#: The bitmap has two to this power bits (8 MB).  A fuller bitmap lets more seeds through and loses none.
+BITMAP_POWER = 26
+#: Words hashed at a time.
+WORDS_AT_ONCE = 1 << 18
 
 _PUNCTUATION = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 _PLAIN = bytes.maketrans(bytes(range(65, 91)) + _PUNCTUATION, bytes(range(97, 123)) + b" " * len(_PUNCTUATION))
-_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F], np.uint64)
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def plain_words(text: bytes) -> list[bytes]:
@@ -36,83 +46,89 @@ def plain_words(text: bytes) -> list[bytes]:
     return text.translate(_PLAIN).split()
 
 
-def _seed_hashes(ids: np.ndarray, at: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
-    out = np.zeros(len(at), np.uint64)
-    for factor, offset in zip(_FACTORS, mask):
-        out += ids[at + offset] * factor
-        out ^= out >> np.uint64(29)
+def masks_for(n_words: int) -> list[tuple[int, ...]]:
+    """The masks by which an item of so many words is found."""
+    return [m for m in MASKS if m[-1] < n_words] if n_words >= SHORTEST else [tuple(range(n_words))] * (n_words > 0)
+
+
+def _seeds(words: np.ndarray, at: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
+    """The hash of the words that ``mask`` counts from each place in ``at``, and of the mask itself."""
+    out = np.full(len(at), sum(1 << offset for offset in mask), np.uint64)
+    for offset in mask:
+        out = (out ^ words[at + offset]) * _FACTOR
+        out ^= out >> np.uint64(32)
     return out
 
 
-def _windows(ids: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
-    """Where every word that the mask counts is a benchmark word (id above 0)."""
-    n = len(ids) - mask[-1]
-    if n <= 0:
-        return np.zeros(0, np.int64)
-    known = ids > 0
-    ok = known[:n].copy()
-    for offset in mask[1:]:
-        ok &= known[offset : offset + n]
-    return np.flatnonzero(ok)
-
-
-class SeedIndex:
-    """The seeds of some benchmark items, in memory."""
-
-    def __init__(self, items: list[tuple[int, bytes]]):
-        self.ids: dict[bytes, int] = {}
-        self.items: list[tuple[int, np.ndarray]] = []
-        for item_id, text in items:
-            words = [self.ids.setdefault(w, len(self.ids) + 1) for w in plain_words(text)]
-            if words:
-                self.items.append((item_id, np.array(words, np.uint64)))
-        self.seeds = []
-        for mask in MASKS:
-            parts = [(k, _windows(ids, mask)) for k, (_, ids) in enumerate(self.items)]
-            hashes = np.concatenate([np.zeros(0, np.uint64), *(_seed_hashes(self.items[k][1], at, mask) for k, at in parts)])
-            item = np.concatenate([np.zeros(0, np.int64), *(np.full(len(at), k) for k, at in parts)])
-            place = np.concatenate([np.zeros(0, np.int64), *(at for _, at in parts)])
-            order = np.argsort(hashes, kind="stable")
-            here = np.zeros(1 << 20, bool)
-            here[(hashes >> np.uint64(44)).astype(np.int64)] = True
-            self.seeds.append((mask, hashes[order], item[order], place[order], here))
-
-    def overlaps(self, texts: list[bytes]) -> list[tuple[int, int, int, int, int, float]]:
-        """``(text number, item_id, first word in the text, first word in the item, words, share equal)`` of each overlap."""
-        parts, ends = [], []
-        gap = np.zeros(MASKS[0][-1] + 1, np.uint64)  # keeps seeds from reaching into the next text
-        total = 0
-        for text in texts:
-            words = plain_words(text)
-            parts += [np.fromiter(map(self.ids.get, words, repeat(0)), np.uint64, len(words)), gap]
-            total += len(words) + len(gap)
-            ends.append(total)
-        if not parts:
-            return []
-        ids, ends = np.concatenate(parts), np.array(ends)
-        lined_up = set()
-        for mask, hashes, item, place, here in self.seeds:
-            at = _windows(ids, mask)
-            found = _seed_hashes(ids, at, mask)
-            maybe = here[(found >> np.uint64(44)).astype(np.int64)]
-            at, found = at[maybe], found[maybe]
-            low, high = np.searchsorted(hashes, found), np.searchsorted(hashes, found, side="right")
-            hit = high > low
-            # The seed tells the text: where the item would begin may lie texts before it.
-            for t, p, a, b in zip(np.searchsorted(ends, at[hit], side="right").tolist(), at[hit], low[hit], high[hit]):
-                lined_up.update((t, int(p - place[x]), int(item[x])) for x in range(a, b))
-        best: dict[tuple[int, int], tuple] = {}
-        for t, shift, k in lined_up:
-            item_id, words = self.items[k]
-            begin = int(ends[t - 1]) if t else 0
-            first, last = max(shift, begin), min(shift + len(words), int(ends[t]) - len(gap))
-            stretch = _alike(ids[first:last] == words[first - shift : last - shift])
-            if stretch and stretch[1] - stretch[0] >= min(MIN_WORDS, len(words)):
-                a, b, share = stretch
-                row = (t, item_id, first + a - begin, first + a - shift, b - a, share)
-                if (t, k) not in best or row[4] * row[5] > best[t, k][4] * best[t, k][5]:
-                    best[t, k] = row
-        return sorted(best.values())
+class _Words:
+    """The hashed words of some texts, one text after the other."""
+
+    def __init__(self, keys: list, texts: list[list[bytes]]):
+        self.keys, self.lengths = keys, np.array([len(t) for t in texts], np.int64)
+        self.ends = np.cumsum(self.lengths)
+        self.words = np.fromiter(map(xxh64_intdigest, chain.from_iterable(texts), repeat(0)), np.uint64, int(self.lengths.sum()))
+        self.left = np.repeat(self.ends, self.lengths) - np.arange(len(self.words))  # words from here to the end of the text
+
+    def seeds(self, mask: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+        """Every place where the mask fits into a text, and its seed."""
+        at = np.flatnonzero(self.left > mask[-1])
+        return at, _seeds(self.words, at, mask)
+
+    def rows(self, at: np.ndarray, seeds: np.ndarray, every: bool) -> pa.RecordBatch:
+        """``key, words, seeds`` of the texts that the places fall into, or of every text."""
+        order = np.argsort(at, kind="stable")
+        at, seeds = at[order], seeds[order]
+        last = np.searchsorted(at, self.ends)
+        text = np.flatnonzero(np.diff(last, prepend=0) > 0) if not every else np.arange(len(self.keys))
+        begin = np.repeat(self.ends - self.lengths, np.diff(last, prepend=0))
+        found = pa.StructArray.from_arrays([pa.array(seeds.view(np.int64)), pa.array(at - begin)], names=["seed", "at"])
+        lists = lambda ends, values: pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()), values).take(pa.array(text))
+        return pa.record_batch([pa.array([self.keys[t] for t in text], pa.string()), lists(self.ends, pa.array(self.words.view(np.int64))), lists(last, found)], names=["key", "words", "seeds"])
+
+
+def _hashed(batches) -> Iterator[_Words]:
+    """The texts of all batches, about ``WORDS_AT_ONCE`` words at a time."""
+    for batch in batches:
+        keys, texts, n = [], [], 0
+        for key, text in zip(batch.column("key").to_pylist(), text_bytes(batch.column("text"))):
+            keys.append(key)
+            texts.append(plain_words(text))
+            n += len(texts[-1])
+            if n >= WORDS_AT_ONCE:
+                yield _Words(keys, texts)
+                keys, texts, n = [], [], 0
+        if keys:
+            yield _Words(keys, texts)
+
+
+_HASHED = "key string, words array<long>, seeds array<struct<seed: long, at: long>>"
+
+
+def _keyed(table: DataFrame) -> DataFrame:
+    """Texts with their digest, which stands for all copies of a text."""
+    return table.where("text is not null").select(F.md5("text").alias("key"), "text")
+
+
+def _item_seeds(batches):
+    for some in _hashed(batches):
+        places, seeds = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
+        for mask in {m for n in set(some.lengths.tolist()) for m in masks_for(n)}:
+            at, seed = some.seeds(mask)
+            # A whole short item is sought, not its parts, nor short stretches of longer items.
+            fits = np.repeat(some.lengths, some.lengths)[at] == len(mask) if len(mask) == mask[-1] + 1 else slice(None)
+            places.append(at[fits])
+            seeds.append(seed[fits])
+        yield some.rows(np.concatenate(places), np.concatenate(seeds), every=True)
+
+
+def _bitmap(seeds: DataFrame) -> np.ndarray:
+    """Which values the leading ``BITMAP_POWER`` bits of the seeds take, as bytes of eight bits."""
+    slot = F.shiftrightunsigned("seed", 64 - BITMAP_POWER)
+    pieces = seeds.groupBy(F.shiftright(slot, 15).alias("piece")).agg(F.bitmap_construct_agg(slot.bitwiseAND(F.lit(32767))).alias("bits"))
+    out = np.zeros(1 << BITMAP_POWER - 3, np.uint8)
+    for piece, bits in pieces.toLocalIterator():
+        out[piece << 12 : piece + 1 << 12] = np.frombuffer(bits, np.uint8)
+    return out
 
 
 def _alike(equal: np.ndarray) -> tuple[int, int, float] | None:
@@ -134,16 +150,55 @@ def _alike(equal: np.ndarray) -> tuple[int, int, float] | None:
     return int(at[i]), int(at[j]) + 1, float((j - i + 1) / length[j])
 
 
-def _passes(benchmark: DataFrame) -> list[SeedIndex]:
-    """The benchmark as indexes of bounded size, read one item at a time."""
-    out, items, words = [], [], 0
-    for item_id, text in benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null").toLocalIterator():
-        items.append((item_id, text.encode()))
-        words += text.count(" ") + 1
-        if words >= WORDS_A_PASS:
-            out.append(SeedIndex(items))
-            items, words = [], 0
-    return out + [SeedIndex(items)] if items else out
+def _longest_stretches(batches):
+    """The longest overlap along each alignment of a document and an item, if it is long enough."""
+    for batch in batches:
+        rows = []
+        for key, item, doc_word, item_word, least, equal in zip(*(batch.column(i) if i == 5 else batch.column(i).to_pylist() for i in range(6))):
+            stretch = _alike(equal.values.to_numpy(zero_copy_only=False))
+            if stretch and stretch[1] - stretch[0] >= least:
+                a, b, share = stretch
+                rows.append((key, item, doc_word + a, item_word + a, b - a, share))
+        yield pa.RecordBatch.from_pylist([dict(zip(_OVERLAP.names, row)) for row in rows], schema=_OVERLAP)
+
+
+_OVERLAP = pa.schema([("key", pa.string()), ("item", pa.string()), ("doc_word", pa.int64()), ("item_word", pa.int64()), ("n_words", pa.int64()), ("equal_share", pa.float64())])
+
+
+def _overlapping_texts(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The longest overlap of each document text and item text, both named by their digests."""
+    items = written(map_arrow(_keyed(benchmark).distinct(), _item_seeds, _HASHED), "benchmark-seeds")
+    seeds = items.select(F.col("key").alias("item"), F.inline("seeds").alias("seed", "place"))
+    short = [r[0] for r in items.where(F.size("words").between(1, SHORTEST - 1)).select(F.size("words")).distinct().collect()]
+    shared = docs.sparkSession.sparkContext.broadcast((_bitmap(seeds), [*MASKS, *(tuple(range(n)) for n in sorted(short))]))
+
+    def scan(batches):
+        bitmap, masks = shared.value
+        for some in _hashed(batches):
+            places, found = [], []
+            for mask in masks:
+                at, seed = some.seeds(mask)
+                slot = seed >> np.uint64(64 - BITMAP_POWER)
+                maybe = (bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                places.append(at[maybe])
+                found.append(seed[maybe])
+            yield some.rows(np.concatenate(places), np.concatenate(found), every=False)
+
+    # Copies of a text are compared once.
+    texts = written(map_arrow(_keyed(docs), scan, _HASHED).dropDuplicates(["key"]), "seeded-texts")
+    shift = F.col("at") - F.col("place")
+    lined_up = texts.select("key", F.inline("seeds").alias("seed", "at")).join(seeds, "seed").select("key", "item", shift.alias("shift")).distinct()
+    doc_word, item_word = F.greatest("shift", F.lit(0)).cast("int"), F.greatest(-F.col("shift"), F.lit(0)).cast("int")
+    n = F.least(F.size("words") - doc_word, F.size("item_words") - item_word)
+    equal = F.zip_with(F.slice("words", doc_word + 1, n), F.slice("item_words", item_word + 1, n), lambda a, b: a == b)
+    compared = lined_up.join(items.select(F.col("key").alias("item"), F.col("words").alias("item_words")), "item").join(texts.select("key", "words"), "key").select(
+        "key", "item", doc_word.cast("long").alias("doc_word"), item_word.cast("long").alias("item_word"), F.least(F.size("item_words"), F.lit(MIN_WORDS)).alias("least"), equal.alias("equal")
+    )
+    stretches = map_arrow(compared, _longest_stretches, "key string, item string, doc_word long, item_word long, n_words long, equal_share double")
+    # Most equal words first, then the earliest place.
+    rank = F.struct((F.col("n_words") * F.col("equal_share")).alias("n_equal"), -F.col("doc_word"), -F.col("item_word"))
+    best = stretches.groupBy("key", "item").agg(F.max_by(F.struct("doc_word", "item_word", "n_words", "equal_share"), rank).alias("best"))
+    return written(best.select("key", "item", "best.*"), "benchmark-overlaps")
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -152,38 +207,17 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns ``doc_id, item_id, doc_word, item_word, n_words, equal_share``; the
     words count from 0.  Documents without an overlap have no row, so null and
     empty texts have none.  Rows repeated in ``docs`` repeat their results, and
-    items that repeat a text are all reported.  An item under
-    the length of a mask is never found.
+    items that repeat a text are all reported.  An item under ``SHORTEST`` words
+    is found where all its words stand in a row.
     """
-    schema = "doc_id long, item_id long, doc_word long, item_word long, n_words long, equal_share double"
-    spark = docs.sparkSession
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    out = spark.createDataFrame([], schema)
-    for index in _passes(benchmark):
-        shared = spark.sparkContext.broadcast(index)
-
-        def run(batches, shared=shared):
-            for batch in batches:
-                rows = shared.value.overlaps(list(text_bytes(batch.column("text"))))
-                t, *rest = (pa.array(c) for c in zip(*rows)) if rows else (pa.array([], pa.int64()), *[pa.array([], pa.int64())] * 4, pa.array([], pa.float64()))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(t), *rest],
-                    names=["doc_id", "item_id", "doc_word", "item_word", "n_words", "equal_share"],
-                )
-
-        out = out.unionByName(map_arrow(docs, run, schema))
-    return out
+    overlaps = _overlapping_texts(docs, benchmark)
+    named = lambda table, column, key: table.select(F.col(column).cast("long").alias(column), F.md5("text").alias(key))
+    return named(docs, "doc_id", "key").join(overlaps, "key").join(named(benchmark, "item_id", "item"), "item").select(
+        "doc_id", "item_id", "doc_word", "item_word", "n_words", "equal_share"
+    )
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the rows that overlap with a benchmark item; no row moves between tasks."""
-    for index in _passes(benchmark):
-        shared = docs.sparkSession.sparkContext.broadcast(index)
-
-        def run(batches, shared=shared):
-            for batch in batches:
-                hit = {row[0] for row in shared.value.overlaps(list(text_bytes(batch.column("text"))))}
-                yield batch.filter(pa.array([i not in hit for i in range(batch.num_rows)], pa.bool_()))
-
-        docs = map_arrow(docs, run, docs.schema)
-    return docs
+    """``docs`` without the rows that overlap with a benchmark item."""
+    leaked = _overlapping_texts(docs, benchmark).select("key").distinct()
+    return docs.join(leaked, F.md5(docs["text"]) == leaked["key"], "left_anti")

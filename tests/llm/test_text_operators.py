@@ -8,6 +8,7 @@ import sys
 import time
 import zlib
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -102,18 +103,52 @@ def test_seeds_find_passages_with_swapped_words(spark, odd_docs, no_docs):
     assert decontaminate.benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
 
 
-def test_a_passage_is_found_whatever_texts_precede_it():
+def test_a_passage_is_found_whatever_texts_precede_it(spark):
     item = [f"item{i}" for i in range(60)]
-    leak = " ".join(item[25:55]).encode()
-    index = decontaminate.SeedIndex([(7, " ".join(item).encode())])
-    for before in ([], [b"w " * 100, b"w"], [b"", b"w", b"w w", b""]):
-        assert index.overlaps([*before, leak, b"w"]) == [(len(before), 7, 0, 25, 30, 1.0)]
-
-
-def test_masks_find_thirteen_words_with_two_swaps():
-    for a in range(13):
-        for b in range(13):
-            assert any(all(start + o not in (a, b) for o in mask) for mask in decontaminate.MASKS for start in range(13 - mask[-1]))
+    benchmark = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    for before in ([], ["w " * 100, "w"], ["", "w", "w w", ""]):
+        docs = spark.createDataFrame(list(enumerate([*before, " ".join(item[25:55]), "w"])), "doc_id long, text string").coalesce(1)
+        assert [tuple(r) for r in decontaminate.benchmark_overlaps(docs, benchmark).collect()] == [(len(before), 7, 0, 25, 30, 1.0)]
+
+
+def test_masks_find_every_passage_with_a_fifth_of_its_words_swapped():
+    for n in range(13, 21):
+        placed = [sum(1 << start + o for o in mask) for mask in decontaminate.MASKS for start in range(n - mask[-1])]
+        for swapped in combinations(range(1, n - 1), n // 5):
+            hidden = sum(1 << i for i in swapped)
+            assert any(not hidden & p for p in placed)
+
+
+def test_overlaps_match_a_comparison_of_all_alignments(spark):
+    rng = random.Random(8)
+    words = [f"w{i}" for i in range(2_000)]
+    items = [rng.sample(words, n) for n in (1, 2, 3, 5, 7, 8, 9, 12, 13, 14, 20, 40, 40)]
+    items.append(items[-1])  # two items of one text
+    docs = [[], ["w1"]]
+    for _ in range(150):
+        item = rng.choice(items)
+        a = rng.randrange(max(1, len(item) - 12))
+        part = item[a : a + rng.randrange(10, 41)]
+        inner = range(1, len(part) - 1)
+        for i in rng.sample(inner, min(len(inner), len(part) // 5)) if 13 <= len(part) <= 25 and rng.random() < 0.6 else []:
+            part[i] = "other"
+        docs.append(rng.sample(words, rng.randrange(30)) + part + rng.sample(words, rng.randrange(30)))
+    docs += docs[5:9]
+    want = set()
+    for d, doc in enumerate(docs):
+        for k, item in enumerate(items):
+            least = min(13, len(item))
+            for shift in range(-len(item) + 1, len(doc)):
+                same = [0 <= i - shift < len(item) and doc[i] == item[i - shift] for i in range(len(doc))]
+                ends = [i for i, s in enumerate(same) if s]
+                if any(b - a + 1 >= least and sum(same[a : b + 1]) >= 0.8 * (b - a + 1) - 1e-9 for a in ends for b in ends if b >= a):
+                    want.add((d, k))
+    table = lambda rows, name: spark.createDataFrame([(i, " ".join(r)) for i, r in enumerate(rows)], f"{name} long, text string")
+    got = decontaminate.benchmark_overlaps(table(docs, "doc_id"), table(items, "item_id")).collect()
+    assert len(got) == len(want) > 150 and {(r.doc_id, r.item_id) for r in got} == want
+    for r in got:
+        doc, item = docs[r.doc_id][r.doc_word : r.doc_word + r.n_words], items[r.item_id][r.item_word : r.item_word + r.n_words]
+        assert sum(a == b for a, b in zip(doc, item, strict=True)) == round(r.equal_share * r.n_words)
 
 
 def plain_spans(text):
