@@ -31,7 +31,7 @@ SHORTEST = 1 + min(mask[-1] for mask in MASKS)
 MIN_WORDS = 13
 #: Share of equal words in an overlap.
 MIN_EQUAL = 0.8
-#: The bitmap has two to this power bits (8 MB).  A fuller bitmap lets more seeds through and loses none.
+#: The bitmap has two to this power bits (8 MB), two of them for each seed.  A fuller bitmap lets more seeds through and loses none.
 BITMAP_POWER = 26
 #: Words hashed at a time.
 WORDS_AT_ONCE = 1 << 18
@@ -122,15 +122,25 @@ def _item_seeds(batches):
 
 
 def _bitmap(seeds: DataFrame) -> np.ndarray:
-    """Which values the leading ``BITMAP_POWER`` bits of the seeds take, as bytes of eight bits."""
-    slot = F.shiftrightunsigned("seed", 64 - BITMAP_POWER)
-    pieces = seeds.groupBy(F.shiftright(slot, 15).alias("piece")).agg(F.bitmap_construct_agg(slot.bitwiseAND(F.lit(32767))).alias("bits"))
+    """The two bits of every seed, its leading ``BITMAP_POWER`` bits and as many after them, as bytes of eight bits."""
+    first, second = (F.shiftrightunsigned(F.shiftleft("seed", n), 64 - BITMAP_POWER) for n in (0, BITMAP_POWER))
+    slot = F.col("slot")
+    pieces = seeds.select(F.explode(F.array(first, second)).alias("slot")).groupBy(F.shiftright(slot, 15).alias("piece")).agg(F.bitmap_construct_agg(slot.bitwiseAND(F.lit(32767))).alias("bits"))
     out = np.zeros(1 << BITMAP_POWER - 3, np.uint8)
     for piece, bits in pieces.toLocalIterator():
         out[piece << 12 : piece + 1 << 12] = np.frombuffer(bits, np.uint8)
     return out
 
 
+def _in_bitmap(bitmap: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """Places of the seeds whose two bits are both set."""
+    at = np.arange(len(seeds))
+    for n in (0, BITMAP_POWER):
+        slot = seeds[at] << np.uint64(n) >> np.uint64(64 - BITMAP_POWER)
+        at = at[(bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)]
+    return at
+
+
 def _alike(equal: np.ndarray) -> tuple[int, int, float] | None:
     """The longest stretch that begins and ends with an equal word and has enough of them."""
     at = np.flatnonzero(equal)
@@ -178,8 +188,7 @@ def _overlapping_texts(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             places, found = [], []
             for mask in masks:
                 at, seed = some.seeds(mask)
-                slot = seed >> np.uint64(64 - BITMAP_POWER)
-                maybe = (bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+                maybe = _in_bitmap(bitmap, seed)
                 places.append(at[maybe])
                 found.append(seed[maybe])
             yield some.rows(np.concatenate(places), np.concatenate(found), every=False)
