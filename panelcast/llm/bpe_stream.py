@@ -324,7 +324,7 @@ def encode_documents(docs: DataFrame, tokenizer_file: str) -> DataFrame:
                 decoded = pa.array([tokenizer.text(ids).rstrip(" ")])
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, 1), pa.array([ids], pa.list_(pa.int32())), decoded], names=["doc_id", "ids", "decoded"])
 
-    return map_arrow(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), run, "doc_id long, ids array<int>, decoded string")
+    return map_arrow(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), run, "doc_id long, ids array<int>, decoded string", keeps=True)
 
 
 def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -351,5 +351,5 @@ def token_digests(docs: DataFrame, tokenizer_file: str) -> DataFrame:
             )
 
     return map_arrow(
-        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    )
+        docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string", keeps=True
+    )

@@ -21,10 +21,20 @@ def text_bytes(column: pa.Array) -> Iterator[bytes]:
         yield value.as_py() or b""
 
 
-def map_arrow(df: DataFrame, run, schema: str) -> DataFrame:
-    """``mapInArrow`` with this library importable on every executor."""
+def map_arrow(df: DataFrame, run, schema: str, keeps: bool = False) -> DataFrame:
+    """``mapInArrow`` with this library importable on every executor.
+
+    Python workers live on from step to step.  Unless ``run`` itself ``keeps``
+    something in them, its tasks first let go of what earlier steps kept there.
+    """
     ship_package(df.sparkSession)
-    return df.mapInArrow(run, schema)
+
+    def task(batches):
+        if not keeps:
+            forget_kept()
+        return run(batches)
+
+    return df.mapInArrow(task, schema)
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -93,3 +103,8 @@ def kept_in_worker(make, shared):
         _KEPT.clear()
         _KEPT[key] = make(shared.value)
     return _KEPT[key]
+
+
+def forget_kept() -> None:
+    """Let go of what ``kept_in_worker`` keeps in this worker."""
+    _KEPT.clear()

@@ -121,7 +121,7 @@ def token_blocks(docs: DataFrame, tokenizer_file: str) -> DataFrame:
             yield block()
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return map_arrow(docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"), run, _BLOCK)
+    return map_arrow(docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"), run, _BLOCK, keeps=True)
 
 
 def _placed(blocks: DataFrame) -> DataFrame:
