@@ -50,3 +50,8 @@ def test_compare_splits(spark, infinite_dir):
     used = training.trained_model(spark, infinite_dir, "cardio_rate").spec
     assert used.names == features.stored_spec(spark, infinite_dir, "cardio_rate").names
     assert all(math.isfinite(n) for s in used.features for n in (s.median, s.mean, s.scale))
+
+
+def test_forecast_five_years(spark, infinite_dir):
+    found = check(forecast.forecast_five_years_job(spark, infinite_dir))
+    assert len(found) == 5 * len({r.state_fips for r in found})
