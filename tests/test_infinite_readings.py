@@ -55,3 +55,7 @@ def test_compare_splits(spark, infinite_dir):
 def test_forecast_five_years(spark, infinite_dir):
     found = check(forecast.forecast_five_years_job(spark, infinite_dir))
     assert len(found) == 5 * len({r.state_fips for r in found})
+
+
+def test_forecast_scaled_units(spark, infinite_dir):
+    check(forecast.forecast_scaled_units_job(spark, infinite_dir))
