@@ -59,3 +59,8 @@ def test_forecast_five_years(spark, infinite_dir):
 
 def test_forecast_scaled_units(spark, infinite_dir):
     check(forecast.forecast_scaled_units_job(spark, infinite_dir))
+
+
+def test_forecast_map_frames(spark, infinite_dir):
+    for r in check(forecast.forecast_map_frames_job(spark, infinite_dir)):
+        assert r.resp_lo <= r.pred_resp_rate <= r.resp_hi and r.cardio_lo <= r.pred_cardio_rate <= r.cardio_hi
