@@ -64,3 +64,9 @@ def test_forecast_scaled_units(spark, infinite_dir):
 def test_forecast_map_frames(spark, infinite_dir):
     for r in check(forecast.forecast_map_frames_job(spark, infinite_dir)):
         assert r.resp_lo <= r.pred_resp_rate <= r.resp_hi and r.cardio_lo <= r.pred_cardio_rate <= r.cardio_hi
+
+
+def test_forecast_state_year_grid(spark, infinite_dir):
+    # Regions may end in different years, but each has five forecasts.
+    found = forecast.forecast_state_year_grid_job(spark, infinite_dir).collect()
+    assert found and all(sum(v is not None and math.isfinite(v) for v in r[2:]) == 5 for r in found)
