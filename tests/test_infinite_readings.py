@@ -70,3 +70,7 @@ def test_forecast_state_year_grid(spark, infinite_dir):
     # Regions may end in different years, but each has five forecasts.
     found = forecast.forecast_state_year_grid_job(spark, infinite_dir).collect()
     assert found and all(sum(v is not None and math.isfinite(v) for v in r[2:]) == 5 for r in found)
+
+
+def test_model_impact_report(spark, infinite_dir):
+    check(forecast.model_impact_report_job(spark, infinite_dir))
