@@ -74,3 +74,8 @@ def test_forecast_state_year_grid(spark, infinite_dir):
 
 def test_model_impact_report(spark, infinite_dir):
     check(forecast.model_impact_report_job(spark, infinite_dir))
+
+
+def test_resume_training_from_checkpoint(spark, infinite_dir):
+    found = check(training.resume_training_from_checkpoint_job(spark, infinite_dir))
+    assert sorted((r.epoch, r.session) for r in found) == [(0, 1), (1, 1), (2, 2)]
