@@ -79,3 +79,7 @@ def test_model_impact_report(spark, infinite_dir):
 def test_resume_training_from_checkpoint(spark, infinite_dir):
     found = check(training.resume_training_from_checkpoint_job(spark, infinite_dir))
     assert sorted((r.epoch, r.session) for r in found) == [(0, 1), (1, 1), (2, 2)]
+
+
+def test_model_roundtrip(spark, infinite_dir):
+    assert all(r.identical for r in check(forecast.model_roundtrip_job(spark, infinite_dir)))
