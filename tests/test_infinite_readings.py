@@ -83,3 +83,10 @@ def test_resume_training_from_checkpoint(spark, infinite_dir):
 
 def test_model_roundtrip(spark, infinite_dir):
     assert all(r.identical for r in check(forecast.model_roundtrip_job(spark, infinite_dir)))
+
+
+def test_score_windows(spark, infinite_dir):
+    # Windows are scored as they are, so those with an infinite reading have no prediction.
+    found = forecast.score_windows_job(spark, infinite_dir)
+    check(found.where("complete"))
+    assert found.where("not complete and pred is null").count() > 0
