@@ -90,3 +90,7 @@ def test_score_windows(spark, infinite_dir):
     found = forecast.score_windows_job(spark, infinite_dir)
     check(found.where("complete"))
     assert found.where("not complete and pred is null").count() > 0
+
+
+def test_split_metrics_table(spark, infinite_dir):
+    assert {r.split for r in check(training.split_metrics_table_job(spark, infinite_dir))} == {"validation", "test"}
