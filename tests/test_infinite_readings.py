@@ -94,3 +94,7 @@ def test_score_windows(spark, infinite_dir):
 
 def test_split_metrics_table(spark, infinite_dir):
     assert {r.split for r in check(training.split_metrics_table_job(spark, infinite_dir))} == {"validation", "test"}
+
+
+def test_train_cardio_forecaster(spark, infinite_dir):
+    assert {r.epochs for r in check(training.train_cardio_forecaster_job(spark, infinite_dir))} == {3}
