@@ -98,3 +98,7 @@ def test_split_metrics_table(spark, infinite_dir):
 
 def test_train_cardio_forecaster(spark, infinite_dir):
     assert {r.epochs for r in check(training.train_cardio_forecaster_job(spark, infinite_dir))} == {3}
+
+
+def test_train_resp_forecaster(spark, infinite_dir):
+    assert {r.epochs for r in check(training.train_resp_forecaster_job(spark, infinite_dir))} == {3}
