@@ -102,3 +102,8 @@ def test_train_cardio_forecaster(spark, infinite_dir):
 
 def test_train_resp_forecaster(spark, infinite_dir):
     assert {r.epochs for r in check(training.train_resp_forecaster_job(spark, infinite_dir))} == {3}
+
+
+def test_training_history(spark, infinite_dir):
+    found = check(training.training_history_job(spark, infinite_dir))
+    assert [r.epoch for r in found] == [0, 1, 2] and any(r.is_best for r in found)
