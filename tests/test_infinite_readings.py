@@ -107,3 +107,9 @@ def test_train_resp_forecaster(spark, infinite_dir):
 def test_training_history(spark, infinite_dir):
     found = check(training.training_history_job(spark, infinite_dir))
     assert [r.epoch for r in found] == [0, 1, 2] and any(r.is_best for r in found)
+
+
+def test_what_if_by_region(spark, infinite_dir):
+    found = check(forecast.what_if_by_region_job(spark, infinite_dir))
+    # Where the readings are finite, raising the measure still moves the forecast.
+    assert any(r.delta != 0.0 for r in found if r.pollutant == "so2_1st_max_value")
