@@ -113,3 +113,7 @@ def test_what_if_by_region(spark, infinite_dir):
     found = check(forecast.what_if_by_region_job(spark, infinite_dir))
     # Where the readings are finite, raising the measure still moves the forecast.
     assert any(r.delta != 0.0 for r in found if r.pollutant == "so2_1st_max_value")
+
+
+def test_what_if_scenarios(spark, infinite_dir):
+    assert len(check(forecast.what_if_scenarios_job(spark, infinite_dir))) == 32
