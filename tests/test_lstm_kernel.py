@@ -113,3 +113,18 @@ def test_forward_matches_a_plain_loop_implementation():
     x = rng.normal(size=(5, 4, 3))
     x[2, 0] = 0.0  # a skipped step
     assert np.allclose(forward(params, x, cfg)[0], reference_forward(params, x, cfg), atol=1e-12)
+
+
+def test_single_precision_follows_double_precision():
+    cfg = small_config()
+    rng = np.random.default_rng(5)
+    x, y = rng.normal(size=(20, 4, 3)), rng.normal(size=(20, 2))
+    trained = []
+    for kind in (np.float64, np.float32):
+        params = {k: v.astype(kind) for k, v in init_params(cfg).items()}
+        grads = loss_and_grads(params, x.astype(kind), y.astype(kind), cfg, np.random.default_rng(6))[2]
+        assert {g.dtype for g in grads.values()} == {np.dtype(kind)}
+        train_epoch(params, new_optimizer_state(params), x.astype(kind), y.astype(kind), 1e-3, cfg, 0, 0)
+        trained.append(params)
+    assert {v.dtype for v in trained[1].values()} == {np.dtype(np.float32)}
+    assert all(np.allclose(trained[0][k], trained[1][k], atol=1e-5) for k in trained[0])
