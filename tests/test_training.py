@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast.model.lstm import ModelConfig
 from panelcast.model.score import predict_frame
@@ -193,3 +194,12 @@ def test_metric_tables_by_hand(spark, monkeypatch):
     assert table == {"validation": pytest.approx((1.0, 2**0.5, -1.0, 2)), "test": pytest.approx((1.0, 1.0, 0.0, 2))}
     compared = {r.split: (r.mae, r.rmse) for r in training.compare_splits_job(spark, "").collect()}
     assert compared == {"train": pytest.approx((0.7, 0.5)), "validation": pytest.approx((1.0, 2**0.5)), "test": pytest.approx((1.0, 1.0))}
+
+
+def test_every_task_trains_one_shard(spark):
+    from panelcast.model.train import by_shard
+
+    sizes = {shard: 2600 + 37 * (shard * 5 % 8) for shard in range(8)}
+    samples = spark.createDataFrame([(s, n) for s, size in sizes.items() for n in range(size)], "shard long, id long")
+    found = by_shard(samples, 8, ["id"]).groupBy(F.spark_partition_id().alias("part")).agg(F.collect_set("shard").alias("shards")).collect()
+    assert sorted(r.shards for r in found) == [[s] for s in range(8)]
