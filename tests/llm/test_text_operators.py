@@ -222,6 +222,18 @@ def test_token_blocks_round_trip(spark, odd_docs, no_docs):
     assert token_files.read_tokens(token_files.token_blocks(no_docs, path)).count() == 0
 
 
+def test_new_words_of_a_text_are_encoded_together():
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f:
+        tokenizer = token_files.PieceTokenizer(f.read())
+    plain = tokenizer.tokenizer
+    texts = ["  two  spaces\n\nand a tail \t ", "two new words, and\u3000old 12 345 ones", "caf\u00e9 \u65e5\u672c \u8a9e it's 'll", " ", "", "x<|endoftext|> y"]
+    wanted = [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    one_by_one, encode = [], tokenizer._ids
+    tokenizer.pieces.make = lambda piece: one_by_one.append(piece) or encode(piece)
+    assert [tokenizer.encode(t).tolist() for t in texts] == wanted
+    assert not one_by_one
+
+
 def test_packed_numbers_come_back():
     values = np.array([0, 255, 256, 65_535, 65_536, 2**24, 2**32 - 1], np.uint32)
     for n in range(len(values) + 1):
