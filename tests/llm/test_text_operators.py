@@ -234,6 +234,20 @@ def test_new_words_of_a_text_are_encoded_together():
     assert not one_by_one
 
 
+def test_known_words_are_not_encoded_again_before_a_mark():
+    with open(tokenizer_file("byte_bpe_50k.json"), encoding="utf-8") as f:
+        tokenizer = token_files.PieceTokenizer(f.read())
+    plain, rng = tokenizer.tokenizer, random.Random(3)
+    # Made-up texts of pieces that meet in every way.
+    parts = [" ", "  ", "\n", "\t", "a", "Word", "it's", "'ll", ",", ".", ")", "\u00e9", "e\u0301", "\u3000", "12", "x,y", "\x1c", "\xa0", "\u65e5", " \n", " the"]
+    for text in ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(3000)]:
+        assert tokenizer.encode(text).tolist() == plain.encode(text, add_special_tokens=False).ids
+    tokenizer.encode("some alpha beta, gamma")
+    wanted = plain.encode("some alpha, beta gamma,", add_special_tokens=False).ids
+    tokenizer.tokenizer = None
+    assert tokenizer.encode("some alpha, beta gamma,").tolist() == wanted
+
+
 def test_packed_numbers_come_back():
     values = np.array([0, 255, 256, 65_535, 65_536, 2**24, 2**32 - 1], np.uint32)
     for n in range(len(values) + 1):
